@@ -20,7 +20,7 @@ def delivery_date(name_col, pattern: str = DELIVERY_PATTERN):
     """The date in a delivery's file name, or null when the name does not match or the
     eight digits are not a calendar date."""
     digits = F.regexp_extract(name_col, pattern, 1)
-    parsed = F.try_to_date(F.when(name_col.rlike(pattern), digits), F.lit("yyyyMMdd"))
+    parsed = F.try_to_date(F.when(name_col.rlike(pattern), digits), "yyyyMMdd")
     return F.when(F.date_format(parsed, "yyyyMMdd") == digits, parsed)
 
 
