@@ -164,3 +164,44 @@ def publish_to_targets(spark: SparkSession, root: str, copies: int = 2) -> DataF
     """Publish the meshblock delivery to several identical destination stores."""
     base = new_work_root(spark, "targets")
     return W.publish_many(spark, root, [f"{base}/target-{i}" for i in range(1, copies + 1)])
+
+
+# ----------------------------------------------------------------------------------------
+# Follow-up refreshes
+# ----------------------------------------------------------------------------------------
+def authority_meshblock_counts(history: DataFrame, mb_prod: DataFrame) -> DataFrame:
+    """Meshblocks and land area per authority and region of the published concordance."""
+    current = L.published_concordance(history)
+    areas = mb_prod.select(F.col("code").alias("meshblock"), "land_area_sqkm")
+    return current.join(areas, "meshblock", "left").groupBy("ta_code", "region_code").agg(
+        F.count(F.lit(1)).alias("meshblocks"), F.sum("land_area_sqkm").alias("land_area_sqkm")
+    )
+
+
+def meshblock_lookup(history: DataFrame, mb_prod: DataFrame) -> DataFrame:
+    """Each production meshblock with the authority, region, ward and urban area it is
+    published under (null when the concordance does not list it)."""
+    current = L.published_concordance(history).select(
+        F.col("meshblock").alias("code"), F.col("ta_code").alias("concordance_ta_code"), "region_code", "ward_code",
+        "urban_code",
+    )
+    return mb_prod.select("code", "ta_code").join(current, "code", "left")
+
+
+# The refreshes run after an import, in order: each builds a derived table from the
+# published tables.
+REFRESH_STEPS = [
+    ("authority_meshblock_counts", authority_meshblock_counts),
+    ("meshblock_lookup", meshblock_lookup),
+]
+
+
+def post_import_refresh(spark: SparkSession, root: str, steps=None) -> DataFrame:
+    """Run the configured refreshes and report, per step, the table written and its rows."""
+    t = Tables(spark, root)
+    store = W.TableStore(spark, new_work_root(spark, "refresh"))
+    rows = []
+    for order, (name, step) in enumerate(steps or REFRESH_STEPS, start=1):
+        written = store.write(name, step(t.concordance_history, t.mb_prod), f"refresh {name}")
+        rows.append((order, name, store.location(name), written.count()))
+    return spark.createDataFrame(rows, "step int, table_name string, location string, rows bigint")
