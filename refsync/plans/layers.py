@@ -120,7 +120,12 @@ def classify_concordance_lines(lines: DataFrame) -> DataFrame:
 
 def stage_concordance(drops: DataFrame, listing: DataFrame) -> Staged:
     """Stage the newest complete delivery: one row per meshblock of its distinct lines."""
-    rows = classify_concordance_lines(delivery_distinct_lines(drops, newest_complete(listing)))
+    return stage_delivery(drops, newest_complete(listing))
+
+
+def stage_delivery(drops: DataFrame, delivery: DataFrame) -> Staged:
+    """Stage one given delivery (a one-row ``file_name, drop_date`` table)."""
+    rows = classify_concordance_lines(delivery_distinct_lines(drops, delivery))
     return Staged(
         rows.where(F.col("reason").isNull()).select(*CONCORDANCE_LINE_COLUMNS, "delivery_date"),
         rows.where(F.col("reason").isNotNull()).select(
