@@ -267,35 +267,60 @@ def revision_diff(spark: SparkSession, root: str, r1: int = 1003, r2: int = 1006
 
 def revision_churn_by_ta(spark: SparkSession, root: str) -> DataFrame:
     """Per revision and authority, meshblocks added, changed or removed against the
-    revision before.
-
-    Each history row enters at most two steps: the step to the revision that created it
-    (its values in force there), and the step to the first revision at or after its expiry
-    (its values in force before). Joining those two event sets on revision and meshblock
-    gives 'a' (new only), 'd' (gone only) and 'u' (both, values differ) without
-    materialising any revision's full snapshot. The revision list has one entry per
-    published revision, so it is inlined as a sorted constant.
+    revision before (the revision diff of each pair of neighbouring revisions, counted).
+
+    A meshblock whose rows never overlap has one row in force at any revision, so each of
+    its rows enters at most two steps: the step to the revision that created it (its values
+    in force there), and the step to the first revision at or after its expiry (its values
+    in force before). Joining those two event sets on revision and meshblock gives 'a',
+    'd' and 'u' without materialising any revision's snapshot. Meshblocks with overlapping
+    rows (a broken history) are compared literally, revision by revision, which costs one
+    row per revision they span. The revision list has one entry per published revision, so
+    it is inlined as a sorted constant.
     """
+    from pyspark.sql import Window
+
     h = Tables(spark, root).concordance_history
     revisions = sorted(r[0] for r in h.select("rev_created").distinct().collect())
     if len(revisions) < 2:
         return spark.createDataFrame([], "revision bigint, ta_code string, change string, n bigint")
-    rev_array = F.array(*[F.lit(r).cast("long") for r in revisions])
-    valid = h.where(
+    data = [c for c in CONCORDANCE_COLUMNS if c != "meshblock"]
+    live = h.where(
         F.col("meshblock").isNotNull()
         & (F.col("rev_expired").isNull() | (F.col("rev_expired") > F.col("rev_created")))
     )
-    data = [c for c in CONCORDANCE_COLUMNS if c != "meshblock"]
-    new = valid.where(F.col("rev_created") > revisions[0]).select(
+    end = F.coalesce(F.col("rev_expired"), F.lit((1 << 63) - 1))
+    w = Window.partitionBy("meshblock").orderBy("rev_created", end).rowsBetween(Window.unboundedPreceding, -1)
+    flagged = live.withColumn("_overlap", F.coalesce(F.max(end).over(w) > F.col("rev_created"), F.lit(False)))
+    broken = flagged.groupBy("meshblock").agg(F.bool_or("_overlap").alias("_broken"))
+    rows = live.join(broken, "meshblock")
+    clean = rows.where(~F.col("_broken"))
+    tangled = rows.where(F.col("_broken"))
+
+    rev_array = F.array(*[F.lit(r).cast("long") for r in revisions])
+    new = clean.where(F.col("rev_created") > revisions[0]).select(
         F.col("rev_created").alias("revision"), "meshblock", *[F.col(c).alias(f"n_{c}") for c in data],
         F.lit(True).alias("_new"),
     )
     step_of_expiry = F.filter(rev_array, lambda r: r >= F.col("rev_expired"))[0]
-    gone = valid.where(F.col("rev_expired").isNotNull() & (F.col("rev_expired") <= revisions[-1])).select(
+    gone = clean.where(F.col("rev_expired").isNotNull() & (F.col("rev_expired") <= revisions[-1])).select(
         step_of_expiry.alias("revision"), "meshblock", *[F.col(c).alias(f"o_{c}") for c in data],
         F.lit(True).alias("_gone"),
     )
-    joined = new.join(gone, ["revision", "meshblock"], "full_outer")
+
+    # Literal comparison for tangled meshblocks: every row at every step where it is in force.
+    steps = F.array(*[F.struct(F.lit(r).cast("long").alias("r"), F.lit(p).cast("long").alias("p"))
+                      for p, r in zip(revisions[:-1], revisions[1:])])
+
+    def in_force(at):
+        return lambda s: (F.col("rev_created") <= s[at]) & (F.col("rev_expired").isNull() | (F.col("rev_expired") > s[at]))
+
+    at_r = tangled.select("*", F.explode(F.filter(steps, in_force("r"))).alias("_s")).select(
+        F.col("_s.r").alias("revision"), "meshblock", *[F.col(c).alias(f"n_{c}") for c in data], F.lit(True).alias("_new"))
+    at_p = tangled.select("*", F.explode(F.filter(steps, in_force("p"))).alias("_s")).select(
+        F.col("_s.r").alias("revision"), "meshblock", *[F.col(c).alias(f"o_{c}") for c in data], F.lit(True).alias("_gone"))
+
+    joined = new.unionByName(at_r).join(gone.unionByName(at_p), ["revision", "meshblock"], "full_outer")
     same = F.lit(True)
     for c in data:
         same = same & F.col(f"n_{c}").eqNullSafe(F.col(f"o_{c}"))
