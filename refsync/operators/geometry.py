@@ -201,12 +201,89 @@ def clip_ring(ring: np.ndarray, x0: float, x1: float, y0: float, y1: float) -> n
 
 
 def ring_area(ring: np.ndarray) -> float:
+    """Unsigned shoelace area. Coordinates are taken relative to the first vertex, which
+    leaves the result unchanged but avoids cancellation when a small ring lies far from
+    the origin (a 0.05-degree cell near longitude 175)."""
     if len(ring) < 3:
         return 0.0
-    x, y = ring[:, 0], ring[:, 1]
+    x = ring[:, 0] - ring[0, 0]
+    y = ring[:, 1] - ring[0, 1]
     return 0.5 * abs(float(np.dot(x, np.roll(y, -1)) - np.dot(np.roll(x, -1), y)))
 
 
+def union_area(polygons: list[list[np.ndarray]]) -> float:
+    """Area of the union of polygons (each an outer ring and its holes), for polygons of
+    one feature that overlap inside a cell.
+
+    The plane is cut into vertical slabs at every vertex and every crossing of two edges;
+    inside a slab no edges cross, so the covered length is linear in x and the slab's area
+    is its width times the covered length at its middle. A point is inside a polygon when
+    a vertical ray crosses its rings an odd number of times.
+    """
+    edges, owner = [], []
+    for k, rings in enumerate(polygons):
+        for ring in rings:
+            if len(ring) < 3:
+                continue
+            a, b = ring, np.roll(ring, -1, axis=0)
+            edges.append(np.hstack([a, b]))
+            owner.append(np.full(len(ring), k))
+    if not edges:
+        return 0.0
+    e = np.vstack(edges)
+    who = np.concatenate(owner)
+    x0, y0, x1, y1 = e[:, 0], e[:, 1], e[:, 2], e[:, 3]
+    xs = [x0, x1]
+    # Crossings of every pair of edges (segment intersection by parameters).
+    dx, dy = x1 - x0, y1 - y0
+    den = dx[:, None] * dy[None, :] - dy[:, None] * dx[None, :]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        ox, oy = x0[None, :] - x0[:, None], y0[None, :] - y0[:, None]
+        t = (ox * dy[None, :] - oy * dx[None, :]) / den
+        u = (ox * dy[:, None] - oy * dx[:, None]) / den
+    hit = (den != 0) & (t > 0) & (t < 1) & (u > 0) & (u < 1)
+    if hit.any():
+        xs.append(np.broadcast_to(x0[:, None], t.shape)[hit] + t[hit] * np.broadcast_to(dx[:, None], t.shape)[hit])
+    cuts = np.unique(np.concatenate(xs))
+    lo, hi = np.minimum(x0, x1), np.maximum(x0, x1)
+    total = 0.0
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        if b <= a:
+            continue
+        xm = 0.5 * (a + b)
+        live = (lo < xm) & (hi > xm)
+        if not live.any():
+            continue
+        ys = y0[live] + (xm - x0[live]) * dy[live] / dx[live]
+        intervals = []
+        for k in np.unique(who[live]):
+            yk = np.sort(ys[who[live] == k])
+            intervals.extend(zip(yk[0::2], yk[1::2]))
+        intervals.sort()
+        covered, cur_lo, cur_hi = 0.0, None, None
+        for s_lo, s_hi in intervals:
+            if cur_hi is None or s_lo > cur_hi:
+                if cur_hi is not None:
+                    covered += cur_hi - cur_lo
+                cur_lo, cur_hi = s_lo, s_hi
+            else:
+                cur_hi = max(cur_hi, s_hi)
+        if cur_hi is not None:
+            covered += cur_hi - cur_lo
+        total += (b - a) * covered
+    return total
+
+
+def _boxes_overlap(pieces: list[list[np.ndarray]]) -> bool:
+    boxes = [(r[0][:, 0].min(), r[0][:, 1].min(), r[0][:, 0].max(), r[0][:, 1].max()) for r in pieces]
+    for i in range(len(boxes)):
+        for j in range(i + 1, len(boxes)):
+            a, b = boxes[i], boxes[j]
+            if a[0] < b[2] and b[0] < a[2] and a[1] < b[3] and b[1] < a[3]:
+                return True
+    return False
+
+
 def _as_closed_free(ring: np.ndarray) -> np.ndarray:
     """Drop a repeated closing vertex; an open ring is closed implicitly."""
     if len(ring) > 1 and ring[0, 0] == ring[-1, 0] and ring[0, 1] == ring[-1, 1]:
@@ -251,6 +328,9 @@ def grid_pieces(polys: list[list[np.ndarray]], i: int, j_lo: int, j_hi: int, res
                 continue
             area += piece_area
             shape.append([outer] + holes)
+        # Polygons of one feature that overlap in this cell count their common part once.
+        if len(shape) > 1 and _boxes_overlap(shape):
+            area = union_area(shape)
         if area >= min_area:
             out.append((j, area, shape))
     return out
