@@ -185,21 +185,32 @@ STATUS_RANK = {"BLANK": 0, "LOADED": 1, "COMPLETE": 2}
 
 def layer_status(layer: str, dest: DataFrame, staged: DataFrame | None) -> DataFrame:
     """One row ``layer, dest_rows, staged_rows, status, status_rank``. COMPLETE when the
-    distinct staged rows, on the destination's columns, equal the distinct destination rows."""
-    dest_rows = dest.agg(F.count(F.lit(1)).alias("dest_rows")).withColumn("layer", F.lit(layer))
+    distinct staged rows, on the destination's columns, equal the distinct destination rows.
+
+    Counting and comparing share one aggregation: the two sides are tagged, unioned and
+    grouped by the whole row (combined map-side before the shuffle), which yields per
+    distinct row its count on each side; a second, global aggregate sums the counts and
+    notes whether any distinct row is on one side only.
+    """
     if staged is None:
-        return dest_rows.select(
-            "layer", "dest_rows", F.lit(None).cast("long").alias("staged_rows"), F.lit("BLANK").alias("status"),
-            F.lit(0).alias("status_rank"),
+        return dest.agg(F.count(F.lit(1)).alias("dest_rows")).select(
+            F.lit(layer).alias("layer"), "dest_rows", F.lit(None).cast("long").alias("staged_rows"),
+            F.lit("BLANK").alias("status"), F.lit(0).alias("status_rank"),
         )
-    aligned = staged.select(*dest.columns)
-    counts = aligned.agg(F.count(F.lit(1)).alias("staged_rows")).withColumn("layer", F.lit(layer))
-    changed = tables_differ(dest, aligned).withColumn("layer", F.lit(layer))
-    status = F.when(F.col("changed"), F.lit("LOADED")).otherwise(F.lit("COMPLETE"))
-    return (
-        dest_rows.join(counts, "layer").join(changed, "layer")
-        .select("layer", "dest_rows", "staged_rows", status.alias("status"),
-                F.when(F.col("changed"), F.lit(1)).otherwise(F.lit(2)).alias("status_rank"))
+    cols = [F.col(f"`{c}`") for c in dest.columns]
+    tagged = dest.select(*cols, F.lit(1).alias("_d")).unionByName(staged.select(*cols, F.lit(0).alias("_d")))
+    per_row = tagged.groupBy(*cols).agg(
+        F.sum("_d").alias("_nd"), F.sum(1 - F.col("_d")).alias("_ns")
+    )
+    totals = per_row.agg(
+        F.coalesce(F.sum("_nd"), F.lit(0)).cast("long").alias("dest_rows"),
+        F.coalesce(F.sum("_ns"), F.lit(0)).cast("long").alias("staged_rows"),
+        F.coalesce(F.bool_or((F.col("_nd") == 0) | (F.col("_ns") == 0)), F.lit(False)).alias("_changed"),
+    )
+    return totals.select(
+        F.lit(layer).alias("layer"), "dest_rows", "staged_rows",
+        F.when(F.col("_changed"), F.lit("LOADED")).otherwise(F.lit("COMPLETE")).alias("status"),
+        F.when(F.col("_changed"), F.lit(1)).otherwise(F.lit(2)).alias("status_rank"),
     )
 
 

@@ -17,7 +17,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 LOG_SCHEMA = (
     "version long, table string, location string, committed_at timestamp, "
@@ -35,43 +34,86 @@ class LogEntry:
 
 class TableStore:
     """Versioned tables under ``root``; ``initial`` maps a table name to a read-only source
-    that stands as version 0 until the first write."""
+    that stands as version 0 until the first write.
+
+    The log of a table is a folder of one small JSON file per version
+    (``_log/00000000000000000001.json``), written by the Hadoop file system API: created
+    under a temporary name and renamed into place, and never overwritten, so each version
+    number is committed once. Reading the log lists that folder; no Spark job is needed
+    for metadata.
+    """
 
     def __init__(self, spark: SparkSession, root: str, initial: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.initial = dict(initial or {})
+        self._cache: dict[str, list[LogEntry]] = {}
 
     # -- paths and the file system ------------------------------------------------------
     def _log_dir(self, name: str) -> str:
         return f"{self.root}/{name}/_log"
 
-    def _fs_exists(self, path: str) -> bool:
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _read_text(self, path: str) -> str:
+        fs, hpath = self._fs(path)
+        stream = fs.open(hpath)
+        try:
+            jvm = self.spark.sparkContext._jvm
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def _entries(self, name: str) -> list[LogEntry]:
+        if name in self._cache:
+            return self._cache[name]
+        fs, hpath = self._fs(self._log_dir(name))
+        entries = []
+        if fs.exists(hpath):
+            for status in fs.listStatus(hpath):
+                file_name = status.getPath().getName()
+                if not file_name.endswith(".json") or file_name.startswith("."):
+                    continue
+                row = json.loads(self._read_text(status.getPath().toString()))
+                entries.append(LogEntry(row["version"], row["location"], row.get("comment") or "",
+                                        json.loads(row.get("details") or "{}")))
+        entries.sort(key=lambda e: e.version)
+        self._cache[name] = entries
+        return entries
 
     # -- the log -------------------------------------------------------------------------
     def log(self, name: str) -> DataFrame:
         """Every log row of a table, oldest first."""
-        if not self._fs_exists(self._log_dir(name)):
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).json(self._log_dir(name)).orderBy("version")
+        rows = [(e.version, name, e.location, None, e.comment, json.dumps(e.details, default=str)) for e in self._entries(name)]
+        return self.spark.createDataFrame(rows, LOG_SCHEMA)
 
     def latest(self, name: str) -> LogEntry | None:
-        if not self._fs_exists(self._log_dir(name)):
-            return None
-        row = self.log(name).orderBy(F.desc("version")).first()
-        if row is None:
-            return None
-        return LogEntry(row["version"], row["location"], row["comment"] or "", json.loads(row["details"] or "{}"))
+        entries = self._entries(name)
+        return entries[-1] if entries else None
 
     def _append_log(self, name: str, location: str | None, comment: str, details: dict) -> int:
         previous = self.latest(name)
         version = (previous.version if previous else 0) + 1
-        row = [(version, name, location, dt.datetime.now(dt.timezone.utc), comment, json.dumps(details, default=str))]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_dir(name))
+        row = {
+            "version": version, "table": name, "location": location,
+            "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), "comment": comment,
+            "details": json.dumps(details, default=str),
+        }
+        final = f"{self._log_dir(name)}/{version:020d}.json"
+        temp = f"{self._log_dir(name)}/.{version:020d}.{uuid.uuid4().hex}.tmp"
+        fs, temp_path = self._fs(temp)
+        out = fs.create(temp_path, False)
+        try:
+            out.write(bytearray(json.dumps(row).encode("utf-8")))
+        finally:
+            out.close()
+        _, final_path = self._fs(final)
+        if fs.exists(final_path) or not fs.rename(temp_path, final_path):
+            raise RuntimeError(f"version {version} of {name} was committed by another writer")
+        self._cache.setdefault(name, []).append(LogEntry(version, location, comment, details))
         return version
 
     # -- tables --------------------------------------------------------------------------
