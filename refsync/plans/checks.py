@@ -16,7 +16,7 @@ from refsync.operators.mapping import ColumnMap, apply_mapping
 from refsync.plans import layers as L
 from refsync.schema import CONCORDANCE_COLUMNS
 from refsync.sources import deliveries as D
-from refsync.sources.deliveries import audit_listing, newest_complete
+from refsync.sources.deliveries import audit_listing
 from refsync.sources.tables import Tables
 
 # The grid meshblocks are cut into, in degrees.
@@ -41,7 +41,7 @@ def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def newest_delivery_lines(t: Tables) -> DataFrame:
     """Distinct lines of the newest complete delivery, before any quarantine."""
-    return L.delivery_distinct_lines(t.concordance_drops, newest_complete(t.drop_files))
+    return L.distinct_lines(L.delivery_lines(t.concordance_drops, L.newest_delivery(t.drop_files)))
 
 
 def delivery_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -77,10 +77,26 @@ def classify_meshblock_rows(mb_drop: DataFrame) -> DataFrame:
     )
 
 
+def staged_meshblock_rows(mb_drop: DataFrame) -> DataFrame:
+    """The rows staging keeps, computed by one aggregation per code: a code's row is kept
+    when the code is carried by exactly one delivered row, is at most seven characters and
+    its land area parses. The per-code count and row are combined map-side, so a code
+    carried by many rows costs one small row per task before the shuffle."""
+    row = F.struct(
+        F.col("ta_code"), decimal_or_null(F.col("land_area_sqkm")).alias("land_area_sqkm"),
+        cast_fails(F.col("land_area_sqkm")).alias("_bad"), F.col("geom").alias("shape"),
+    )
+    per_code = mb_drop.where(F.col("mb_code").isNotNull()).groupBy("mb_code").agg(
+        F.count(F.lit(1)).alias("_n"), F.first(row).alias("_r")
+    )
+    kept = per_code.where((F.col("_n") == 1) & (F.length("mb_code") <= MAX_CODE_LENGTH) & ~F.col("_r._bad"))
+    return kept.select(F.col("mb_code").alias("code"), "_r.ta_code", "_r.land_area_sqkm", "_r.shape")
+
+
 def stage_meshblock(mb_drop: DataFrame) -> Staged:
     rows = classify_meshblock_rows(mb_drop)
     return Staged(
-        rows.where(F.col("reason").isNull()).select(*MESHBLOCK_COLUMNS),
+        staged_meshblock_rows(mb_drop),
         rows.where(F.col("reason").isNotNull()).select(F.lit("meshblock").alias("layer"), "row_id", "code", "reason"),
     )
 
@@ -93,16 +109,36 @@ def review_meshblock(mb_prod: DataFrame, staged: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------------------
 # Concordance layer
 # ----------------------------------------------------------------------------------------
+def newest_delivery(listing: DataFrame):
+    """The newest complete delivery (``path, file_name, drop_date``) or None. The listing
+    holds one row per landed file, so this is a small job; its answer becomes a literal
+    filter that reaches the scan of the delivery lines."""
+    return newest_complete(listing).first()
+
+
+def delivery_lines(drops: DataFrame, delivery) -> DataFrame:
+    """The landed lines of one delivery, with its ``delivery_date``."""
+    if delivery is None:
+        return drops.where(F.lit(False)).withColumn("delivery_date", F.lit(None).cast("date"))
+    return drops.where(F.col("delivery_file") == F.lit(delivery["file_name"])).withColumn(
+        "delivery_date", F.lit(delivery["drop_date"])
+    )
+
+
+def distinct_lines(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Distinct lines (exact repeats collapse map-side), with ``row_id`` the first line
+    number of each distinct line."""
+    return lines.groupBy("delivery_file", "delivery_date", *(extra or []), *CONCORDANCE_LINE_COLUMNS).agg(
+        F.min("line_no").alias("row_id")
+    )
+
+
 def delivery_distinct_lines(drops: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Distinct lines of the given deliveries (``file_name, drop_date`` and optionally
-    ``seq``), with ``row_id`` the first line number of each distinct line. Exact repeats
-    collapse map-side before the shuffle."""
+    ``seq``). The deliveries table has one row per delivery file, so it is broadcast."""
     extra = ["seq"] if "seq" in deliveries.columns else []
     chosen = deliveries.select(F.col("file_name").alias("delivery_file"), F.col("drop_date").alias("delivery_date"), *extra)
-    lines = drops.join(chosen, "delivery_file")
-    return lines.groupBy("delivery_file", "delivery_date", *extra, *CONCORDANCE_LINE_COLUMNS).agg(
-        F.min("line_no").alias("row_id")
-    )
+    return distinct_lines(drops.join(F.broadcast(chosen), "delivery_file"), extra)
 
 
 def classify_concordance_lines(lines: DataFrame) -> DataFrame:
@@ -118,27 +154,49 @@ def classify_concordance_lines(lines: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).drop("_n")
 
 
-def stage_concordance(drops: DataFrame, listing: DataFrame) -> Staged:
-    """Stage the newest complete delivery: one row per meshblock of its distinct lines."""
-    return stage_delivery(drops, newest_complete(listing))
+def staged_concordance_rows(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The lines staging keeps, by one aggregation per meshblock: a meshblock is kept when
+    all its lines are the same line (repeats count once) and it is at most seven characters.
+    Comparing the smallest and largest whole line per meshblock decides this without
+    materialising the distinct lines."""
+    extra = list(extra or [])
+    others = [c for c in CONCORDANCE_LINE_COLUMNS if c != "meshblock"]
+    line = F.struct(*[F.col(c) for c in others])
+    per_key = (
+        lines.where(F.col("meshblock").isNotNull() & (F.length("meshblock") <= MAX_CODE_LENGTH))
+        .groupBy("delivery_file", "delivery_date", *extra, "meshblock")
+        .agg(F.min(line).alias("_lo"), F.max(line).alias("_hi"))
+    )
+    kept = per_key.where(F.col("_lo").eqNullSafe(F.col("_hi")))
+    return kept.select("meshblock", *[F.col(f"_lo.{c}").alias(c) for c in others], "delivery_date", *extra).select(
+        *CONCORDANCE_LINE_COLUMNS, "delivery_date", *extra
+    )
 
 
-def stage_delivery(drops: DataFrame, delivery: DataFrame) -> Staged:
-    """Stage one given delivery (a one-row ``file_name, drop_date`` table)."""
-    rows = classify_concordance_lines(delivery_distinct_lines(drops, delivery))
+def stage_lines(lines: DataFrame) -> Staged:
+    """Stage the lines of one delivery: the kept rows and the quarantined distinct lines."""
+    classified = classify_concordance_lines(distinct_lines(lines))
     return Staged(
-        rows.where(F.col("reason").isNull()).select(*CONCORDANCE_LINE_COLUMNS, "delivery_date"),
-        rows.where(F.col("reason").isNotNull()).select(
+        staged_concordance_rows(lines),
+        classified.where(F.col("reason").isNotNull()).select(
             F.lit("concordance").alias("layer"), "row_id", F.col("meshblock").alias("code"), "reason"
         ),
     )
 
 
+def stage_concordance(drops: DataFrame, listing: DataFrame) -> Staged:
+    """Stage the newest complete delivery: one row per meshblock of its distinct lines."""
+    return stage_lines(delivery_lines(drops, newest_delivery(listing)))
+
+
 def stage_all_deliveries(drops: DataFrame, listing: DataFrame) -> DataFrame:
     """Every complete delivery staged by the same rules, tagged with its number ``seq`` in
     date order."""
-    rows = classify_concordance_lines(delivery_distinct_lines(drops, complete_deliveries(listing)))
-    return rows.where(F.col("reason").isNull()).select(*CONCORDANCE_LINE_COLUMNS, "delivery_date", "seq")
+    chosen = complete_deliveries(listing).select(
+        F.col("file_name").alias("delivery_file"), F.col("drop_date").alias("delivery_date"), "seq"
+    )
+    lines = drops.join(F.broadcast(chosen), "delivery_file")
+    return staged_concordance_rows(lines, ["seq"])
 
 
 def published_concordance(history: DataFrame) -> DataFrame:

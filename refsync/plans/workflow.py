@@ -19,7 +19,6 @@ from refsync.plans import layers as L
 from refsync.schema import CONCORDANCE_COLUMNS, MESHBLOCK_COLUMNS
 from refsync.session import ensure_checkpoint_dir, new_work_root
 from refsync.sinks.store import TableStore
-from refsync.sources.deliveries import newest_complete
 from refsync.sources.tables import Tables
 
 # The grid that staged authority shapes are cut into, in degrees.
@@ -86,8 +85,8 @@ def load_meshblock(ws: Workspace) -> DataFrame:
 
 
 def load_concordance(ws: Workspace) -> DataFrame:
-    newest = newest_complete(ws.tables.drop_files).first()
-    staged = L.stage_concordance(ws.tables.concordance_drops, ws.tables.drop_files)
+    newest = L.newest_delivery(ws.tables.drop_files)
+    staged = L.stage_lines(L.delivery_lines(ws.tables.concordance_drops, newest))
     if newest is None:
         return _write_staging(ws, "concordance", staged, "no complete delivery")
     return _write_staging(

@@ -99,8 +99,7 @@ def process_batch(spark: SparkSession, store: TableStore, drops: DataFrame, batc
         else:
             decisions[row["path"]] = ("ignored", f"not newer than the staged delivery {current}")
     if chosen is not None:
-        one = spark.createDataFrame([(chosen["file_name"], chosen["drop_date"])], "file_name string, drop_date date")
-        result = L.stage_delivery(drops, one)
+        result = L.stage_lines(L.delivery_lines(drops, chosen))
         store.write(STAGING + L.QUARANTINE_SUFFIX, result.quarantine, f"reload batch {batch_id}")
         store.write(STAGING, result.rows, f"reload batch {batch_id}", delivery_file=chosen["file_name"],
                     delivery_date=chosen["drop_date"].isoformat(), batch_id=batch_id)
