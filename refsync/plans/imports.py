@@ -78,8 +78,16 @@ def commit_concordance_revision(spark: SparkSession, root: str) -> DataFrame:
     return W.commit_concordance(ws)
 
 
-def reject_import(spark: SparkSession, root: str) -> DataFrame:
-    return W.reject(W.Workspace.open(spark, root))
+def reject_import(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
+    """Reject the import held in ``work_root``: drop every staging table with its
+    quarantine and grid tables and report the statuses (all BLANK). Without a workspace
+    the layers are first staged in a new one, so the rejection has an import to drop."""
+    ws = W.Workspace.open(spark, root, work_root)
+    if work_root is None:
+        W.load_meshblock(ws)
+        W.load_concordance(ws)
+        W.load_authority(ws)
+    return W.reject(ws)
 
 
 def load_all_layers(spark: SparkSession, root: str) -> DataFrame:

@@ -32,18 +32,22 @@ def discover_deliveries(listing: DataFrame, pattern: str = DELIVERY_PATTERN) ->
     """One row per distinct delivery path: ``path, file_name, drop_date, complete, newest``.
 
     A delivery is complete when the listing also holds its marker (the same path ending in
-    '.done'); ``newest`` marks the complete delivery with the latest date. The listing is
-    one row per landed file, so this plan handles file metadata, never delivery lines.
+    '.done'); ``newest`` marks the complete delivery with the latest date. Each marker is
+    mapped to the archive path it completes, so one aggregation over the listing finds
+    both; the listing is one row per landed file, never delivery lines.
     """
-    paths = listing.select("path").distinct()
-    deliveries = (
-        paths.withColumn("file_name", file_name(F.col("path")))
+    name = file_name(F.col("path"))
+    is_marker = name.endswith(MARKER_SUFFIX)
+    archive = F.when(is_marker, F.regexp_replace("path", r"\.done$", DELIVERY_SUFFIX)).otherwise(F.col("path"))
+    per_path = listing.groupBy(archive.alias("path")).agg(
+        F.bool_or(~is_marker).alias("_listed"), F.bool_or(is_marker).alias("complete")
+    )
+    found = (
+        per_path.where("_listed")
+        .withColumn("file_name", file_name(F.col("path")))
         .withColumn("drop_date", delivery_date(F.col("file_name"), pattern))
         .where(F.col("drop_date").isNotNull())
     )
-    markers = paths.select(F.col("path").alias("_marker"), F.lit(True).alias("complete"))
-    found = deliveries.join(markers, marker_path(F.col("path")) == F.col("_marker"), "left").drop("_marker")
-    found = found.withColumn("complete", F.coalesce(F.col("complete"), F.lit(False)))
     newest = found.where("complete").agg(F.max_by("path", F.struct("drop_date", "path")).alias("_newest"))
     return (
         found.join(F.broadcast(newest), F.col("path") == F.col("_newest"), "left")
