@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refsync.functions.geometry import bounds
 from refsync.schema import GEOM_DDL
 
 POINT_ARROW = pa.struct([("x", pa.float64()), ("y", pa.float64())])
@@ -356,43 +355,113 @@ def _geom_to_arrow(features: list[list[list[np.ndarray]]]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(poly_off, pa.int32()), polys)
 
 
+def arrow_features(arr) -> list[list[list[np.ndarray]] | None]:
+    """Features of a GEOM Arrow array as polygons of rings of (n, 2) arrays, read through
+    the list offsets without converting vertices to Python objects; null gives None."""
+    if isinstance(arr, pa.ChunkedArray):
+        arr = pa.concat_arrays(arr.chunks) if arr.num_chunks else pa.array([], type=GEOM_ARROW)
+    po = arr.offsets.to_numpy()
+    rings = arr.values
+    ro = rings.offsets.to_numpy()
+    pts = rings.values
+    pto = pts.offsets.to_numpy()
+    xy = pts.values
+    x = xy.field("x").to_numpy(zero_copy_only=False)
+    y = xy.field("y").to_numpy(zero_copy_only=False)
+    valid = arr.is_valid().to_numpy(zero_copy_only=False)
+    out = []
+    for i in range(len(arr)):
+        if not valid[i]:
+            out.append(None)
+            continue
+        polys = []
+        for p in range(po[i], po[i + 1]):
+            polys.append([
+                _as_closed_free(np.column_stack((x[pto[r]:pto[r + 1]], y[pto[r]:pto[r + 1]])))
+                for r in range(ro[p], ro[p + 1])
+            ])
+        out.append(polys)
+    return out
+
+
+def _strip_pieces(polys: list[list[np.ndarray]], x0: float, x1: float) -> list[list[np.ndarray]]:
+    """The polygons clipped to the vertical strip ``x0 <= x <= x1``; polygons whose outer
+    ring leaves nothing are dropped, holes that leave nothing are dropped."""
+    out = []
+    for rings in polys:
+        if not rings or len(rings[0]) < 3:
+            continue
+        outer = _clip_axis(_clip_axis(rings[0], 0, x0, True), 0, x1, False)
+        if len(outer) < 3:
+            continue
+        holes = [_clip_axis(_clip_axis(h, 0, x0, True), 0, x1, False) for h in rings[1:]]
+        out.append([outer] + [h for h in holes if len(h) >= 3])
+    return out
+
+
 def grid_layer(df: DataFrame, key: str, column: str, res: float = 0.05, min_area: float = 1e-12) -> DataFrame:
     """Cut every feature into one piece per grid cell of side ``res`` (origin (0, 0)).
 
-    Returns ``key, cell_x, cell_y, area, shape``. Each feature is first spread over the grid
-    columns its bounding box covers, and the (feature, column) rows are hash-partitioned, so
-    a large feature is cut by many tasks rather than one. Holes are subtracted, open rings
-    are closed, and pieces under ``min_area`` are left out.
+    Returns ``key, cell_x, cell_y, area, shape``. A first pass, where the features lie,
+    cuts each feature into the grid columns it spans, so a column strip carries only its
+    own part of the geometry. The strips are then hash-partitioned by feature and column,
+    spreading a large feature over many tasks, and a second pass cuts each strip into its
+    cells. Holes are subtracted, open rings are closed, polygons of one feature that overlap
+    in a cell count once, and pieces under ``min_area`` are left out.
     """
-    b = bounds(F.col(column))
-    strips = (
-        df.where(F.col(column).isNotNull())
-        .select(F.col(key).alias("_key"), F.col(column).alias("_geom"), b["min_x"].alias("_x0"), b["max_x"].alias("_x1"),
-                b["min_y"].alias("_y0"), b["max_y"].alias("_y1"))
-        .where(F.col("_x0").isNotNull())
-        .withColumn("_j0", F.floor(F.col("_y0") / res))
-        .withColumn("_j1", F.floor(F.col("_y1") / res))
-        .withColumn("cell_x", F.explode(F.sequence(F.floor(F.col("_x0") / res), F.floor(F.col("_x1") / res))))
-        .repartition("_key", "cell_x")
-    )
     key_type = df.schema[key].dataType.simpleString()
+    strip_schema = f"_key {key_type}, cell_x bigint, _j0 bigint, _j1 bigint, _geom {GEOM_DDL}"
 
-    def run(batches):
+    def cut_columns(batches):
+        for batch in batches:
+            keys = batch.column(0).to_pylist()
+            feats = arrow_features(batch.column(1))
+            out_k, out_i, out_j0, out_j1, out_g = [], [], [], [], []
+            for k, polys in zip(keys, feats):
+                if not polys:
+                    continue
+                every = [r for rings in polys for r in rings if len(r)]
+                if not every:
+                    continue
+                pts = np.vstack(every)
+                i0, i1 = int(np.floor(pts[:, 0].min() / res)), int(np.floor(pts[:, 0].max() / res))
+                for i in range(i0, i1 + 1):
+                    strip = _strip_pieces(polys, i * res, (i + 1) * res)
+                    if not strip:
+                        continue
+                    ys = np.concatenate([r[:, 1] for rings in strip for r in rings])
+                    out_k.append(k)
+                    out_i.append(i)
+                    out_j0.append(int(np.floor(ys.min() / res)))
+                    out_j1.append(int(np.floor(ys.max() / res)))
+                    out_g.append(strip)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(out_k, batch.schema.field(0).type), pa.array(out_i, pa.int64()), pa.array(out_j0, pa.int64()),
+                 pa.array(out_j1, pa.int64()), _geom_to_arrow(out_g)],
+                names=["_key", "cell_x", "_j0", "_j1", "_geom"],
+            )
+
+    def cut_cells(batches):
         for batch in batches:
-            rows = batch.to_pylist()
-            keys, cx, cy, areas, shapes = [], [], [], [], []
-            for row in rows:
-                polys = _feature_rings(row["_geom"])
-                for j, area, shape in grid_pieces(polys, row["cell_x"], row["_j0"], row["_j1"], res, min_area):
-                    keys.append(row["_key"])
-                    cx.append(row["cell_x"])
+            keys = batch.column("_key").to_pylist()
+            cols = batch.column("cell_x").to_pylist()
+            j0s = batch.column("_j0").to_pylist()
+            j1s = batch.column("_j1").to_pylist()
+            feats = arrow_features(batch.column("_geom"))
+            out_k, cx, cy, areas, shapes = [], [], [], [], []
+            for k, i, j0, j1, polys in zip(keys, cols, j0s, j1s, feats):
+                for j, area, shape in grid_pieces(polys or [], i, j0, j1, res, min_area):
+                    out_k.append(k)
+                    cx.append(i)
                     cy.append(j)
                     areas.append(area)
                     shapes.append(shape)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, batch.schema.field("_key").type), pa.array(cx, pa.int64()), pa.array(cy, pa.int64()),
+                [pa.array(out_k, batch.schema.field("_key").type), pa.array(cx, pa.int64()), pa.array(cy, pa.int64()),
                  pa.array(areas, pa.float64()), _geom_to_arrow(shapes)],
                 names=[key, "cell_x", "cell_y", "area", "shape"],
             )
 
-    return strips.mapInArrow(run, f"`{key}` {key_type}, cell_x bigint, cell_y bigint, area double, shape {GEOM_DDL}")
+    features = df.where(F.col(column).isNotNull()).select(F.col(key).alias("_key"), F.col(column).alias("_geom"))
+    strips = features.mapInArrow(cut_columns, strip_schema).repartition("_key", "cell_x")
+    return strips.mapInArrow(cut_cells, f"`{key}` {key_type}, cell_x bigint, cell_y bigint, area double, shape {GEOM_DDL}")

@@ -58,7 +58,7 @@ def test_db_edit_sequence_replaces_roles_and_grant_plan_replays(spark):
         [
             (1, t(1), "db", "save", "testuser5", None, "addr_reader", None, None, None),
             (2, t(2), "db", "save", "testuser5", None, "addr_admin", None, None, None),
-            (3, t(3), "db", "save", "testuser5", None, "addr_admin,addr_user,addr_reader,aims_dba", None, None, None),
+            (3, t(3), "db", "save", "testuser5", None, "addr_admin,addr_user,addr_reader,addr_dba", None, None, None),
             (4, t(4), "db", "save", "testuser6", None, "addr_reader,addr_user", None, None, None),
             (5, t(5), "db", "delete", "testuser6", None, None, None, None, None),
             (6, t(6), "db", "delete", "testuser2", None, None, None, None, None),
