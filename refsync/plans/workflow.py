@@ -119,11 +119,11 @@ def import_status(ws: Workspace) -> DataFrame:
     parts = []
     for layer in ("meshblock", "concordance", "territorial_authority"):
         staged = ws.staged(layer)
-        if layer == "territorial_authority":
-            dest = L.empty_authority_production(staged) if staged is not None else None
-            if dest is None:
+        if layer == "territorial_authority" and not ws.store.exists(PRODUCTION[layer]):
+            if staged is None:
                 parts.append(_blank(ws.spark, layer, 0))
                 continue
+            dest = L.empty_authority_production(staged)
         else:
             dest = ws.production(layer)
         parts.append(L.layer_status(layer, dest, staged))
