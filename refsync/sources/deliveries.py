@@ -106,3 +106,18 @@ def audit_listing(listing: DataFrame, pattern: str = DELIVERY_PATTERN) -> DataFr
         F.when(is_delivery, F.coalesce(F.col("_later_first") < F.col("first_arrived"), F.lit(False))).alias("late"),
         (F.col("times_listed") > 1).alias("replayed"),
     )
+
+
+def list_landing(spark, folder: str, pattern: str | None = None) -> DataFrame:
+    """A landing listing (``path, arrived_at, size_bytes``) of every file below ``folder``,
+    from file metadata only: the ``binaryFile`` source skips file contents when they are
+    not selected. ``arrived_at`` is the file's modification time."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    files = reader.load(folder)
+    return files.select(
+        F.regexp_replace("path", "^file:", "").alias("path"),
+        F.col("modificationTime").alias("arrived_at"),
+        F.col("length").alias("size_bytes"),
+    )

@@ -68,3 +68,35 @@ def test_login_xml_round_trip(spark):
         assert '<role rolename="ADDR"/>' in fh.read()
     back = sorted((tuple(r) for r in read_login_xml(spark, path).collect()), key=lambda r: r[0])
     assert back == [("007", 'p<&>"\'\tw', "ADDR, BDYS"), ("ann", "x", None), ("bob", None, "")]
+
+
+def test_landing_listing_from_file_metadata(spark):
+    from refsync.sources.deliveries import discover_deliveries, list_landing
+
+    folder = tempfile.mkdtemp(prefix="refsync-test-")
+    for name in ["Stats_Meshblock_concordance_20250313.zip", "Stats_Meshblock_concordance_20250313.done",
+                 "Stats_Meshblock_concordance_20260312.zip", "notes.txt"]:
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(b"x" * 3)
+    listing = list_landing(spark, folder)
+    assert listing.count() == 4 and {r["size_bytes"] for r in listing.collect()} == {3}
+    found = {r["file_name"]: (r["complete"], r["newest"]) for r in discover_deliveries(listing).collect()}
+    assert found == {"Stats_Meshblock_concordance_20250313.zip": (True, True),
+                     "Stats_Meshblock_concordance_20260312.zip": (False, False)}
+
+
+def test_account_responses_and_index(spark):
+    from refsync.sources.files import live_responses, read_account_index, read_account_responses
+
+    folder = tempfile.mkdtemp(prefix="refsync-test-")
+    # Made-up API responses for the test.
+    with open(os.path.join(folder, "responses.json"), "w") as fh:
+        fh.write('{"href": "u/1", "fetched_at": "2026-11-02T03:00:00Z", "properties": {"version": 2, "userId": 1, '
+                 '"userName": "ann", "email": null, "requiresProgress": false, "organisation": "Fire Crew", "role": "Reviewer"}}\n')
+        fh.write('{"href": "u/2", "fetched_at": "2026-11-02T03:00:00Z", "properties": null}\n')
+        fh.write('{"href": "u/3", "fetched_at": "2026-11-02T03:00:00Z", "properties": {"userName": "bob"}}\n')
+    index_dir = tempfile.mkdtemp(prefix="refsync-test-")
+    with open(os.path.join(index_dir, "index.json"), "w") as fh:
+        fh.write('{"entities": [{"href": "u/1"}, {"href": "u/2"}]}')
+    live = live_responses(read_account_index(spark, index_dir), read_account_responses(spark, folder)).collect()
+    assert [(r["href"], r["properties"]["userName"], r["properties"]["email"]) for r in live] == [("u/1", "ann", None)]
