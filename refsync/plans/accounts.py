@@ -93,15 +93,18 @@ def login_account_update(spark: SparkSession, root: str, user_file: str | None =
 # Database roles
 # ----------------------------------------------------------------------------------------
 def db_role_sets(spark: SparkSession, root: str) -> DataFrame:
+    """One role set per database user holding application roles (service users left out)."""
     t = Tables(spark, root)
     return A.db_role_sets(t.db_users, t.db_members, t.db_roles)
 
 
 def db_role_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each database user's known roles as text in the fixed order, and the roles not known."""
     return A.db_role_text(db_role_sets(spark, root))
 
 
 def orphan_memberships(spark: SparkSession, root: str) -> DataFrame:
+    """Role grants whose member or role no longer exists."""
     t = Tables(spark, root)
     return A.orphan_memberships(t.db_users, t.db_members, t.db_roles)
 
@@ -133,6 +136,7 @@ def db_grant_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def db_grant_net_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Only the roles each database user gains or loses through the edits."""
     t = Tables(spark, root)
     before = A.db_role_sets(t.db_users, t.db_members, t.db_roles)
     return A.net_grants(before, db_after_edits(t))
@@ -142,10 +146,12 @@ def db_grant_net_changes(spark: SparkSession, root: str) -> DataFrame:
 # Application accounts
 # ----------------------------------------------------------------------------------------
 def app_account_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The latest response per account URL, skipping links whose latest response was empty."""
     return A.app_snapshot(Tables(spark, root).app_accounts)
 
 
 def canonical_organisations(spark: SparkSession, root: str) -> DataFrame:
+    """Each written organisation name with its key, canonical display name and mail domain."""
     return A.canonical_organisations(Tables(spark, root).app_accounts)
 
 
@@ -159,10 +165,12 @@ def normalize_app_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def email_domain_check(spark: SparkSession, root: str) -> DataFrame:
+    """Application accounts whose email domain differs from their organisation's mail domain."""
     return A.email_domain_mismatches(A.app_snapshot(Tables(spark, root).app_accounts))
 
 
 def find_accounts_by_email(spark: SparkSession, root: str) -> DataFrame:
+    """For each email named in application edits, how many fetched accounts carry it (null matches null)."""
     t = Tables(spark, root)
     probes = _edits(t, "app").select(F.col("email").alias("probe_email")).distinct()
     return A.find_by_email(probes, A.app_snapshot(t.app_accounts))
@@ -196,17 +204,21 @@ def app_account_payloads(spark: SparkSession, root: str) -> DataFrame:
 # Across stores
 # ----------------------------------------------------------------------------------------
 def identity_audit(spark: SparkSession, root: str) -> DataFrame:
+    """For every user name in any store, which of the three stores hold it."""
     t = Tables(spark, root)
     return A.identity_audit(t.login_users, t.db_users, A.app_snapshot(t.app_accounts))
 
 
 def latest_edit_per_account(spark: SparkSession, root: str) -> DataFrame:
+    """The most recently requested edit per store and account name."""
     return A.latest_edit_per_account(Tables(spark, root).account_edits)
 
 
 def most_edited_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """The ten account names with the most requested edits (a top-k report)."""
     return A.most_edited(Tables(spark, root).account_edits, 10)
 
 
 def edit_volume_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Requested edits per UTC calendar month, store and action, with distinct accounts."""
     return A.edit_volume_by_month(Tables(spark, root).account_edits)

@@ -47,11 +47,13 @@ def import_status_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_meshblock_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which meshblock codes the staged delivery would add ('a'), update ('u') or delete ('d')."""
     t = Tables(spark, root)
     return L.review_meshblock(t.mb_prod, L.stage_meshblock(t.mb_drop).rows)
 
 
 def review_concordance_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which meshblocks the staged concordance would add, update or delete against the published one."""
     t = Tables(spark, root)
     return L.review_concordance(t.concordance_history, L.stage_concordance(t.concordance_drops, t.drop_files).rows)
 
@@ -91,10 +93,12 @@ def reject_import(spark: SparkSession, root: str, work_root: str | None = None)
 
 
 def load_all_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Stage every layer from its newest delivery, send the change notice, and report the statuses."""
     return W.load_all(W.Workspace.open(spark, root))
 
 
 def transfer_all_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Stage, then publish every layer whose checks pass, one revision per layer; report each layer."""
     ws = W.Workspace.open(spark, root)
     W.load_meshblock(ws)
     W.load_concordance(ws)
@@ -103,6 +107,7 @@ def transfer_all_layers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detect_changed_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Per layer, whether staging differs from production at all (distinct rows, nulls equal)."""
     t = Tables(spark, root)
     mb = tables_differ(t.mb_prod.select(*MESHBLOCK_COLUMNS), L.stage_meshblock(t.mb_drop).rows)
     conc = tables_differ(
@@ -115,12 +120,14 @@ def detect_changed_layers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def layer_symmetric_difference(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct concordance rows found only in production ('dest') or only in staging ('staged')."""
     t = Tables(spark, root)
     staged = L.stage_concordance(t.concordance_drops, t.drop_files).rows
     return symmetric_difference(L.published_concordance(t.concordance_history), staged.select(*CONCORDANCE_COLUMNS))
 
 
 def staging_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The rows the meshblock and concordance staging set aside, with the first reason that applies."""
     t = Tables(spark, root)
     return L.stage_meshblock(t.mb_drop).quarantine.unionByName(
         L.stage_concordance(t.concordance_drops, t.drop_files).quarantine
@@ -164,6 +171,7 @@ def delivery_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grid_ta_layer(spark: SparkSession, root: str) -> DataFrame:
+    """The staged authority shapes cut into pieces on the 0.05-degree grid."""
     t = Tables(spark, root)
     return grid_layer(L.stage_authority(t.ta_drop).rows, "ogc_fid", "shape", W.GRID_RESOLUTION)
 
