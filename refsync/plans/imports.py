@@ -37,11 +37,10 @@ def import_status_report(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     mb = L.stage_meshblock(t.mb_drop).rows
     conc = L.stage_concordance(t.concordance_drops, t.drop_files).rows
-    ta = L.stage_authority(t.ta_drop).rows
     parts = [
         L.layer_status("meshblock", t.mb_prod.select(*MESHBLOCK_COLUMNS), mb),
         L.layer_status("concordance", L.published_concordance(t.concordance_history), conc),
-        L.layer_status("territorial_authority", L.empty_authority_production(ta), ta),
+        L.unpublished_layer_status("territorial_authority", L.authority_rows(t.ta_drop).where(F.col("reason").isNull())),
     ]
     return L.with_overall_status(parts[0].unionByName(parts[1]).unionByName(parts[2]))
 
@@ -171,9 +170,11 @@ def delivery_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grid_ta_layer(spark: SparkSession, root: str) -> DataFrame:
-    """The staged authority shapes cut into pieces on the 0.05-degree grid."""
-    t = Tables(spark, root)
-    return grid_layer(L.stage_authority(t.ta_drop).rows, "ogc_fid", "shape", W.GRID_RESOLUTION)
+    """The staged authority shapes cut into pieces on the 0.05-degree grid, written next to
+    the staged layer."""
+    ws = W.Workspace.open(spark, root)
+    W.load_authority(ws)
+    return ws.store.read(L.STAGING["territorial_authority"] + W.GRID_SUFFIX)
 
 
 def publish_to_targets(spark: SparkSession, root: str, copies: int = 2) -> DataFrame:

@@ -211,13 +211,18 @@ def review_concordance(history: DataFrame, staged: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------------------
 # Territorial authority layer
 # ----------------------------------------------------------------------------------------
-def stage_authority(ta_drop: DataFrame) -> Staged:
-    """Map, reproject to degrees and shift across the antimeridian; null or repeated keys
-    are set aside."""
+def authority_rows(ta_drop: DataFrame) -> DataFrame:
+    """Delivered authority rows with their quarantine reason (null or repeated key)."""
     counts = ta_drop.where(F.col("ogc_fid").isNotNull()).groupBy("ogc_fid").agg(F.count(F.lit(1)).alias("_n"))
-    rows = ta_drop.join(counts, "ogc_fid", "left").withColumn(
+    return ta_drop.join(counts, "ogc_fid", "left").withColumn(
         "reason", F.when(F.col("ogc_fid").isNull(), F.lit(NULL_KEY)).when(F.col("_n") > 1, F.lit(REPEATED_KEY))
     )
+
+
+def stage_authority(ta_drop: DataFrame) -> Staged:
+    """Map, reproject to degrees and shift across the antimeridian; null or repeated keys
+    are set aside."""
+    rows = authority_rows(ta_drop)
     good = rows.where(F.col("reason").isNull()).select("ogc_fid", "ta_name", "geom")
     degrees = reproject(good, "geom", NZTM)
     staged = degrees.select(
@@ -272,6 +277,17 @@ def layer_status(layer: str, dest: DataFrame, staged: DataFrame | None) -> DataF
     )
 
 
+def unpublished_layer_status(layer: str, staged: DataFrame) -> DataFrame:
+    """The status of a layer without a production table (counted as empty): COMPLETE only
+    when nothing is staged. Only the staged rows are counted, so nothing is reprojected."""
+    n = F.count(F.lit(1))
+    return staged.agg(n.alias("staged_rows")).select(
+        F.lit(layer).alias("layer"), F.lit(0).cast("long").alias("dest_rows"), "staged_rows",
+        F.when(F.col("staged_rows") > 0, F.lit("LOADED")).otherwise(F.lit("COMPLETE")).alias("status"),
+        F.when(F.col("staged_rows") > 0, F.lit(1)).otherwise(F.lit(2)).alias("status_rank"),
+    )
+
+
 def with_overall_status(statuses: DataFrame) -> DataFrame:
     """Add the least advanced status over all layers (one row per layer, a handful of rows)."""
     overall = F.min_by("status", "status_rank").over(Window.partitionBy())

@@ -21,8 +21,10 @@ from refsync.session import ensure_checkpoint_dir, new_work_root
 from refsync.sinks.store import TableStore
 from refsync.sources.tables import Tables
 
-# The grid that staged authority shapes are cut into, in degrees.
+# The grid that staged authority shapes are cut into, in degrees, and the suffix of the
+# grid table written next to the staging table.
 GRID_RESOLUTION = 0.05
+GRID_SUFFIX = "_grid"
 
 PRODUCTION = {"meshblock": "meshblock", "concordance": "concordance_history", "territorial_authority": "territorial_authority"}
 
@@ -99,7 +101,7 @@ def load_authority(ws: Workspace) -> DataFrame:
     staged = L.stage_authority(ws.tables.ta_drop)
     written = _write_staging(ws, "territorial_authority", staged, "authority delivery")
     grid = grid_layer(written, "ogc_fid", "shape", GRID_RESOLUTION)
-    ws.store.write(L.STAGING["territorial_authority"] + "_grid", grid, f"grid {GRID_RESOLUTION}")
+    ws.store.write(L.STAGING["territorial_authority"] + GRID_SUFFIX, grid, f"grid {GRID_RESOLUTION}")
     return written
 
 
@@ -272,7 +274,7 @@ def transfer_all(ws: Workspace) -> DataFrame:
 def reject(ws: Workspace) -> DataFrame:
     """Drop every staging table and its quarantine and grid tables; production is untouched."""
     for name in L.STAGING.values():
-        for suffix in ("", L.QUARANTINE_SUFFIX, "_grid"):
+        for suffix in ("", L.QUARANTINE_SUFFIX, GRID_SUFFIX):
             ws.store.drop(name + suffix, "rejected")
     parts = []
     mb = ws.production("meshblock").agg(F.count(F.lit(1)).alias("dest_rows")).select(F.lit("meshblock").alias("layer"), "dest_rows")
