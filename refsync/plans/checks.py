@@ -338,3 +338,30 @@ def history_integrity_violations(spark: SparkSession, root: str) -> DataFrame:
     """Broken revision intervals in the published concordance history."""
     return integrity_violations(Tables(spark, root).concordance_history, "meshblock")
 
+
+
+# ----------------------------------------------------------------------------------------
+# Published layers against each other
+# ----------------------------------------------------------------------------------------
+def published_layer_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Meshblocks in only one of the production meshblock layer and the published
+    concordance (rows in force), so the two published layers can be brought together."""
+    t = Tables(spark, root)
+    geom = t.mb_prod.select(F.col("code").alias("meshblock"), F.lit(1).alias("_g"), F.lit(0).alias("_c"))
+    conc = L.published_concordance(t.concordance_history).where(F.col("meshblock").isNotNull()).select(
+        "meshblock", F.lit(0).alias("_g"), F.lit(1).alias("_c")
+    )
+    sides = geom.unionByName(conc).groupBy("meshblock").agg(F.max("_g").alias("_g"), F.max("_c").alias("_c"))
+    return sides.where(F.col("_g") != F.col("_c")).select(
+        "meshblock", F.when(F.col("_g") == 1, F.lit("concordance")).otherwise(F.lit("geometry")).alias("missing_from")
+    )
+
+
+def published_ta_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Meshblocks whose authority code in the production layer differs (null-safe) from the
+    one the published concordance gives them."""
+    t = Tables(spark, root)
+    prod = t.mb_prod.select(F.col("code").alias("meshblock"), F.col("ta_code").alias("layer_ta_code"))
+    conc = L.published_concordance(t.concordance_history).select("meshblock", F.col("ta_code").alias("concordance_ta_code"))
+    joined = prod.join(conc, "meshblock")
+    return joined.where(~F.col("layer_ta_code").eqNullSafe(F.col("concordance_ta_code")))

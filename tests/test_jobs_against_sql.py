@@ -42,6 +42,8 @@ JOBS = {
     "revision_diff": checks.revision_diff,
     "revision_churn_by_ta": checks.revision_churn_by_ta,
     "history_integrity_violations": checks.history_integrity_violations,
+    "published_layer_coverage": checks.published_layer_coverage,
+    "published_ta_mismatch": checks.published_ta_mismatch,
     "parse_login_roles": accounts.parse_login_roles,
     "account_listing": accounts.account_listing,
     "merge_role_sets": accounts.merge_role_sets,
