@@ -133,7 +133,9 @@ def integrity_violations(history: DataFrame, key: str = "meshblock") -> DataFram
     nulls = rows.where(F.col(key).isNull()).groupBy(key).agg(F.count(F.lit(1)).alias("row_count")).withColumn(
         "violation", F.lit("null_key")
     )
-    live = rows.where(F.col("_end") > F.col("rev_created"))
+    # Rows without a key are reported above; leaving them out here keeps them from forming
+    # one large window group.
+    live = rows.where(F.col(key).isNotNull() & (F.col("_end") > F.col("rev_created")))
     w = Window.partitionBy(key).orderBy("rev_created", "_end")
     flagged = live.withColumn(
         "_max_end_before", F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
