@@ -36,6 +36,10 @@ MESHBLOCK_MAP = ColumnMap(
 )
 AUTHORITY_MAP = ColumnMap(rename={"geom": "shape"}, drop=("ta_code",), key=("ogc_fid",))
 
+# A list of deliveries is broadcast to the line scan only up to this many entries; a longer
+# list is joined by shuffling like any other table.
+MAX_BROADCAST_DELIVERIES = 100_000
+
 # Staging table names: the prefix plus the delivered table's name.
 STAGING_PREFIX = "temp_"
 STAGING = {"meshblock": "temp_mb_drop", "concordance": "temp_concordance", "territorial_authority": "temp_ta_drop"}
@@ -133,12 +137,20 @@ def distinct_lines(lines: DataFrame, extra: list[str] | None = None) -> DataFram
     )
 
 
+def lines_of_deliveries(drops: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The lines of the chosen deliveries (``delivery_file`` plus columns to carry). The
+    chosen list has one row per delivery file; it is counted first and broadcast only
+    when it is within ``MAX_BROADCAST_DELIVERIES``."""
+    small = chosen.count() <= MAX_BROADCAST_DELIVERIES
+    return drops.join(F.broadcast(chosen) if small else chosen, "delivery_file")
+
+
 def delivery_distinct_lines(drops: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Distinct lines of the given deliveries (``file_name, drop_date`` and optionally
-    ``seq``). The deliveries table has one row per delivery file, so it is broadcast."""
+    ``seq``)."""
     extra = ["seq"] if "seq" in deliveries.columns else []
     chosen = deliveries.select(F.col("file_name").alias("delivery_file"), F.col("drop_date").alias("delivery_date"), *extra)
-    return distinct_lines(drops.join(F.broadcast(chosen), "delivery_file"), extra)
+    return distinct_lines(lines_of_deliveries(drops, chosen), extra)
 
 
 def classify_concordance_lines(lines: DataFrame) -> DataFrame:
@@ -195,8 +207,7 @@ def stage_all_deliveries(drops: DataFrame, listing: DataFrame) -> DataFrame:
     chosen = complete_deliveries(listing).select(
         F.col("file_name").alias("delivery_file"), F.col("drop_date").alias("delivery_date"), "seq"
     )
-    lines = drops.join(F.broadcast(chosen), "delivery_file")
-    return staged_concordance_rows(lines, ["seq"])
+    return staged_concordance_rows(lines_of_deliveries(drops, chosen), ["seq"])
 
 
 def published_concordance(history: DataFrame) -> DataFrame:
