@@ -115,3 +115,49 @@ def test_organisations_and_default_email(spark):
         3: ("cat@x.example", "Fire Crew", "Publisher"),
     }
     assert {r["user_id"]: r["reason"] for r in quarantined.collect()} == {4: "unknown organisation", 5: "unknown role"}
+
+
+def _replay(starts, edits):
+    """Edits decided one at a time in request order, as a plain Python loop."""
+    exists = {(s, n) for s, n in starts}
+    out = {}
+    for e in sorted(edits, key=lambda e: (e[1], e[0])):
+        edit_id, _, store, action, name, password, roles, role = e
+        key = (store, name)
+        required = role is not None if store == "app" else roles is not None
+        if action == "save" and name and required:
+            if key in exists:
+                out[edit_id] = "edit"
+            elif store == "login" and password is None:
+                out[edit_id] = "ignored"
+            else:
+                exists.add(key)
+                out[edit_id] = "add"
+        elif action == "delete" and key in exists:
+            exists.discard(key)
+            out[edit_id] = "delete"
+        else:
+            out[edit_id] = "ignored"
+    return out
+
+
+def test_classify_matches_a_sequential_replay(spark):
+    import random
+
+    rng = random.Random(11)
+    names = ["admin"] * 6 + ["a", "b", "c", "", None]
+    stores = ["login", "db", "app"]
+    starts = [(s, n) for s in stores for n in ("admin", "a") if rng.random() < 0.6]
+    edits = []
+    for i in range(1500):
+        store = rng.choice(stores)
+        edits.append((
+            i, t(0) + dt.timedelta(minutes=rng.randrange(400)), store, rng.choice(["save", "save", "delete", "reset"]),
+            rng.choice(names), rng.choice([None, "pw"]), rng.choice([None, "ADDR", "addr_user"]),
+            rng.choice([None, "Reviewer"]),
+        ))
+    rows = [(e[0], e[1], e[2], e[3], e[4], e[5], e[6], None, None, e[7]) for e in edits]
+    df = spark.createDataFrame(rows, EDITS).repartition(8)
+    got = {r["edit_id"]: r["outcome"] for r in
+           A.classify_edits(df, spark.createDataFrame(starts, "store string, user_name string")).collect()}
+    assert got == _replay(starts, edits)

@@ -65,3 +65,25 @@ def test_nulls_compare_equal_and_rotation_is_a_change(spark):
     d = spark.createDataFrame([(1, [[ring]]), (2, None)], geom)
     s = spark.createDataFrame([(1, [[rotated]]), (2, None)], geom)
     assert as_set(diff_tables(d, s, ["k"])) == {(1, "u")}
+
+
+def test_customer_pair_counts(spark):
+    """A destination and a delivery derived from the customer table by key arithmetic:
+    changed balances, nulled segments, and keys only on one side."""
+    from pyspark.sql import functions as F
+
+    from tests.conftest import data_dir
+
+    expected = {"sf0.001": {"a": 15, "d": 15, "u": 27}, "sf0.01": {"a": 150, "d": 150, "u": 252}}
+    for scale, counts in expected.items():
+        customer = spark.read.parquet(f"{data_dir(scale)}/customer.parquet").select(
+            "c_custkey", "c_name", "c_nationkey", "c_acctbal", "c_mktsegment"
+        )
+        dest = customer.where(F.col("c_custkey") % 10 != 2)
+        delivery = customer.where(F.col("c_custkey") % 10 != 1).select(
+            "c_custkey", "c_name", "c_nationkey",
+            F.when(F.col("c_custkey") % 7 == 0, F.col("c_acctbal") + 1).otherwise(F.col("c_acctbal")).alias("c_acctbal"),
+            F.when(F.col("c_custkey") % 13 == 0, F.lit(None)).otherwise(F.col("c_mktsegment")).alias("c_mktsegment"),
+        )
+        got = {r["change"]: r["count"] for r in diff_tables(dest, delivery, ["c_custkey"]).groupBy("change").count().collect()}
+        assert got == counts, scale
