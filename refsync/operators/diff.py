@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ADDED, UPDATED, DELETED = "a", "u", "d"
 
@@ -22,11 +23,24 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def same_row(left: str, right: str, columns: Sequence[str]) -> Column:
+def comparable(col: Column, data_type: T.DataType) -> Column:
+    """A form of the column that Spark can compare and group: maps become their entries
+    sorted by key (maps themselves cannot be compared); other types stay as they are."""
+    if isinstance(data_type, T.MapType):
+        return F.array_sort(F.map_entries(col))
+    return col
+
+
+def same_row(left: str, right: str, columns: Sequence[str], types: dict | None = None) -> Column:
     """Null-safe equality of all ``columns`` between two aliased sides."""
     if not columns:
         return F.lit(True)
-    return reduce(lambda a, b: a & b, [F.col(f"{left}.`{c}`").eqNullSafe(F.col(f"{right}.`{c}`")) for c in columns])
+    types = types or {}
+
+    def side(alias: str, c: str) -> Column:
+        return comparable(F.col(f"{alias}.`{c}`"), types.get(c, T.StringType()))
+
+    return reduce(lambda a, b: a & b, [side(left, c).eqNullSafe(side(right, c)) for c in columns])
 
 
 def diff_tables(dest: DataFrame, staged: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None,
@@ -42,10 +56,11 @@ def diff_tables(dest: DataFrame, staged: DataFrame, keys: Sequence[str], columns
     s = staged.select(*[_q(c) for c in cols]).withColumn("_in", F.lit(True)).alias("s")
     cond = reduce(lambda a, b: a & b, [F.col(f"d.`{k}`") == F.col(f"s.`{k}`") for k in keys])
     joined = d.join(s, cond, "full_outer")
+    types = {f.name: f.dataType for f in dest.schema.fields}
     change = (
         F.when(F.col("d._in").isNull(), F.lit(ADDED))
         .when(F.col("s._in").isNull(), F.lit(DELETED))
-        .when(~same_row("d", "s", columns), F.lit(UPDATED))
+        .when(~same_row("d", "s", columns, types), F.lit(UPDATED))
     )
     key_cols = [F.coalesce(F.col(f"s.`{k}`"), F.col(f"d.`{k}`")).alias(k) for k in keys]
     return joined.select(*key_cols, change.alias(code)).where(F.col(code).isNotNull())
@@ -68,12 +83,16 @@ def symmetric_difference(dest: DataFrame, staged: DataFrame, columns: Sequence[s
     collapse and nulls are equal. One shuffle: a tagged union grouped by all columns, with
     each side's rows partially aggregated before the exchange."""
     columns = list(columns or dest.columns)
-    tagged = dest.select(*[_q(c) for c in columns], F.lit(1).alias("_d"), F.lit(0).alias("_s")).unionByName(
-        staged.select(*[_q(c) for c in columns], F.lit(0).alias("_d"), F.lit(1).alias("_s"))
+    types = {f.name: f.dataType for f in dest.schema.fields}
+    maps = {c for c in columns if isinstance(types.get(c), T.MapType)}
+    keyed = [comparable(_q(c), types[c]).alias(c) for c in columns]
+    tagged = dest.select(*keyed, F.lit(1).alias("_d"), F.lit(0).alias("_s")).unionByName(
+        staged.select(*keyed, F.lit(0).alias("_d"), F.lit(1).alias("_s"))
     )
     grouped = tagged.groupBy(*[_q(c) for c in columns]).agg(F.max("_d").alias("_d"), F.max("_s").alias("_s"))
+    restored = [F.map_from_entries(_q(c)).alias(c) if c in maps else _q(c) for c in columns]
     return grouped.where(F.col("_d") != F.col("_s")).select(
-        *[_q(c) for c in columns], F.when(F.col("_d") == 1, F.lit(sides[0])).otherwise(F.lit(sides[1])).alias("side")
+        *restored, F.when(F.col("_d") == 1, F.lit(sides[0])).otherwise(F.lit(sides[1])).alias("side")
     )
 
 

@@ -87,3 +87,13 @@ def test_customer_pair_counts(spark):
         )
         got = {r["change"]: r["count"] for r in diff_tables(dest, delivery, ["c_custkey"]).groupBy("change").count().collect()}
         assert got == counts, scale
+
+
+def test_map_columns_compare_by_entries(spark):
+    schema = "k long, m map<string,int>"
+    dest = spark.createDataFrame([(1, {"a": 1, "b": 2}), (2, {"a": 1}), (3, None)], schema)
+    staged = spark.createDataFrame([(1, {"b": 2, "a": 1}), (2, {"a": 2}), (3, None)], schema)
+    assert as_set(diff_tables(dest, staged, ["k"])) == {(2, "u")}
+    got = {(r["k"], tuple(sorted(r["m"].items())), r["side"]) for r in symmetric_difference(dest, staged).collect()}
+    assert got == {(2, (("a", 1),), "dest"), (2, (("a", 2),), "staged")}
+    assert tables_differ(dest, dest).first()["changed"] is False
