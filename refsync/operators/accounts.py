@@ -15,8 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refsync.functions import organisations as O
-from refsync.functions.roles import DB_ROLE_PREFIX, DB_ROLES, LOGIN_ROLES, order_roles, parse_roles, unknown_roles
-from refsync.functions.text import non_empty, sha256_hex
+from refsync.functions.roles import (
+    DB_ROLE_PREFIX,
+    DB_ROLES,
+    LOGIN_ROLES,
+    format_roles,
+    order_roles,
+    parse_roles,
+    unknown_roles,
+)
+from refsync.functions.text import is_digest, non_empty, sha256_hex
 from refsync.operators.sequence import prior_value
 
 # Edit outcomes.
@@ -73,7 +81,7 @@ def login_accounts(login_users: DataFrame) -> DataFrame:
 def password_digests(login_users: DataFrame) -> DataFrame:
     """Rows whose stored password is not a SHA-256 hex digest, with the digest to store."""
     pw = F.col("password")
-    return login_users.where(pw.isNotNull() & ~pw.rlike(r"^[0-9a-f]{64}$")).select(
+    return login_users.where(pw.isNotNull() & ~is_digest(pw)).select(
         "username", sha256_hex(pw).alias("digest")
     )
 
@@ -101,7 +109,7 @@ def db_role_text(role_sets: DataFrame, known: Sequence[str] = DB_ROLES) -> DataF
     known_arr = F.array(*[F.lit(r) for r in known])
     return role_sets.select(
         "user_name",
-        F.array_join(order_roles(F.col("roles"), known), ",").alias("roles_text"),
+        format_roles(F.col("roles"), known).alias("roles_text"),
         F.array_sort(F.array_except(F.col("roles"), known_arr)).alias("unknown"),
     )
 
@@ -333,7 +341,7 @@ def apply_login_edits(start: DataFrame, classified: DataFrame) -> DataFrame:
     return joined.where(exists).select(
         F.col("user_name").alias("username"),
         password.alias("password"),
-        F.array_join(F.coalesce(roles, F.array().cast("array<string>")), ",").alias("roles"),
+        format_roles(F.coalesce(roles, F.array().cast("array<string>")), LOGIN_ROLES).alias("roles"),
     )
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refsync.operators.diff import symmetric_difference, tables_differ
-from refsync.operators.geometry import grid_layer
 from refsync.operators.history import commit_revision, history_from_snapshots, snapshot_changes
 from refsync.plans import layers as L
 from refsync.plans import workflow as W

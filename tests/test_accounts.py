@@ -161,3 +161,16 @@ def test_classify_matches_a_sequential_replay(spark):
     got = {r["edit_id"]: r["outcome"] for r in
            A.classify_edits(df, spark.createDataFrame(starts, "store string, user_name string")).collect()}
     assert got == _replay(starts, edits)
+
+
+def test_role_set_union_and_text(spark):
+    from refsync.functions.roles import DB_ROLES, LOGIN_ROLES, format_roles, merge_roles
+
+    df = spark.createDataFrame([(["admin-gui", "ADDR"], ["BDYS", "ADDR"]), (None, ["ADDR"]), ([], [])],
+                               "a array<string>, b array<string>")
+    got = [tuple(r) for r in df.select(merge_roles("a", "b", LOGIN_ROLES).alias("m"),
+                                        format_roles(F.col("a"), LOGIN_ROLES).alias("t")).collect()]
+    assert got == [(["ADDR", "BDYS", "admin-gui"], "ADDR,admin-gui"), (["ADDR"], ""), ([], "")]
+    sets = spark.createDataFrame([("u", None, ["addr_reader", "addr_dba", "addr_admin"])],
+                                 "user_name string, password string, roles array<string>")
+    assert tuple(A.db_role_text(sets, DB_ROLES).first()) == ("u", "addr_admin,addr_reader", ["addr_dba"])

@@ -6,7 +6,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from refsync.sinks.store import TableStore
 from refsync.streaming import accounts as feed

@@ -33,6 +33,7 @@ def test_transfer_reaches_complete_and_does_not_publish_twice(spark):
     assert {r["outcome"] for r in report.values()} == {"published"}
     after = {r["layer"]: r["status"] for r in W.import_status(ws).collect()}
     assert after == {"meshblock": "COMPLETE", "concordance": "COMPLETE", "territorial_authority": "COMPLETE"}
+    assert {r["layer"]: r["changed"] for r in W.detect_changes(ws).collect()} == {"meshblock": False, "concordance": False}
     versions = {name: ws.store.latest(name).version for name in ("meshblock", "concordance_history")}
     W.transfer_all(ws)
     assert {name: ws.store.latest(name).version for name in versions} == versions
