@@ -28,3 +28,24 @@ class Tables:
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
+
+
+def scan_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              partitions: int | None = None) -> DataFrame:
+    """Read a database table or a parenthesised query. With a numeric ``partition_column``
+    and its bounds the read is split into ``partitions`` range queries run in parallel;
+    filters and column selections on the result are pushed into those queries."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        if lower is None or upper is None or not partitions:
+            raise ValueError("a partitioned read needs lower, upper and partitions")
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower))
+            .option("upperBound", str(upper))
+            .option("numPartitions", str(partitions))
+        )
+    return reader.load()
