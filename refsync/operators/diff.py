@@ -66,6 +66,35 @@ def diff_tables(dest: DataFrame, staged: DataFrame, keys: Sequence[str], columns
     return joined.select(*key_cols, change.alias(code)).where(F.col(code).isNotNull())
 
 
+def merge_changes(dest: DataFrame, staged: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None,
+                  code: str = "change") -> DataFrame:
+    """Compare and apply in one pass: one row per key of either side with ``code`` ('a',
+    'u', 'd', or null when unchanged) and the row production holds afterwards: the
+    destination's row for unchanged keys, the staged row for added and changed keys, and
+    nulls for deleted keys. Both sides are shuffled once, on the key; the new table is the
+    rows whose code is not 'd'."""
+    keys = list(keys)
+    if columns is None:
+        columns = [c for c in dest.columns if c not in keys]
+    cols = keys + list(columns)
+    types = {f.name: f.dataType for f in dest.schema.fields}
+    d = dest.select(*[_q(c) for c in cols]).withColumn("_in", F.lit(True)).alias("d")
+    s = staged.select(*[_q(c) for c in cols]).withColumn("_in", F.lit(True)).alias("s")
+    cond = reduce(lambda a, b: a & b, [F.col(f"d.`{k}`") == F.col(f"s.`{k}`") for k in keys])
+    change = (
+        F.when(F.col("d._in").isNull(), F.lit(ADDED))
+        .when(F.col("s._in").isNull(), F.lit(DELETED))
+        .when(~same_row("d", "s", columns, types), F.lit(UPDATED))
+    )
+    take_staged = F.col(f"`{code}`").isin(ADDED, UPDATED)
+    joined = d.join(s, cond, "full_outer").withColumn(code, change)
+    return joined.select(
+        *[F.coalesce(F.col(f"s.`{k}`"), F.col(f"d.`{k}`")).alias(k) for k in keys],
+        *[F.when(take_staged, F.col(f"s.`{c}`")).otherwise(F.col(f"d.`{c}`")).alias(c) for c in columns],
+        F.col(code),
+    )
+
+
 def apply_changes(dest: DataFrame, staged: DataFrame, changes: DataFrame, keys: Sequence[str],
                   code: str = "change") -> DataFrame:
     """The destination after applying ``changes``: its rows whose key is not marked 'u' or

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refsync.operators.diff import ADDED, DELETED, UPDATED, apply_changes, diff_tables, tables_differ
+from refsync.operators.diff import ADDED, DELETED, UPDATED, diff_tables, merge_changes, tables_differ
 from refsync.operators.geometry import grid_layer
 from refsync.operators.history import commit_revision, next_revision
 from refsync.plans import layers as L
@@ -215,10 +215,15 @@ def transfer_meshblock(ws: Workspace, comment: str = "meshblock transfer") -> Da
         return ws.store.read("meshblock")
     staged = ws.staged("meshblock")
     prod = ws.production("meshblock")
-    diffs = L.review_meshblock(prod, staged).checkpoint(eager=True)
-    new = apply_changes(prod.select(*MESHBLOCK_COLUMNS), staged, diffs, ["code"])
+    # One comparison gives both the change counts for the log and the new table; it is
+    # checkpointed so the two uses read it rather than joining twice.
+    merged = merge_changes(prod.select(*MESHBLOCK_COLUMNS), staged.select(*MESHBLOCK_COLUMNS), ["code"]).checkpoint(
+        eager=True
+    )
+    counts = _counts(merged.where(F.col("change").isNotNull()))
+    new = merged.where(F.col("change").isNull() | (F.col("change") != DELETED)).select(*MESHBLOCK_COLUMNS)
     return ws.store.write("meshblock", new, comment, staging_location=ws.store.location(L.STAGING["meshblock"]),
-                          **_counts(diffs))
+                          **counts)
 
 
 def commit_concordance(ws: Workspace) -> DataFrame:

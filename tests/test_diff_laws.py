@@ -6,7 +6,7 @@ import math
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from refsync.operators.diff import apply_changes, diff_tables, symmetric_difference, tables_differ
+from refsync.operators.diff import apply_changes, diff_tables, merge_changes, symmetric_difference, tables_differ
 
 SCHEMA = "k long, a string, b double"
 
@@ -47,6 +47,9 @@ def test_diff_laws(spark, left, right):
         return sorted((k, a, "nan" if b is not None and math.isnan(b) else b) for k, a, b in rs)
 
     assert norm(applied.collect()) == norm(s.collect())
+    merged = merge_changes(d, s, ["k"]).collect()
+    assert {(r["k"], r["change"]) for r in merged if r["change"] is not None} == forward
+    assert norm([r[:3] for r in merged if r["change"] != "d"]) == norm(s.collect())
 
 
 def test_symmetric_difference_is_true_difference(spark):
