@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from refsync.operators.diff import ADDED, DELETED, UPDATED, diff_tables
+from refsync.operators.diff import ADDED, DELETED, UPDATED, diff_tables, merge_changes
 
 _FOREVER = (1 << 63) - 1
 
@@ -35,15 +35,35 @@ def next_revision(history: DataFrame) -> int:
     return int(row["r"] or 0) + 1
 
 
+# Keys expired by one revision are broadcast to the history scan up to this many; more
+# are joined by shuffling the history on the key.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
 def commit_revision(history: DataFrame, staged: DataFrame, keys: Sequence[str], columns: Sequence[str],
-                    revision: int, changes: DataFrame | None = None, code: str = "change") -> DataFrame:
-    """The whole history after committing ``staged`` as ``revision``."""
+                    revision: int, changes: DataFrame | None = None, code: str = "change",
+                    merged: DataFrame | None = None) -> DataFrame:
+    """The whole history after committing ``staged`` as ``revision``.
+
+    ``merged`` (from ``merge_changes`` of the current rows and ``staged``) supplies both the
+    change codes and the new rows, so the staged rows are not joined a second time.
+    The keys to expire are counted; when they are few (the usual case: a revision changes
+    a small share of a large history) they are broadcast, so the history is rewritten
+    without being shuffled.
+    """
     keys = list(keys)
     data_cols = [c for c in columns if c not in keys]
-    if changes is None:
-        changes = diff_tables(current_rows(history, columns), staged, keys, data_cols, code=code)
+    if merged is None and changes is None:
+        merged = merge_changes(current_rows(history, columns), staged, keys, data_cols, code=code)
+    if merged is not None:
+        changes = merged.where(F.col(code).isNotNull())
+        added_rows = merged.where(F.col(code).isin(ADDED, UPDATED)).select(*columns)
+    else:
+        new_keys = changes.where(F.col(code).isin(ADDED, UPDATED)).select(*keys)
+        added_rows = staged.join(new_keys, keys, "left_semi").select(*columns)
     gone = changes.where(F.col(code).isin(UPDATED, DELETED)).select(*keys, F.lit(True).alias("_gone"))
-    new_keys = changes.where(F.col(code).isin(ADDED, UPDATED)).select(*keys)
+    if gone.count() <= MAX_BROADCAST_KEYS:
+        gone = F.broadcast(gone)
     expired = history.join(gone, keys, "left").select(
         *columns,
         "rev_created",
@@ -51,7 +71,7 @@ def commit_revision(history: DataFrame, staged: DataFrame, keys: Sequence[str],
         .otherwise(F.col("rev_expired"))
         .alias("rev_expired"),
     )
-    added = staged.join(new_keys, keys, "left_semi").select(
+    added = added_rows.select(
         *columns, F.lit(revision).cast("long").alias("rev_created"), F.lit(None).cast("long").alias("rev_expired")
     )
     return expired.unionByName(added)

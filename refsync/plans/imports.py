@@ -138,8 +138,7 @@ def commit_meshblock_revision(spark: SparkSession, root: str) -> DataFrame:
     staged = W.load_meshblock(ws)
     prod = ws.tables.mb_prod.select(*MESHBLOCK_COLUMNS)
     base = prod.select("*", F.lit(1).cast("long").alias("rev_created"), F.lit(None).cast("long").alias("rev_expired"))
-    diffs = L.review_meshblock(prod, staged)
-    history = commit_revision(base, staged, ["code"], MESHBLOCK_COLUMNS, 2, diffs)
+    history = commit_revision(base, staged.select(*MESHBLOCK_COLUMNS), ["code"], MESHBLOCK_COLUMNS, 2)
     return ws.store.write("meshblock_history", history, "meshblock revision 2", revision=2)
 
 

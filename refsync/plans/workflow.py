@@ -237,12 +237,15 @@ def commit_concordance(ws: Workspace) -> DataFrame:
     history = ws.store.read("concordance_history")
     staged = ws.staged("concordance")
     revision = next_revision(history)
-    diffs = L.review_concordance(history, staged).checkpoint(eager=True)
-    new = commit_revision(history, staged, ["meshblock"], CONCORDANCE_COLUMNS, revision, diffs)
+    merged = merge_changes(
+        L.published_concordance(history), staged.select(*CONCORDANCE_COLUMNS), ["meshblock"]
+    ).checkpoint(eager=True)
+    new = commit_revision(history, staged, ["meshblock"], CONCORDANCE_COLUMNS, revision, merged=merged)
     date = ws.store.latest(L.STAGING["concordance"]).details.get("delivery_date")
     return ws.store.write(
         "concordance_history", new, f"concordance delivery {date}", revision=revision,
-        staging_location=ws.store.location(L.STAGING["concordance"]), **_counts(diffs),
+        staging_location=ws.store.location(L.STAGING["concordance"]),
+        **_counts(merged.where(F.col("change").isNotNull())),
     )
 
 
