@@ -174,8 +174,8 @@ def _clip_axis(pts: np.ndarray, axis: int, bound: float, keep_above: bool) -> np
         return pts
     if not inside.any():
         return pts[:0]
-    nxt = np.roll(pts, -1, axis=0)
-    nxt_in = np.roll(inside, -1)
+    nxt = np.concatenate((pts[1:], pts[:1]))
+    nxt_in = np.concatenate((inside[1:], inside[:1]))
     crossing = inside != nxt_in
     with np.errstate(divide="ignore", invalid="ignore"):
         t = (bound - v) / (nxt[:, axis] - v)
@@ -193,10 +193,20 @@ def _clip_axis(pts: np.ndarray, axis: int, bound: float, keep_above: bool) -> np
 
 
 def clip_ring(ring: np.ndarray, x0: float, x1: float, y0: float, y1: float) -> np.ndarray:
-    out = _clip_axis(ring, 0, x0, True)
-    out = _clip_axis(out, 0, x1, False)
-    out = _clip_axis(out, 1, y0, True)
-    return _clip_axis(out, 1, y1, False)
+    """Clip a ring to the box ``[x0, x1] x [y0, y1]``. A ring wholly inside or wholly
+    outside the box, the usual cases, is decided from its bounding box alone."""
+    if len(ring) == 0:
+        return ring
+    lo = ring.min(axis=0)
+    hi = ring.max(axis=0)
+    if lo[0] >= x0 and hi[0] <= x1 and lo[1] >= y0 and hi[1] <= y1:
+        return ring
+    if hi[0] < x0 or lo[0] > x1 or hi[1] < y0 or lo[1] > y1:
+        return ring[:0]
+    out = _clip_axis(ring, 0, x0, True) if lo[0] < x0 else ring
+    out = _clip_axis(out, 0, x1, False) if hi[0] > x1 else out
+    out = _clip_axis(out, 1, y0, True) if lo[1] < y0 else out
+    return _clip_axis(out, 1, y1, False) if hi[1] > y1 else out
 
 
 def ring_area(ring: np.ndarray) -> float:
@@ -207,7 +217,8 @@ def ring_area(ring: np.ndarray) -> float:
         return 0.0
     x = ring[:, 0] - ring[0, 0]
     y = ring[:, 1] - ring[0, 1]
-    return 0.5 * abs(float(np.dot(x, np.roll(y, -1)) - np.dot(np.roll(x, -1), y)))
+    # With the first vertex at the origin the closing edge adds nothing.
+    return 0.5 * abs(float(np.dot(x[:-1], y[1:]) - np.dot(x[1:], y[:-1])))
 
 
 def union_area(polygons: list[list[np.ndarray]]) -> float:
@@ -306,7 +317,7 @@ def grid_pieces(polys: list[list[np.ndarray]], i: int, j_lo: int, j_hi: int, res
     x0, x1 = i * res, (i + 1) * res
     strip = []
     for rings in polys:
-        clipped = [clip_ring(_clip_axis(_clip_axis(r, 0, x0, True), 0, x1, False), x0, x1, -np.inf, np.inf) for r in rings]
+        clipped = [clip_ring(r, x0, x1, -np.inf, np.inf) for r in rings]
         strip.append(clipped)
     out = []
     for j in range(j_lo, j_hi + 1):
@@ -391,10 +402,10 @@ def _strip_pieces(polys: list[list[np.ndarray]], x0: float, x1: float) -> list[l
     for rings in polys:
         if not rings or len(rings[0]) < 3:
             continue
-        outer = _clip_axis(_clip_axis(rings[0], 0, x0, True), 0, x1, False)
+        outer = clip_ring(rings[0], x0, x1, -np.inf, np.inf)
         if len(outer) < 3:
             continue
-        holes = [_clip_axis(_clip_axis(h, 0, x0, True), 0, x1, False) for h in rings[1:]]
+        holes = [clip_ring(h, x0, x1, -np.inf, np.inf) for h in rings[1:]]
         out.append([outer] + [h for h in holes if len(h) >= 3])
     return out
 
