@@ -3,7 +3,7 @@
 
 A ``binaryFile`` scan lists the landed files; the two halves of each layer are joined on
 their stem, and each pair is decoded by one task (``mapInArrow``) with NumPy views over the
-bytes, so layers are read in parallel and no file passes through the driver. Shapefile
+bytes, so layers are read in parallel and no file passes through Spark's driver. Shapefile
 polygons are flat lists of rings; a ring wound clockwise starts a new polygon and the
 anticlockwise rings after it are its holes, as the format prescribes.
 """
