@@ -117,13 +117,16 @@ def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
     """Authority features from every ``.shp``/``.dbf`` pair in ``folder``:
     ``layer`` (the stem), ``ogc_fid, ta_code, ta_name, geom``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select(
+        # The two halves of a layer share their path up to the extension, so layers of the
+        # same name in different folders stay apart.
+        F.regexp_replace("path", r"\.(?i:shp|dbf)$", "").alias("_base"),
         F.regexp_extract("path", r"([^/]*)\.(?i:shp|dbf)$", 1).alias("stem"),
         F.lower(F.regexp_extract("path", r"\.([^./]*)$", 1)).alias("ext"),
         "content",
     )
-    shp = files.where(F.col("ext") == "shp").select("stem", F.col("content").alias("shp"))
-    dbf = files.where(F.col("ext") == "dbf").select("stem", F.col("content").alias("dbf"))
-    pairs = shp.join(dbf, "stem").repartition(max(1, spark.sparkContext.defaultParallelism), "stem")
+    shp = files.where(F.col("ext") == "shp").select("_base", "stem", F.col("content").alias("shp"))
+    dbf = files.where(F.col("ext") == "dbf").select("_base", F.col("content").alias("dbf"))
+    pairs = shp.join(dbf, "_base").drop("_base").repartition(max(1, spark.sparkContext.defaultParallelism), "stem")
     return pairs.mapInArrow(
         _decode_pairs,
         "layer string, ogc_fid bigint, ta_code string, ta_name string, "
