@@ -90,3 +90,21 @@ def test_grid_pieces_conserve_area(spark, res):
     assert math.isclose(totals[2], 0.25 * 0.1, rel_tol=1e-9)
     assert math.isclose(totals[3], 0.1 * 0.05, rel_tol=1e-9)
     assert 4 not in totals
+
+
+def test_native_and_vectorised_inverse_projection_agree(spark):
+    from refsync.functions.projection import tm_inverse
+
+    from tests.conftest import data_dir
+
+    ta = spark.read.parquet(f"{data_dir('sf0.001')}/ta_drop.parquet").select("ogc_fid", "geom")
+    native = {r["ogc_fid"]: r["g"] for r in ta.select("ogc_fid", tm_inverse(F.col("geom"), NZTM).alias("g")).collect()}
+    arrow = {r["ogc_fid"]: r["geom"] for r in reproject(ta, "geom", NZTM).collect()}
+    assert set(native) == set(arrow)
+    for fid, shape in native.items():
+        if shape is None:
+            assert arrow[fid] is None
+            continue
+        a = np.array([(v["x"], v["y"]) for p in shape for r in p for v in r])
+        b = np.array([(v["x"], v["y"]) for p in arrow[fid] for r in p for v in r])
+        assert np.abs(a - b).max() < 1e-11
