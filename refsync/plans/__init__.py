@@ -1,3 +1,4 @@
-"""Jobs over the landed tables. Each ``*_job(spark, root)`` takes the folder holding the
-landed tables and returns its result as a DataFrame; the building blocks they use take and
-return DataFrames."""
+"""Jobs over the landed tables: ``imports`` (staging, review, publication), ``checks``
+(reports on deliveries, layers and histories) and ``accounts``. Each job takes
+``(spark, data_folder)``, the folder holding one Parquet file per table, and returns its
+result as a DataFrame; ``plans/sql`` holds reference SQL for jobs whose result SQL states."""
