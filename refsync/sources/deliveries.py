@@ -28,26 +28,32 @@ def marker_path(path_col):
     return F.regexp_replace(path_col, r"\.zip$", MARKER_SUFFIX)
 
 
-def discover_deliveries(listing: DataFrame, pattern: str = DELIVERY_PATTERN) -> DataFrame:
-    """One row per distinct delivery path: ``path, file_name, drop_date, complete, newest``.
-
-    A delivery is complete when the listing also holds its marker (the same path ending in
-    '.done'); ``newest`` marks the complete delivery with the latest date. Each marker is
-    mapped to the archive path it completes, so one aggregation over the listing finds
-    both; the listing is one row per landed file, never delivery lines.
-    """
+def found_deliveries(listing: DataFrame, pattern: str = DELIVERY_PATTERN) -> DataFrame:
+    """One row per distinct delivery path: ``path, file_name, drop_date, complete``. Each
+    marker is mapped to the archive path it completes, so one aggregation over the listing
+    finds both; the listing is one row per landed file, never delivery lines."""
     name = file_name(F.col("path"))
     is_marker = name.endswith(MARKER_SUFFIX)
     archive = F.when(is_marker, F.regexp_replace("path", r"\.done$", DELIVERY_SUFFIX)).otherwise(F.col("path"))
     per_path = listing.groupBy(archive.alias("path")).agg(
         F.bool_or(~is_marker).alias("_listed"), F.bool_or(is_marker).alias("complete")
     )
-    found = (
+    return (
         per_path.where("_listed")
         .withColumn("file_name", file_name(F.col("path")))
         .withColumn("drop_date", delivery_date(F.col("file_name"), pattern))
         .where(F.col("drop_date").isNotNull())
+        .select("path", "file_name", "drop_date", "complete")
     )
+
+
+def discover_deliveries(listing: DataFrame, pattern: str = DELIVERY_PATTERN) -> DataFrame:
+    """One row per distinct delivery path: ``path, file_name, drop_date, complete, newest``.
+
+    A delivery is complete when the listing also holds its marker (the same path ending in
+    '.done'); ``newest`` marks the complete delivery with the latest date.
+    """
+    found = found_deliveries(listing, pattern)
     newest = found.where("complete").agg(F.max_by("path", F.struct("drop_date", "path")).alias("_newest"))
     return (
         found.join(F.broadcast(newest), F.col("path") == F.col("_newest"), "left")
@@ -57,13 +63,17 @@ def discover_deliveries(listing: DataFrame, pattern: str = DELIVERY_PATTERN) ->
 
 
 def newest_complete(listing: DataFrame, pattern: str = DELIVERY_PATTERN) -> DataFrame:
-    """At most one row: the newest complete delivery's ``path, file_name, drop_date``."""
-    return discover_deliveries(listing, pattern).where("newest").select("path", "file_name", "drop_date")
+    """At most one row: the newest complete delivery's ``path, file_name, drop_date``,
+    taken by one aggregate over the deliveries."""
+    latest = found_deliveries(listing, pattern).where("complete").agg(
+        F.max_by(F.struct("path", "file_name", "drop_date"), F.struct("drop_date", "path")).alias("_d")
+    )
+    return latest.where(F.col("_d").isNotNull()).select("_d.path", "_d.file_name", "_d.drop_date")
 
 
 def complete_deliveries(listing: DataFrame, pattern: str = DELIVERY_PATTERN) -> DataFrame:
     """Complete deliveries numbered 1, 2, ... in date order (``seq``)."""
-    found = discover_deliveries(listing, pattern).where("complete")
+    found = found_deliveries(listing, pattern).where("complete")
     # One row per delivery file: a small table whatever the size of the deliveries.
     return found.withColumn("seq", F.row_number().over(Window.orderBy("drop_date", "path")))
 
