@@ -319,7 +319,3 @@ def staging_checks(staged: DataFrame, key: str, long_code: str | None = None) ->
         aggs.append(F.sum(F.when(F.length(key) > MAX_CODE_LENGTH, F.col("_n")).otherwise(0)).alias("long_code"))
     row = per_key.agg(*aggs).first()
     return {k: int(row[k] or 0) for k in row.asDict()}
-
-
-def numbered(df: DataFrame, order: list[str], name: str = "seq") -> DataFrame:
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
