@@ -100,3 +100,20 @@ def test_map_columns_compare_by_entries(spark):
     got = {(r["k"], tuple(sorted(r["m"].items())), r["side"]) for r in symmetric_difference(dest, staged).collect()}
     assert got == {(2, (("a", 1),), "dest"), (2, (("a", 2),), "staged")}
     assert tables_differ(dest, dest).first()["changed"] is False
+
+
+@settings(max_examples=6, deadline=None)
+@given(rows, rows)
+def test_symmetric_difference_laws(spark, left, right):
+    d = spark.createDataFrame(left, SCHEMA)
+    s = spark.createDataFrame(right, SCHEMA)
+    forward = symmetric_difference(d, s).collect()
+    backward = symmetric_difference(s, d).collect()
+
+    def key(r):
+        return (r[0], r[1], "nan" if r[2] is not None and math.isnan(r[2]) else r[2])
+
+    assert {(key(r), r["side"]) for r in forward} == {(key(r), {"dest": "staged", "staged": "dest"}[r["side"]]) for r in backward}
+    same = {key(r) for r in left} == {key(r) for r in right}
+    assert (len(forward) == 0) == same
+    assert tables_differ(d, s).first()["changed"] is (not same)
