@@ -142,6 +142,11 @@ class TableStore:
         self._append_log(name, where, comment, details)
         return self.spark.read.parquet(where)
 
+    def commit(self, name: str, location: str, comment: str = "", **details) -> int:
+        """Make ``location``, already written by the caller, the next version of ``name``;
+        returns the version number."""
+        return self._append_log(name, location, comment, details)
+
     def drop(self, name: str, comment: str = "dropped") -> None:
         """Make ``name`` absent; dropping an absent table is not an error."""
         if self.exists(name):

@@ -4,12 +4,18 @@ current, placing late edits by their request time.
 Each micro-batch appends its edits to the received-edits folder (one sub-folder per batch,
 rewritten whole on a replay), then re-decides only the accounts the batch touches: all
 edits received so far for those names are classified again in request order, so an edit
-that arrives late is placed before later ones and their outcomes change accordingly. The
-account list is written as a new version whose log row names the batch.
+that arrives late is placed before later ones and their outcomes change accordingly.
+
+The account list is kept in hash buckets of the account key. A batch rewrites only the
+buckets its edits touch, into a new folder, and commits one log row that lists the folder
+of every bucket (new ones for touched buckets, the previous ones for the rest), so readers
+switch to the new list at once and a replayed batch is recognised and skipped.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +25,14 @@ from refsync.sinks.store import TableStore
 
 ACCOUNTS = "accounts"
 KEY = ["store", "user_name"]
+SCHEMA = "store string, user_name string"
+
+# Buckets of the account list; a batch rewrites the buckets holding the accounts it edits.
+BUCKETS = 64
+
+
+def bucket_of(buckets: int = BUCKETS):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in KEY]), F.lit(buckets)).cast("int")
 
 
 def _last_batch(store: TableStore) -> int:
@@ -26,38 +40,72 @@ def _last_batch(store: TableStore) -> int:
     return -1 if entry is None else int(entry.details.get("batch_id", -1))
 
 
+def _parts(store: TableStore) -> dict[int, str]:
+    entry = store.latest(ACCOUNTS)
+    return {} if entry is None else {int(b): loc for b, loc in entry.details.get("parts", {}).items()}
+
+
 def received_folder(store: TableStore) -> str:
     return f"{store.root}/received_edits"
 
 
+def _read_parts(spark: SparkSession, locations: list[str]) -> DataFrame:
+    if not locations:
+        return spark.createDataFrame([], SCHEMA)
+    return spark.read.schema(SCHEMA).parquet(*locations)
+
+
+def _write_buckets(spark: SparkSession, store: TableStore, rows: DataFrame, touched: set[int], base: dict[int, str],
+                   comment: str, batch_id: int) -> None:
+    """Write ``rows`` (accounts of the ``touched`` buckets) into a new folder, one
+    sub-folder per bucket, and commit the bucket list: touched buckets point at the new
+    folder (or are gone when empty), the others keep their previous folder."""
+    folder = f"{store.root}/{ACCOUNTS}/v-{uuid.uuid4().hex}"
+    rows.withColumn("bucket", bucket_of()).repartition("bucket").write.partitionBy("bucket").parquet(folder)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    written = {
+        int(s.getPath().getName().split("=", 1)[1]): f"{folder}/{s.getPath().getName()}"
+        for s in fs.listStatus(path)
+        if s.getPath().getName().startswith("bucket=")
+    }
+    parts = {b: loc for b, loc in base.items() if b not in touched}
+    parts.update({b: loc for b, loc in written.items() if b in touched})
+    store.commit(ACCOUNTS, folder, comment, batch_id=batch_id, parts={str(b): v for b, v in parts.items()})
+
+
 def process_batch(spark: SparkSession, store: TableStore, starting: DataFrame, batch: DataFrame, batch_id: int) -> None:
     if batch_id <= _last_batch(store):
         return
     batch.write.mode("overwrite").parquet(f"{received_folder(store)}/batch={batch_id}")
     received = spark.read.parquet(received_folder(store)).where(F.col("batch") <= batch_id).drop("batch")
     touched = batch.select(*KEY).distinct()
+    # At most one row per bucket, so the set of touched buckets is bounded by BUCKETS.
+    touched_buckets = {r[0] for r in touched.select(bucket_of()).distinct().collect()}
     edits = received.join(touched, KEY, "left_semi")
     starts = starting.join(touched, KEY, "left_semi")
     classified = A.classify_edits(edits, starts)
     last = classified.where(F.col("outcome") != A.IGNORED).groupBy(*KEY).agg(
         F.max_by("outcome", A.edit_order()).alias("_last")
     )
-    before = store.read(ACCOUNTS).select(*KEY) if store.exists(ACCOUNTS) else starting.select(*KEY).distinct()
+    parts = _parts(store)
+    before = _read_parts(spark, [parts[b] for b in touched_buckets if b in parts])
     started = starts.select(*KEY).distinct().withColumn("_started", F.lit(True))
     decided = touched.join(last, KEY, "left").join(started, KEY, "left")
     exists = F.when(F.col("_last").isNull(), F.col("_started").isNotNull()).otherwise(F.col("_last").isin(A.ADD, A.EDIT))
     now = decided.where(exists).select(*KEY)
     after = before.join(touched, KEY, "left_anti").unionByName(now)
-    store.write(ACCOUNTS, after, f"edit batch {batch_id}", batch_id=batch_id)
+    _write_buckets(spark, store, after, touched_buckets, parts, f"edit batch {batch_id}", batch_id)
 
 
 def start_edit_feed(spark: SparkSession, edit_stream: DataFrame, starting: DataFrame, store: TableStore,
                     checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the feed over a streaming table of edits; ``starting`` holds the accounts
     (``store, user_name``) the stores hold before any edit."""
-    if not store.exists(ACCOUNTS):
-        store.write(ACCOUNTS, starting.select(*KEY).where(F.col("user_name").isNotNull()).distinct(), "starting accounts",
-                    batch_id=-1)
+    if store.latest(ACCOUNTS) is None:
+        first = starting.select(*KEY).where(F.col("user_name").isNotNull()).distinct()
+        _write_buckets(spark, store, first, set(range(BUCKETS)), {}, "starting accounts", -1)
     writer = edit_stream.writeStream.foreachBatch(
         lambda batch, batch_id: process_batch(spark, store, starting, batch, batch_id)
     ).option("checkpointLocation", checkpoint)
@@ -66,4 +114,5 @@ def start_edit_feed(spark: SparkSession, edit_stream: DataFrame, starting: DataF
 
 
 def current_accounts(store: TableStore) -> DataFrame:
-    return store.read(ACCOUNTS)
+    """The account list as of the last committed batch: ``store, user_name``."""
+    return _read_parts(store.spark, sorted(_parts(store).values()))
