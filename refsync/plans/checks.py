@@ -250,6 +250,44 @@ def land_area_by_authority(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def staged_vs_published_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Per authority, the grid area of its staged boundary against the grid area of the
+    production meshblocks published under it, both in square degrees on the 0.05-degree
+    grid after the antimeridian shift. Meshblocks tile their authority, so a ratio far
+    from 1 points at a boundary that was reshaped (or a meshblock filed under the wrong
+    authority). Null area means that side has no shape for the authority.
+
+    Both layers are cut by the distributed grid operator and summed per feature before
+    the join to their authority codes, so only one row per feature and then one per
+    authority is shuffled; the authority join is on the delivery's keyed rows."""
+    t = Tables(spark, root)
+    staged = L.stage_authority(t.ta_drop).rows
+    ta_pieces = grid_layer(staged.select("ogc_fid", "shape"), "ogc_fid", "shape", GRID_RESOLUTION, MIN_PIECE_AREA)
+    ta_area = ta_pieces.groupBy("ogc_fid").agg(F.sum("area").alias("_area"))
+    ta_codes = L.authority_rows(t.ta_drop).where(F.col("reason").isNull()).select("ogc_fid", "ta_code")
+    staged_side = ta_codes.join(ta_area, "ogc_fid", "left").groupBy("ta_code").agg(
+        F.count(F.lit(1)).alias("staged_features"), F.sum("_area").alias("staged_grid_area")
+    ).alias("s")
+
+    prod = t.mb_prod.select("code", G.shift_longitude(F.col("shape")).alias("shape"))
+    mb_area = grid_layer(prod, "code", "shape", GRID_RESOLUTION, MIN_PIECE_AREA).groupBy("code").agg(
+        F.sum("area").alias("_area")
+    )
+    published_side = t.mb_prod.select("code", "ta_code").join(mb_area, "code", "left").groupBy("ta_code").agg(
+        F.count(F.lit(1)).alias("published_meshblocks"), F.sum("_area").alias("published_grid_area")
+    ).alias("p")
+
+    joined = staged_side.join(published_side, F.col("s.ta_code").eqNullSafe(F.col("p.ta_code")), "full_outer")
+    return joined.select(
+        F.coalesce(F.col("s.ta_code"), F.col("p.ta_code")).alias("ta_code"),
+        F.coalesce(F.col("staged_features"), F.lit(0)).cast("long").alias("staged_features"),
+        "staged_grid_area",
+        F.coalesce(F.col("published_meshblocks"), F.lit(0)).cast("long").alias("published_meshblocks"),
+        "published_grid_area",
+        (F.col("staged_grid_area") / F.nullif(F.col("published_grid_area"), F.lit(0.0))).alias("area_ratio"),
+    )
+
+
 # ----------------------------------------------------------------------------------------
 # Published history
 # ----------------------------------------------------------------------------------------

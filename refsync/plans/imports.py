@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refsync.operators.diff import symmetric_difference, tables_differ
-from refsync.operators.history import commit_revision, history_from_snapshots, snapshot_changes
+from refsync.operators.history import as_of, commit_revision, history_from_snapshots, snapshot_changes
 from refsync.plans import layers as L
 from refsync.plans import workflow as W
 from refsync.schema import CONCORDANCE_COLUMNS, MESHBLOCK_COLUMNS
@@ -142,6 +142,15 @@ def commit_meshblock_revision(spark: SparkSession, root: str) -> DataFrame:
     return ws.store.write("meshblock_history", history, "meshblock revision 2", revision=2)
 
 
+def meshblock_history_as_of(spark: SparkSession, root: str, revision: int = 1) -> DataFrame:
+    """The meshblock layer as it stood at ``revision`` of the geometry history that
+    ``commit_meshblock_revision`` writes, read back from the written table: revision 1 is
+    production before the delivery, revision 2 the staged delivery. The read is one filter
+    on the revision columns, so it is a scan of the history with no shuffle."""
+    history = commit_meshblock_revision(spark, root)
+    return as_of(history, revision, MESHBLOCK_COLUMNS)
+
+
 def rebuild_history_from_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Publish every complete delivery in date order as revisions 1, 2, ..., computed in one
     pass and written to a new location, never over the published history."""

@@ -22,6 +22,7 @@ JOBS = {
     "layer_symmetric_difference": imports.layer_symmetric_difference,
     "staging_quarantine": imports.staging_quarantine,
     "commit_meshblock_revision": imports.commit_meshblock_revision,
+    "meshblock_history_as_of": imports.meshblock_history_as_of,
     "delivery_drift": imports.delivery_drift,
     "rebuild_history_from_deliveries": imports.rebuild_history_from_deliveries,
     "discover_deliveries": checks.discover_deliveries,
