@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refsync.llm import chat, licenses, mixing, quality, secrets
+from refsync.llm import chat, licenses, mixing, quality, secrets, tokens, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +51,23 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars",
     )
+
+
+def corpus_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded and decoded again, as counts and digests."""
+    spec = tokens.read_tokenizer()
+    ids = tokens.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), spec)
+    return tokens.decode_ids(ids, spec).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back, repeated payloads as revisits."""
+    records = warc.plan_records(_table(spark, folder, "pages"), "page_id", "url", "html")
+    read = warc.whole_payloads(warc.read_archives(warc.write_archives(records)))
+    return read.select(
+        F.col("key").cast("long").alias("page_id"), F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+        "record_type", F.col("refers_to").cast("long").alias("refers_to"), "uri",
+    )
