@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refsync.llm import chat, licenses, mixing, quality, secrets, tokens, warc
+from refsync.llm import chat, licenses, minhash, mixing, quality, secrets, tokens, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +71,10 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
         F.col("key").cast("long").alias("page_id"), F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
         "record_type", F.col("refers_to").cast("long").alias("refers_to"), "uri",
     )
+
+
+def corpus_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of every document, on sets of three-word shingles."""
+    docs = _table(spark, folder, "documents")
+    found = minhash.near_duplicates(docs, F.col("doc_id"), F.col("text"), minhash.Similarity(words=3, percent=85))
+    return found.withColumnRenamed("key", "doc_id")
