@@ -135,6 +135,10 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             same = [hashlib.blake2b(s, digest_size=16).digest() == c.as_py() for s, c in zip(sets, batch.column(0))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["class", "shingles"]).filter(pa.array(same, pa.bool_()))
 
+    # Most texts have no candidate. The places of the wanted keys, at most half a million
+    # numbers whatever the corpus, keep nearly all others out of the shuffle.
+    place = F.pmod(F.xxhash64("key"), F.lit(1 << 19)).alias("place")
+    docs = docs.withColumn("place", place).join(F.broadcast(wanted.select(place).distinct()), "place", "left_semi")
     texts = docs.join(wanted.withColumnRenamed("key", "_key"), F.col("key").eqNullSafe(F.col("_key"))).select("class", "text")
     return saved(texts.mapInArrow(make, "class binary, shingles binary").dropDuplicates(["class"]), "near-sets")
 

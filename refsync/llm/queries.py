@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refsync.llm import chat, licenses, minhash, mixing, quality, secrets, tokens, warc
+from refsync.llm import chat, licenses, minhash, mixing, quality, secrets, tokens, vectors, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +78,8 @@ def corpus_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     found = minhash.near_duplicates(docs, F.col("doc_id"), F.col("text"), minhash.Similarity(words=3, percent=85))
     return found.withColumnRenamed("key", "doc_id")
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of every embedding, whatever its label."""
+    return vectors.near_vectors(_table(spark, folder, "embeddings"))
