@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refsync.llm import chat, licenses, minhash, mixing, quality, secrets, tokens, vectors, warc
+from refsync.llm import chat, licenses, minhash, mixing, passages, quality, secrets, tokens, vectors, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +83,10 @@ def corpus_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every embedding, whatever its label."""
     return vectors.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier document has, as counts and digests."""
+    cut = passages.cut_repeated_passages(_table(spark, folder, "documents"))
+    size = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", size.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
