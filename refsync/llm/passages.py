@@ -23,23 +23,32 @@ from pyspark.sql import functions as F
 from refsync.llm.common import saved
 
 WINDOW, GRAM = 50, 16
-SIDE = (WINDOW - GRAM) // 2
+# Bytes before and after the anchor that all windows of a quarter of the offsets share.
+CORES = {"core0": (0, 26), "core1": (9, 17), "core2": (18, 8), "core3": (27, 0)}
 BUCKET_BYTES = 8 << 20
 _A, _B, _R = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 _BACK = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
 _PLACE = np.uint64((1 << 24) - 1)
-COLUMNS = {"anchor": np.uint64, "whole": np.uint64, "left": np.uint16, "right": np.uint16, "doc": np.int64, "start": np.int32, "count": np.uint8}
+DOCS = 512
+COLUMNS = {"anchor": np.uint32, "whole": np.uint64, **dict.fromkeys(CORES, np.uint16), "doc": np.int64, "start": np.int32, "count": np.uint8}
+
+
+_known: dict[int, np.ndarray] = {}
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+    """The first ``n`` powers of ``base``, kept between texts."""
+    if len(_known.get(int(base), ())) < n:
+        out = np.full(max(n, 1 << 17), base, np.uint64)
+        out[0] = 1
+        _known[int(base)] = np.multiply.accumulate(out)
+    return _known[int(base)][:n]
 
 
 def fragments(text: bytes) -> tuple[np.ndarray, ...]:
     """Per anchor of a text of 50 bytes or more: hashes of the anchor, of the whole fragment
-    and of the surroundings on both sides, first window, and number of windows."""
+    and of four stretches around the anchor (0 where the text ends), first window, and
+    number of windows."""
     n = len(text)
     words = np.ndarray((n - 7,), "<u8", text, strides=(1,))
     grams = (words[: n - 15] * _A) ^ (words[8:] * _B)
@@ -57,9 +66,9 @@ def fragments(text: bytes) -> tuple[np.ndarray, ...]:
     sums = np.append(np.uint64(0), np.cumsum(mixed * _powers(_R, len(mixed)), dtype=np.uint64))
     back = _powers(_BACK, n + 1)
     stretch = lambda a, b: (sums[b - 7] - sums[a]) * back[a]
-    side = lambda a, b: np.where((a >= 0) & (b <= n), stretch(np.maximum(a, 0), np.minimum(b, n)) >> np.uint64(48), 0).astype(np.uint16)
+    side = lambda a, b: np.where((a >= 0) & (b <= n), (stretch(np.maximum(a, 0), np.minimum(b, n)) >> np.uint64(48)) | np.uint64(1), 0)
     whole = stretch(start, start + count + WINDOW - 1) ^ (count.astype(np.uint64) * _A) ^ ((at - start).astype(np.uint64) * _B)
-    return grams[at], whole, side(at - SIDE, at + GRAM), side(at, at + GRAM + SIDE), start.astype(np.int32), count.astype(np.uint8)
+    return grams[at], whole, *(side(at - a, at + GRAM + b) for a, b in CORES.values()), start, count
 
 
 def _settle(t: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -74,59 +83,75 @@ def _settle(t: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray
     return {k: v[order[own]] for k, v in t.items()}, order[~own]
 
 
+def _pack(t: dict[str, np.ndarray]) -> bytes:
+    """Columns one after another; documents as places in a list of those that occur."""
+    docs, place = np.unique(t["doc"], return_inverse=True)
+    columns = [t[k].tobytes() for k in COLUMNS if k != "doc"]
+    return b"".join([np.array([len(docs), len(place)], np.int64).tobytes(), docs.tobytes(), place.astype(np.uint16).tobytes(), *columns])
+
+
+def _unpack(data: bytes) -> dict[str, np.ndarray]:
+    known, n = np.frombuffer(data, np.int64, 2)
+    docs, at = np.frombuffer(data, np.int64, known, 16), 16 + 8 * int(known)
+    t = {"doc": docs[np.frombuffer(data, np.uint16, n, at)]}
+    at += 2 * int(n)
+    for k, kind in COLUMNS.items():
+        if k != "doc":
+            t[k] = np.frombuffer(data, kind, n, at)
+            at += int(n) * np.dtype(kind).itemsize
+    return t
+
+
 def _records(docs: DataFrame, buckets: int) -> DataFrame:
-    """``(bucket, data, doc, start, count)``: packed records to compare, or settled windows."""
+    """``(bucket, data, settled)``: packed fragments to compare, by anchor, and fragments that
+    repeat one of a smaller document of the same batch."""
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["bucket", "data", "doc", "start", "count"]
-        for batch in batches:
-            parts = []
+        turn = 0
+        for batch in (b.slice(at, DOCS) for b in batches for at in range(0, b.num_rows, DOCS)):
+            parts, rows = [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = (text.as_py() or "").encode()
                 if doc is not None and len(text) >= WINDOW:
-                    anchor, whole, left, right, start, count = fragments(text)
-                    parts.append((anchor, whole, left, right, np.full(len(anchor), doc), start, count))
+                    *hashes, start, count = fragments(text)
+                    parts.append((*hashes, np.full(len(start), doc), start, count))
             if not parts:
                 continue
-            t = {k: np.concatenate(x).astype(kind) for (k, kind), x in zip(COLUMNS.items(), zip(*parts))}
-            open_ones, gone = _settle(t)
-            bucket = (open_ones["anchor"] >> np.uint64(40)) % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            data = [b"".join(open_ones[k][order[a:b]].tobytes() for k in COLUMNS) for a, b in zip(edges, edges[1:])]
-            full = [i for i, d in enumerate(data) if d]
-            none = pa.nulls(len(full), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array([data[i] for i in full], pa.binary()), none, none, none], names)
+            t = dict(zip(COLUMNS, map(np.concatenate, zip(*parts))))
+            bucket = (t["anchor"] >> np.uint64(32)) % np.uint64(buckets)
+            t = {k: v.astype(COLUMNS[k]) for k, v in t.items()} | {"bucket": bucket}
+            rest, gone = _settle(t)
+            order = np.argsort(rest["bucket"], kind="stable")
+            edges = np.searchsorted(rest["bucket"][order], np.arange(buckets + 1))
+            rows = [(i, _pack({k: rest[k][order[a:b]] for k in COLUMNS}), False) for i, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
             if len(gone):
-                yield pa.RecordBatch.from_arrays([pa.nulls(len(gone), pa.int32()), pa.nulls(len(gone), pa.binary()), *(pa.array(t[k][gone].astype(np.int64)) for k in names[2:])], names)
+                turn += 1
+                rows.append((turn % buckets, _pack({k: t[k][gone] for k in COLUMNS}), True))
+            bucket, data, settled = zip(*rows)
+            yield pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), pa.array(data, pa.binary()), pa.array(settled, pa.bool_())], ["bucket", "data", "settled"])
 
-    return saved(docs.mapInArrow(make, "bucket int, data binary, doc long, start long, count long"), "passage-records")
+    return docs.mapInArrow(make, "bucket int, data binary, settled boolean")
 
 
 def _compare(frame: pd.DataFrame) -> pd.DataFrame:
     """Settle the fragments of a bucket; those that share only a part are left ``open``."""
-    parts = []
-    for data in frame["data"]:
-        n, at, part = len(data) // sum(np.dtype(k).itemsize for k in COLUMNS.values()), 0, []
-        for kind in COLUMNS.values():
-            part.append(np.frombuffer(data, kind, n, at))
-            at += n * np.dtype(kind).itemsize
-        parts.append(part)
-    t = {k: np.concatenate(x) for k, x in zip(COLUMNS, zip(*parts))}
+    join = lambda rows: {k: np.concatenate([np.empty(0, kind), *(r[k] for r in rows)]).astype(kind) for k, kind in COLUMNS.items()}
+    t = join([_unpack(d) for d in frame["data"][~frame["settled"]]])
+    done = join([_unpack(d) for d in frame["data"][frame["settled"]]])
     rest, gone = _settle(t)
     near = np.zeros(len(rest["anchor"]), bool)
-    for side in ("left", "right"):
-        order = np.lexsort((rest[side], rest["anchor"]))
-        same = (rest["anchor"][order][1:] == rest["anchor"][order][:-1]) & (rest[side][order][1:] == rest[side][order][:-1])
+    for core in CORES:
+        joint = (rest["anchor"].astype(np.uint64) << np.uint64(16)) | rest[core]
+        order = np.argsort(joint)
+        same = (joint[order][1:] == joint[order][:-1]) & (rest[core][order][1:] > 0)
         near[order[1:][same]] = near[order[:-1][same]] = True
-    out = {k: np.concatenate([t[k][gone], rest[k][near]]).astype(np.int64) for k in ("doc", "start", "count")}
-    return pd.DataFrame({"bucket": frame["bucket"].iloc[0] if len(frame) else 0, **out, "open": np.arange(len(out["doc"])) >= len(gone)})
+    out = {k: np.concatenate([done[k], t[k][gone], rest[k][near]]).astype(np.int64) for k in ("doc", "start", "count")}
+    return pd.DataFrame({"bucket": frame["bucket"].iloc[0], **out, "open": np.arange(len(out["doc"])) >= len(gone) + len(done["doc"])})
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
-    """Rotations of a text of 16-bit symbols ordered by their first 64, by doubling."""
-    wide = text.astype(np.uint64)
-    key = (wide << np.uint64(48)) | (np.roll(wide, -1) << np.uint64(32)) | (np.roll(wide, -2) << np.uint64(16)) | np.roll(wide, -3)
-    for step in (4, 8, 16, 32):
+    """Rotations of a text of bytes ordered by their first 64, by doubling."""
+    key = np.ndarray((len(text),), ">u8", np.concatenate([text, np.resize(text, 8)]).tobytes(), strides=(1,)).astype(np.uint64)
+    for step in (8, 16, 32):
         rank = np.unique(key, return_inverse=True)[1].astype(np.uint64)
         key = rank * np.uint64(len(text)) + np.roll(rank, -step)
     return np.argsort(key, kind="stable")
@@ -135,15 +160,17 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
 def merge_transforms(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleave of the shards' suffix orders, and groups that share their first ``depth``
     symbols. Each round reads every shard's transform along the present interleave and sorts
-    stably by symbol, which orders the suffixes by one symbol more."""
+    stably by it, which orders the suffixes by two symbols more."""
     shard = np.repeat(np.arange(len(transforms)), [len(t) for t in transforms]).astype(np.uint8)
     group, symbols = np.zeros(len(shard), np.int64), np.concatenate(transforms)
-    for _ in range(depth):
+    for _ in range(0, depth, 2):
         read = np.empty_like(symbols)
         read[np.argsort(shard, kind="stable")] = symbols
         order = np.argsort(read, kind="stable")
         shard, read, before = shard[order], read[order], group[order]
-        group = np.cumsum(np.append(False, (read[1:] != read[:-1]) | (before[1:] != before[:-1])))
+        groups, group = group.max(initial=0), np.cumsum(np.append(False, (read[1:] != read[:-1]) | (before[1:] != before[:-1])))
+        if group.max(initial=0) == groups:
+            break  # nothing was told apart, nor will be
     return shard, group
 
 
@@ -152,11 +179,12 @@ def repeated_windows(texts: list[bytes], docs: np.ndarray, shards: int = 4) -> t
     transforms, owner, offset = [], [], []
     for part in np.array_split(np.arange(len(texts)), min(shards, len(texts))):
         sizes = np.array([len(texts[i]) + 1 for i in part])
-        symbols = np.frombuffer(b"".join(texts[i] + b"\0" for i in part), np.uint8).astype(np.uint16) + 1
+        symbols = np.frombuffer(b"".join(texts[i] + b"\0" for i in part), np.uint8) + np.uint8(1)
         ends = np.cumsum(sizes)
         symbols[ends - 1] = 0
         order = suffix_order(symbols)
-        transforms.append(np.roll(symbols, 1)[order])
+        # The two bytes before each suffix; UTF-8 has no byte 255, so one more still fits.
+        transforms.append(((np.roll(symbols, 2).astype(np.uint16) << 8) | np.roll(symbols, 1))[order])
         owner.append(np.repeat(part, sizes)[order])
         offset.append((np.arange(ends[-1]) - np.repeat(ends - sizes, sizes))[order])
     shard, group = merge_transforms(transforms, WINDOW)
@@ -189,7 +217,7 @@ def cut_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
     docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     records = _records(docs, max(1, total // BUCKET_BYTES))
-    compared = records.where("bucket is not null").select("bucket", "data").groupBy("bucket").applyInPandas(
+    compared = records.groupBy("bucket").applyInPandas(
         _compare, "bucket int, doc long, start long, count long, open boolean")
     compared = saved(compared, "passage-fragments")
 
@@ -200,7 +228,7 @@ def cut_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
     open_ones = docs.join(saved(wanted, "passage-wanted"), F.col("key") == F.col("doc")).select("doc", F.explode(cut).alias("f")).select("doc", "f.*")
     edges = open_ones.groupBy("bucket").applyInPandas(_merge, "doc long, start long, count long")
 
-    windows = records.where("doc is not null").select("doc", "start", "count").union(compared.where("not open").select("doc", "start", "count")).union(edges)
+    windows = compared.where("not open").select("doc", "start", "count").union(edges)
     gone = windows.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
