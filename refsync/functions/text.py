@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction or a fraction alone,
 # optional exponent. Infinity, NaN and hexadecimal forms are not numbers here.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Leading and trailing white space (Java's \s class).
 _EDGE_SPACE = r"^\s+|\s+$"
 
 # A stored password counts as a digest when it is lower-case hex of SHA-256's length.
-DIGEST_PATTERN = r"^[0-9a-f]{64}$"
+DIGEST_PATTERN = r"^[0-9a-f]{64}\z"
 
 
 def strip_space(col: Column) -> Column:
@@ -27,7 +27,7 @@ def is_decimal_text(col: Column) -> Column:
 
 def decimal_or_null(col: Column) -> Column:
     """The nearest double to the decimal text, or null when the text is not a number."""
-    return F.when(is_decimal_text(col), strip_space(col).cast("double"))
+    return F.when(is_decimal_text(col), strip_space(col).try_cast("double"))
 
 
 def cast_fails(col: Column) -> Column:

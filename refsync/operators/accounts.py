@@ -419,10 +419,11 @@ def apply_app_edits(before: DataFrame, classified: DataFrame) -> DataFrame:
 
 def app_payloads(before: DataFrame, after: DataFrame) -> DataFrame:
     """API requests: POST for new names, DELETE for gone names, PUT for changed ones."""
-    b = before.select(*[F.col(c).alias(f"_b_{c}") if c != "user_name" else F.col(c) for c in APP_FIELDS],
-                      F.lit(True).alias("_b"))
+    b = before.select(*[F.col(c).alias(f"_b_{c}") for c in APP_FIELDS], F.lit(True).alias("_b"))
     a = after.select(*APP_FIELDS, F.lit(True).alias("_a"))
-    joined = b.join(a, "user_name", "full_outer")
+    # Null names match each other: an account without a name is not new.
+    joined = b.join(a, F.col("_b_user_name").eqNullSafe(F.col("user_name")), "full_outer")
+    joined = joined.withColumn("user_name", F.coalesce("user_name", "_b_user_name"))
     differ = ~(
         F.col("email").eqNullSafe(F.col("_b_email"))
         & F.col("organisation").eqNullSafe(F.col("_b_organisation"))

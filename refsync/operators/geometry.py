@@ -435,6 +435,8 @@ def grid_layer(df: DataFrame, key: str, column: str, res: float = 0.05, min_area
                 if not every:
                     continue
                 pts = np.vstack(every)
+                if not np.isfinite(pts).all():
+                    continue  # no place on the grid; ``geometry_defects`` reports the feature
                 i0, i1 = int(np.floor(pts[:, 0].min() / res)), int(np.floor(pts[:, 0].max() / res))
                 for i in range(i0, i1 + 1):
                     strip = _strip_pieces(polys, i * res, (i + 1) * res)

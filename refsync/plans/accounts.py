@@ -196,7 +196,8 @@ def app_account_payloads(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore(spark, new_work_root(spark, "app-payloads"))
     written = store.write("app_payloads", payloads, "account API requests")
     rank = F.when(F.col("method") == "POST", 1).when(F.col("method") == "DELETE", 2).otherwise(3)
-    files.write_json_lines(written.withColumn("_rank", rank), f"{store.root}/requests", [F.col("_rank"), F.col("user_name")])
+    # An update sets every field, so a cleared one must be in its body.
+    files.write_json_lines(written, f"{store.root}/requests", [rank, F.col("user_name")], with_nulls=F.col("method") == "PUT")
     return written
 
 

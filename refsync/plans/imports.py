@@ -35,7 +35,7 @@ def import_status_report(spark: SparkSession, root: str) -> DataFrame:
     """Counts and BLANK / LOADED / COMPLETE per layer, computed from the staged rows."""
     t = Tables(spark, root)
     mb = L.stage_meshblock(t.mb_drop).rows
-    conc = L.stage_concordance(t.concordance_drops, t.drop_files).rows
+    conc = L.stage_concordance(t.concordance_drops, t.drop_files).rows if L.newest_delivery(t.drop_files) else None
     parts = [
         L.layer_status("meshblock", t.mb_prod.select(*MESHBLOCK_COLUMNS), mb),
         L.layer_status("concordance", L.published_concordance(t.concordance_history), conc),
@@ -53,7 +53,8 @@ def review_meshblock_changes(spark: SparkSession, root: str) -> DataFrame:
 def review_concordance_changes(spark: SparkSession, root: str) -> DataFrame:
     """Which meshblocks the staged concordance would add, update or delete against the published one."""
     t = Tables(spark, root)
-    return L.review_concordance(t.concordance_history, L.stage_concordance(t.concordance_drops, t.drop_files).rows)
+    changes = L.review_concordance(t.concordance_history, L.stage_concordance(t.concordance_drops, t.drop_files).rows)
+    return changes if L.newest_delivery(t.drop_files) else changes.where(F.lit(False))
 
 
 def change_notice(spark: SparkSession, root: str) -> DataFrame:
@@ -72,9 +73,12 @@ def transfer_meshblocks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def commit_concordance_revision(spark: SparkSession, root: str) -> DataFrame:
-    """Stage the newest concordance delivery and commit it as the next revision."""
+    """Stage the newest concordance delivery and commit it as the next revision. Without a
+    complete delivery the history stays as it is."""
     ws = W.Workspace.open(spark, root)
     W.load_concordance(ws)
+    if ws.staged("concordance") is None:
+        return ws.store.read("concordance_history")
     return W.commit_concordance(ws)
 
 

@@ -87,10 +87,12 @@ def load_meshblock(ws: Workspace) -> DataFrame:
 
 
 def load_concordance(ws: Workspace) -> DataFrame:
+    """Stage the newest complete delivery. Without one nothing is staged, which is not the
+    same as staging an empty layer: publishing that would delete every row."""
     newest = L.newest_delivery(ws.tables.drop_files)
     staged = L.stage_lines(L.delivery_lines(ws.tables.concordance_drops, newest))
     if newest is None:
-        return _write_staging(ws, "concordance", staged, "no complete delivery")
+        return staged.rows
     return _write_staging(
         ws, "concordance", staged, f"concordance delivery {newest['drop_date']}",
         delivery_file=newest["file_name"], delivery_path=newest["path"], delivery_date=str(newest["drop_date"]),
@@ -160,12 +162,14 @@ def changes(ws: Workspace, layer: str) -> DataFrame:
 def change_summary(ws: Workspace, layer_names: dict[str, str] | None = None) -> DataFrame:
     """Per layer and change code, the number of changed keys; codes without rows are omitted."""
     layer_names = layer_names or {"meshblock": "meshblock", "concordance": "concordance"}
-    out = None
+    out = ws.spark.createDataFrame([], "layer string, change string, n bigint")
     for layer, label in layer_names.items():
+        if ws.staged(layer) is None:
+            continue
         part = changes(ws, layer).groupBy("change").agg(F.count(F.lit(1)).alias("n")).select(
             F.lit(label).alias("layer"), "change", "n"
         )
-        out = part if out is None else out.unionByName(part)
+        out = out.unionByName(part)
     return out
 
 
@@ -193,8 +197,11 @@ def _counts(changes_df: DataFrame) -> dict[str, int]:
 
 
 def check_staged(ws: Workspace, layer: str) -> list[str]:
-    """Names of the checks the staged rows fail: null keys, repeated keys, long codes."""
+    """Names of the checks the staged rows fail: null keys, repeated keys, long codes. A
+    layer that is not staged fails as such."""
     staged = ws.staged(layer)
+    if staged is None:
+        return ["nothing staged"]
     key = {"meshblock": "code", "concordance": "meshblock", "territorial_authority": "ogc_fid"}[layer]
     found = L.staging_checks(staged, key, long_code=layer != "territorial_authority")
     return [name for name, n in found.items() if n > 0]

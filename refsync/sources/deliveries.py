@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Concordance deliveries are zip files named with their delivery date.
-DELIVERY_PATTERN = r"^Stats_Meshblock_concordance_(\d{8})\.zip$"
+DELIVERY_PATTERN = r"^Stats_Meshblock_concordance_(\d{8})\.zip\z"
 DELIVERY_SUFFIX = ".zip"
 MARKER_SUFFIX = ".done"
 

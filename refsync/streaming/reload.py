@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from refsync.plans import layers as L
+from refsync.schema import CONCORDANCE_LINE_COLUMNS
 from refsync.sinks.store import TableStore
 from refsync.sources.deliveries import DELIVERY_PATTERN, MARKER_SUFFIX, delivery_date, file_name
 
@@ -129,7 +130,9 @@ def start_reload(spark: SparkSession, listing_stream: DataFrame, drops: DataFram
 
 
 def staged_rows(store: TableStore) -> DataFrame:
-    """The staging table as the reload left it."""
+    """The staging table as the reload left it; empty while no delivery was complete."""
+    if not store.exists(STAGING):
+        return store.spark.createDataFrame([], ", ".join(f"{c} string" for c in CONCORDANCE_LINE_COLUMNS) + ", delivery_date date")
     return store.read(STAGING)
 
 
