@@ -26,11 +26,13 @@ WINDOW, GRAM = 50, 16
 # Bytes before and after the anchor that all windows of a quarter of the offsets share.
 CORES = {"core0": (0, 26), "core1": (9, 17), "core2": (18, 8), "core3": (27, 0)}
 BUCKET_BYTES = 8 << 20
+# The edges of a bucket are merged in this many parts by anchor, small enough for processor caches.
+PARTS = 32
 _A, _B, _R = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 _BACK = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
 _PLACE = np.uint64((1 << 24) - 1)
 DOCS = 512
-COLUMNS = {"anchor": np.uint32, "whole": np.uint64, **dict.fromkeys(CORES, np.uint16), "doc": np.int64, "start": np.int32, "count": np.uint8}
+COLUMNS = {"anchor": np.uint32, "whole": np.uint64, **dict.fromkeys(CORES, np.uint16), "doc": np.int64, "start": np.int32, "count": np.uint8, "lead": np.uint8}
 
 
 _known: dict[int, np.ndarray] = {}
@@ -47,8 +49,8 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 
 def fragments(text: bytes) -> tuple[np.ndarray, ...]:
     """Per anchor of a text of 50 bytes or more: hashes of the anchor, of the whole fragment
-    and of four stretches around the anchor (0 where the text ends), first window, and
-    number of windows."""
+    and of four stretches around the anchor (0 where no window of the fragment spans them),
+    first window, number of windows, and bytes from the first window to the anchor."""
     n = len(text)
     words = np.ndarray((n - 7,), "<u8", text, strides=(1,))
     grams = (words[: n - 15] * _A) ^ (words[8:] * _B)
@@ -66,9 +68,15 @@ def fragments(text: bytes) -> tuple[np.ndarray, ...]:
     sums = np.append(np.uint64(0), np.cumsum(mixed * _powers(_R, len(mixed)), dtype=np.uint64))
     back = _powers(_BACK, n + 1)
     stretch = lambda a, b: (sums[b - 7] - sums[a]) * back[a]
-    side = lambda a, b: np.where((a >= 0) & (b <= n), (stretch(np.maximum(a, 0), np.minimum(b, n)) >> np.uint64(48)) | np.uint64(1), 0)
-    whole = stretch(start, start + count + WINDOW - 1) ^ (count.astype(np.uint64) * _A) ^ ((at - start).astype(np.uint64) * _B)
-    return grams[at], whole, *(side(at - a, at + GRAM + b) for a, b in CORES.values()), start, count
+    lead = at - start
+
+    def side(before: int, after: int) -> np.ndarray:
+        a, b = at - before, at + GRAM + after
+        spanned = (lead >= before) & (lead - count < WINDOW - GRAM - after)
+        return np.where(spanned, (stretch(np.maximum(a, 0), np.minimum(b, n)) >> np.uint64(48)) | np.uint64(1), 0)
+
+    whole = stretch(start, start + count + WINDOW - 1) ^ (count.astype(np.uint64) * _A) ^ (lead.astype(np.uint64) * _B)
+    return grams[at], whole, *(side(*core) for core in CORES.values()), start, count, lead
 
 
 def _settle(t: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -112,8 +120,8 @@ def _records(docs: DataFrame, buckets: int) -> DataFrame:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = (text.as_py() or "").encode()
                 if doc is not None and len(text) >= WINDOW:
-                    *hashes, start, count = fragments(text)
-                    parts.append((*hashes, np.full(len(start), doc), start, count))
+                    *hashes, start, count, lead = fragments(text)
+                    parts.append((*hashes, np.full(len(start), doc), start, count, lead))
             if not parts:
                 continue
             t = dict(zip(COLUMNS, map(np.concatenate, zip(*parts))))
@@ -133,19 +141,29 @@ def _records(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def _compare(frame: pd.DataFrame) -> pd.DataFrame:
-    """Settle the fragments of a bucket; those that share only a part are left ``open``."""
+    """Settle the fragments of a bucket; those that share only a part are left ``open``, cut to
+    the windows that span a shared stretch."""
     join = lambda rows: {k: np.concatenate([np.empty(0, kind), *(r[k] for r in rows)]).astype(kind) for k, kind in COLUMNS.items()}
     t = join([_unpack(d) for d in frame["data"][~frame["settled"]]])
     done = join([_unpack(d) for d in frame["data"][frame["settled"]]])
     rest, gone = _settle(t)
-    near = np.zeros(len(rest["anchor"]), bool)
-    for core in CORES:
+    # Windows that may repeat, counted from the first one of each fragment.
+    lead = rest["lead"].astype(np.int64)
+    low, high = np.full(len(lead), WINDOW), np.zeros(len(lead), np.int64)
+    for core, (before, after) in CORES.items():
         joint = (rest["anchor"].astype(np.uint64) << np.uint64(16)) | rest[core]
         order = np.argsort(joint)
         same = (joint[order][1:] == joint[order][:-1]) & (rest[core][order][1:] > 0)
-        near[order[1:][same]] = near[order[:-1][same]] = True
-    out = {k: np.concatenate([done[k], t[k][gone], rest[k][near]]).astype(np.int64) for k in ("doc", "start", "count")}
-    return pd.DataFrame({"bucket": frame["bucket"].iloc[0], **out, "open": np.arange(len(out["doc"])) >= len(gone) + len(done["doc"])})
+        near = np.union1d(order[1:][same], order[:-1][same])
+        low[near] = np.minimum(low[near], lead[near] - (WINDOW - GRAM - after))
+        high[near] = np.maximum(high[near], lead[near] - before + 1)
+    low, high = np.maximum(low, 0), np.minimum(high, rest["count"])
+    near = low < high
+    edges = {"doc": rest["doc"][near], "start": (rest["start"] + low)[near], "count": (high - low)[near]}
+    out = {k: np.concatenate([done[k], t[k][gone], edges[k]]).astype(np.int64) for k in edges}
+    settled = len(gone) + len(done["doc"])
+    part = np.concatenate([np.zeros(settled, np.int64), rest["anchor"][near] % np.uint32(PARTS)])
+    return pd.DataFrame({"bucket": int(frame["bucket"].iloc[0]) * PARTS + part, **out, "open": np.arange(len(part)) >= settled})
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -154,7 +172,7 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     for step in (8, 16, 32):
         rank = np.unique(key, return_inverse=True)[1].astype(np.uint64)
         key = rank * np.uint64(len(text)) + np.roll(rank, -step)
-    return np.argsort(key, kind="stable")
+    return np.argsort(key)
 
 
 def merge_transforms(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -168,8 +186,8 @@ def merge_transforms(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarr
         read[np.argsort(shard, kind="stable")] = symbols
         order = np.argsort(read, kind="stable")
         shard, read, before = shard[order], read[order], group[order]
-        groups, group = group.max(initial=0), np.cumsum(np.append(False, (read[1:] != read[:-1]) | (before[1:] != before[:-1])))
-        if group.max(initial=0) == groups:
+        groups, group = group[-1], np.cumsum(np.append(False, (read[1:] != read[:-1]) | (before[1:] != before[:-1])))
+        if group[-1] == groups:
             break  # nothing was told apart, nor will be
     return shard, group
 
@@ -218,7 +236,7 @@ def cut_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     records = _records(docs, max(1, total // BUCKET_BYTES))
     compared = records.groupBy("bucket").applyInPandas(
-        _compare, "bucket int, doc long, start long, count long, open boolean")
+        _compare, "bucket long, doc long, start long, count long, open boolean")
     compared = saved(compared, "passage-fragments")
 
     wanted = compared.where("open").groupBy("doc").agg(F.collect_list(F.struct("bucket", "start", "count")).alias("wanted"))
