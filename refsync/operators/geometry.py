@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ from refsync.schema import GEOM_DDL
 POINT_ARROW = pa.struct([("x", pa.float64()), ("y", pa.float64())])
 GEOM_ARROW = pa.list_(pa.list_(pa.list_(POINT_ARROW)))
 
+# Column strips of gridded features that go to Spark at a time.
+STRIPS_PER_BATCH = 1024
+
 
 # ----------------------------------------------------------------------------------------
 # Nested Arrow arrays <-> flat coordinates
@@ -221,40 +225,71 @@ def ring_area(ring: np.ndarray) -> float:
     return 0.5 * abs(float(np.dot(x[:-1], y[1:]) - np.dot(x[1:], y[:-1])))
 
 
+def _edges(ring: np.ndarray) -> np.ndarray:
+    """``x0, y0, x1, y1`` of every edge of a ring, the closing one included."""
+    return np.hstack([ring, np.roll(ring, -1, axis=0)])
+
+
+def crossings(edges: np.ndarray, block: int = 256) -> np.ndarray:
+    """The x of every point where two edges cross inside both. Edges are taken from left to
+    right in blocks, each compared only with the edges that start before the block ends."""
+    edges = edges[np.argsort(np.minimum(edges[:, 0], edges[:, 2]), kind="stable")]
+    left, right = np.minimum(edges[:, 0], edges[:, 2]), np.maximum(edges[:, 0], edges[:, 2])
+    found = [np.empty(0)]
+    for at in range(0, len(edges), block):
+        one = edges[at:at + block]
+        other = edges[at:np.searchsorted(left, right[at:at + block].max(), side="right")]
+        x, y, dx, dy = one[:, :1], one[:, 1:2], one[:, 2:3] - one[:, :1], one[:, 3:] - one[:, 1:2]
+        ex, ey = other[:, 2] - other[:, 0], other[:, 3] - other[:, 1]
+        ox, oy = other[:, 0] - x, other[:, 1] - y
+        den = dx * ey - dy * ex
+        with np.errstate(divide="ignore", invalid="ignore"):
+            t, u = (ox * ey - oy * ex) / den, (ox * dy - oy * dx) / den
+        row, _ = hit = np.nonzero((den != 0) & (t > 0) & (t < 1) & (u > 0) & (u < 1))
+        found.append(x[row, 0] + t[hit] * dx[row, 0])
+    return np.concatenate(found)
+
+
+def _merged(intervals: list[tuple[float, float]]) -> list[tuple[float, float]]:
+    """Intervals joined where they touch or overlap, in order."""
+    out: list[tuple[float, float]] = []
+    for lo, hi in sorted(intervals):
+        if out and lo <= out[-1][1]:
+            out[-1] = (out[-1][0], max(out[-1][1], hi))
+        else:
+            out.append((lo, hi))
+    return out
+
+
+def _without(interval: tuple[float, float], holes: list[tuple[float, float]]) -> list[tuple[float, float]]:
+    """What merged ``holes`` leave of an interval."""
+    lo, end = interval
+    out = []
+    for a, b in holes:
+        if b > lo and a < end:
+            if a > lo:
+                out.append((lo, a))
+            lo = max(lo, b)
+    return out + [(lo, end)] if lo < end else out
+
+
 def union_area(polygons: list[list[np.ndarray]]) -> float:
-    """Area of the union of polygons (each an outer ring and its holes), for polygons of
-    one feature that overlap inside a cell.
+    """Area of the union of polygons, each the inside of its first ring without the insides
+    of its other rings, however the rings overlap, reach out of each other or cross.
 
     The plane is cut into vertical slabs at every vertex and every crossing of two edges;
     inside a slab no edges cross, so the covered length is linear in x and the slab's area
-    is its width times the covered length at its middle. A point is inside a polygon when
-    a vertical ray crosses its rings an odd number of times.
+    is its width times the covered length at its middle. A point is inside a ring when a
+    vertical ray crosses the ring an odd number of times.
     """
-    edges, owner = [], []
-    for k, rings in enumerate(polygons):
-        for ring in rings:
-            if len(ring) < 3:
-                continue
-            a, b = ring, np.roll(ring, -1, axis=0)
-            edges.append(np.hstack([a, b]))
-            owner.append(np.full(len(ring), k))
-    if not edges:
+    rings = [(k, i, ring) for k, rings in enumerate(polygons) for i, ring in enumerate(rings) if len(ring) >= 3]
+    if not rings:
         return 0.0
-    e = np.vstack(edges)
-    who = np.concatenate(owner)
-    x0, y0, x1, y1 = e[:, 0], e[:, 1], e[:, 2], e[:, 3]
-    xs = [x0, x1]
-    # Crossings of every pair of edges (segment intersection by parameters).
+    e = np.vstack([_edges(ring) for _, _, ring in rings])
+    who = np.repeat(np.arange(len(rings)), [len(ring) for _, _, ring in rings])
+    x0, y0, x1, y1 = e.T
     dx, dy = x1 - x0, y1 - y0
-    den = dx[:, None] * dy[None, :] - dy[:, None] * dx[None, :]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        ox, oy = x0[None, :] - x0[:, None], y0[None, :] - y0[:, None]
-        t = (ox * dy[None, :] - oy * dx[None, :]) / den
-        u = (ox * dy[:, None] - oy * dx[:, None]) / den
-    hit = (den != 0) & (t > 0) & (t < 1) & (u > 0) & (u < 1)
-    if hit.any():
-        xs.append(np.broadcast_to(x0[:, None], t.shape)[hit] + t[hit] * np.broadcast_to(dx[:, None], t.shape)[hit])
-    cuts = np.unique(np.concatenate(xs))
+    cuts = np.unique(np.concatenate([x0, x1, crossings(e)]))
     lo, hi = np.minimum(x0, x1), np.maximum(x0, x1)
     total = 0.0
     for a, b in zip(cuts[:-1], cuts[1:]):
@@ -265,22 +300,14 @@ def union_area(polygons: list[list[np.ndarray]]) -> float:
         if not live.any():
             continue
         ys = y0[live] + (xm - x0[live]) * dy[live] / dx[live]
-        intervals = []
-        for k in np.unique(who[live]):
-            yk = np.sort(ys[who[live] == k])
-            intervals.extend(zip(yk[0::2], yk[1::2]))
-        intervals.sort()
-        covered, cur_lo, cur_hi = 0.0, None, None
-        for s_lo, s_hi in intervals:
-            if cur_hi is None or s_lo > cur_hi:
-                if cur_hi is not None:
-                    covered += cur_hi - cur_lo
-                cur_lo, cur_hi = s_lo, s_hi
-            else:
-                cur_hi = max(cur_hi, s_hi)
-        if cur_hi is not None:
-            covered += cur_hi - cur_lo
-        total += (b - a) * covered
+        inside: dict[int, list] = {}
+        holes: dict[int, list] = {}
+        for r in np.unique(who[live]):
+            yr = np.sort(ys[who[live] == r]).tolist()
+            polygon, place, _ = rings[r]
+            (holes if place else inside).setdefault(polygon, []).extend(zip(yr[0::2], yr[1::2]))
+        left = [part for k, outer in inside.items() for one in outer for part in _without(one, _merged(holes.get(k, [])))]
+        total += (b - a) * sum(hi - lo for lo, hi in _merged(left))
     return total
 
 
@@ -328,12 +355,13 @@ def grid_pieces(polys: list[list[np.ndarray]], i: int, j_lo: int, j_hi: int, res
             if not rings or len(rings[0]) < 3:
                 continue
             outer = clip_ring(rings[0], x0, x1, y0, y1)
-            outer_area = ring_area(outer)
-            if outer_area <= 0.0:
+            if len(outer) < 3:
                 continue
             holes = [clip_ring(h, x0, x1, y0, y1) for h in rings[1:]]
-            holes = [h for h in holes if ring_area(h) > 0.0]
-            piece_area = outer_area - sum(ring_area(h) for h in holes)
+            holes = [h for h in holes if len(h) >= 3]
+            # The signed area is right for one ring that does not cross itself.
+            plain = not holes and (len(outer) == 3 or not len(crossings(_edges(outer))))
+            piece_area = ring_area(outer) if plain else union_area([[outer] + holes])
             if piece_area <= 0.0:
                 continue
             area += piece_area
@@ -410,6 +438,20 @@ def _strip_pieces(polys: list[list[np.ndarray]], x0: float, x1: float) -> list[l
     return out
 
 
+def column_strips(polys: list[list[np.ndarray]], i0: int, i1: int, res: float):
+    """``(column, strip)`` for the grid columns ``i0`` to ``i1`` a feature reaches. The range
+    is halved until one column is left, so each cut handles only the part it divides."""
+    todo = [(i0, i1, polys)]
+    while todo:
+        a, b, part = todo.pop()
+        part = _strip_pieces(part, a * res, (b + 1) * res)
+        if part and a == b:
+            yield a, part
+        elif part:
+            middle = (a + b) // 2
+            todo += [(middle + 1, b, part), (a, middle, part)]
+
+
 def grid_layer(df: DataFrame, key: str, column: str, res: float = 0.05, min_area: float = 1e-12) -> DataFrame:
     """Cut every feature into one piece per grid cell of side ``res`` (origin (0, 0)).
 
@@ -423,36 +465,29 @@ def grid_layer(df: DataFrame, key: str, column: str, res: float = 0.05, min_area
     key_type = df.schema[key].dataType.simpleString()
     strip_schema = f"_key {key_type}, cell_x bigint, _j0 bigint, _j1 bigint, _geom {GEOM_DDL}"
 
+    def strips_of(keys, feats):
+        for k, polys in zip(keys, feats):
+            every = [r for rings in polys or [] for r in rings if len(r)]
+            if not every:
+                continue
+            pts = np.vstack(every)
+            if not np.isfinite(pts).all():
+                continue  # no place on the grid; ``geometry_defects`` reports the feature
+            i0, i1 = int(np.floor(pts[:, 0].min() / res)), int(np.floor(pts[:, 0].max() / res))
+            for i, strip in column_strips(polys, i0, i1, res):
+                ys = np.concatenate([r[:, 1] for rings in strip for r in rings])
+                yield k, i, int(np.floor(ys.min() / res)), int(np.floor(ys.max() / res)), strip
+
     def cut_columns(batches):
         for batch in batches:
-            keys = batch.column(0).to_pylist()
-            feats = arrow_features(batch.column(1))
-            out_k, out_i, out_j0, out_j1, out_g = [], [], [], [], []
-            for k, polys in zip(keys, feats):
-                if not polys:
-                    continue
-                every = [r for rings in polys for r in rings if len(r)]
-                if not every:
-                    continue
-                pts = np.vstack(every)
-                if not np.isfinite(pts).all():
-                    continue  # no place on the grid; ``geometry_defects`` reports the feature
-                i0, i1 = int(np.floor(pts[:, 0].min() / res)), int(np.floor(pts[:, 0].max() / res))
-                for i in range(i0, i1 + 1):
-                    strip = _strip_pieces(polys, i * res, (i + 1) * res)
-                    if not strip:
-                        continue
-                    ys = np.concatenate([r[:, 1] for rings in strip for r in rings])
-                    out_k.append(k)
-                    out_i.append(i)
-                    out_j0.append(int(np.floor(ys.min() / res)))
-                    out_j1.append(int(np.floor(ys.max() / res)))
-                    out_g.append(strip)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out_k, batch.schema.field(0).type), pa.array(out_i, pa.int64()), pa.array(out_j0, pa.int64()),
-                 pa.array(out_j1, pa.int64()), _geom_to_arrow(out_g)],
-                names=["_key", "cell_x", "_j0", "_j1", "_geom"],
-            )
+            strips = strips_of(batch.column(0).to_pylist(), arrow_features(batch.column(1)))
+            while some := list(islice(strips, STRIPS_PER_BATCH)):
+                keys, columns, j0s, j1s, geoms = zip(*some)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys, batch.schema.field(0).type), pa.array(columns, pa.int64()), pa.array(j0s, pa.int64()),
+                     pa.array(j1s, pa.int64()), _geom_to_arrow(geoms)],
+                    names=["_key", "cell_x", "_j0", "_j1", "_geom"],
+                )
 
     def cut_cells(batches):
         for batch in batches:

@@ -84,8 +84,7 @@ def login_account_update(spark: SparkSession, root: str, user_file: str | None =
         "ignored login edits",
     )
     target = user_file or f"{work}/tomcat-users.xml"
-    roles = files.read_role_elements(spark, target) if files.path_exists(spark, target) else None
-    files.write_login_xml(spark, written, target, roles)
+    files.write_login_xml(spark, written, target, keep_from=target if files.path_exists(spark, target) else None)
     return written
 
 

@@ -57,52 +57,31 @@ class Staged:
 # ----------------------------------------------------------------------------------------
 # Meshblock layer
 # ----------------------------------------------------------------------------------------
-def classify_meshblock_rows(mb_drop: DataFrame) -> DataFrame:
-    """Every delivered row with its mapped columns and the first quarantine reason (or null).
+def stage_meshblock(mb_drop: DataFrame) -> Staged:
+    """The delivered rows to stage, and those set aside with their first quarantine reason.
 
-    Repeated codes are found by a partial count per code joined back, so a code carried by
-    a large share of the rows is counted map-side and its rows are spread by the join.
+    Repeated codes are counted without their shapes, so a shape moves only where a join needs
+    it. Rows that fail on their own, those without a code among them, take part in no join.
+    The repeated codes of a usual delivery are few; adaptive execution measures them and then
+    sends them to the rows, which stay where they are.
     """
-    counts = mb_drop.where(F.col("mb_code").isNotNull()).groupBy("mb_code").agg(F.count(F.lit(1)).alias("_n"))
-    rows = mb_drop.join(counts, "mb_code", "left")
-    reason = (
-        F.when(F.col("mb_code").isNull(), F.lit(NULL_KEY))
-        .when(F.length("mb_code") > MAX_CODE_LENGTH, F.lit(LONG_CODE))
+    code = F.col("mb_code")
+    own_reason = (
+        F.when(code.isNull(), F.lit(NULL_KEY))
+        .when(F.length(code) > MAX_CODE_LENGTH, F.lit(LONG_CODE))
         .when(cast_fails(F.col("land_area_sqkm")), F.lit(FAILED_CAST))
-        .when(F.col("_n") > 1, F.lit(REPEATED_KEY))
-    )
-    return rows.select(
-        F.col("ogc_fid").alias("row_id"),
-        F.col("mb_code").alias("code"),
-        F.col("ta_code"),
-        decimal_or_null(F.col("land_area_sqkm")).alias("land_area_sqkm"),
-        F.col("geom").alias("shape"),
-        reason.alias("reason"),
-    )
-
-
-def staged_meshblock_rows(mb_drop: DataFrame) -> DataFrame:
-    """The rows staging keeps, computed by one aggregation per code: a code's row is kept
-    when the code is carried by exactly one delivered row, is at most seven characters and
-    its land area parses. The per-code count and row are combined map-side, so a code
-    carried by many rows costs one small row per task before the shuffle."""
-    row = F.struct(
-        F.col("ta_code"), decimal_or_null(F.col("land_area_sqkm")).alias("land_area_sqkm"),
-        cast_fails(F.col("land_area_sqkm")).alias("_bad"), F.col("geom").alias("shape"),
     )
-    per_code = mb_drop.where(F.col("mb_code").isNotNull()).groupBy("mb_code").agg(
-        F.count(F.lit(1)).alias("_n"), F.first(row).alias("_r")
+    repeated = mb_drop.where(code.isNotNull()).groupBy("mb_code").count().where("count > 1").select("mb_code")
+    sound = mb_drop.where(code.isNotNull() & own_reason.isNull())
+    rows = sound.join(repeated, "mb_code", "left_anti").select(
+        code.alias("code"), "ta_code", decimal_or_null(F.col("land_area_sqkm")).alias("land_area_sqkm"), F.col("geom").alias("shape")
     )
-    kept = per_code.where((F.col("_n") == 1) & (F.length("mb_code") <= MAX_CODE_LENGTH) & ~F.col("_r._bad"))
-    return kept.select(F.col("mb_code").alias("code"), "_r.ta_code", "_r.land_area_sqkm", "_r.shape")
 
+    def set_aside(failed: DataFrame, reason) -> DataFrame:
+        return failed.select(F.lit("meshblock").alias("layer"), F.col("ogc_fid").alias("row_id"), code.alias("code"), reason.alias("reason"))
 
-def stage_meshblock(mb_drop: DataFrame) -> Staged:
-    rows = classify_meshblock_rows(mb_drop)
-    return Staged(
-        staged_meshblock_rows(mb_drop),
-        rows.where(F.col("reason").isNotNull()).select(F.lit("meshblock").alias("layer"), "row_id", "code", "reason"),
-    )
+    failed = set_aside(mb_drop.where(own_reason.isNotNull()), own_reason)
+    return Staged(rows, failed.unionByName(set_aside(sound.join(repeated, "mb_code", "left_semi"), F.lit(REPEATED_KEY))))
 
 
 def review_meshblock(mb_prod: DataFrame, staged: DataFrame) -> DataFrame:

@@ -78,12 +78,7 @@ def _write_staging(ws: Workspace, layer: str, staged: L.Staged, comment: str, **
 
 
 def load_meshblock(ws: Workspace) -> DataFrame:
-    classified = L.classify_meshblock_rows(ws.tables.mb_drop).checkpoint(eager=True)
-    staged = L.Staged(
-        classified.where(F.col("reason").isNull()).select(*MESHBLOCK_COLUMNS),
-        classified.where(F.col("reason").isNotNull()).select(F.lit("meshblock").alias("layer"), "row_id", "code", "reason"),
-    )
-    return _write_staging(ws, "meshblock", staged, "meshblock delivery")
+    return _write_staging(ws, "meshblock", L.stage_meshblock(ws.tables.mb_drop), "meshblock delivery")
 
 
 def load_concordance(ws: Workspace) -> DataFrame:

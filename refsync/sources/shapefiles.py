@@ -22,26 +22,29 @@ from refsync.operators.geometry import GEOM_ARROW, _geom_to_arrow
 NULL_SHAPE, POLYGON = 0, 5
 
 
-def read_dbf(blob: bytes) -> tuple[list[str], list[list[str | None]]]:
-    """Field names and records (as text, trailing spaces removed; blank fields are null)."""
+def read_dbf(blob: bytes) -> tuple[list[str], list[list[str | None] | None]]:
+    """Field names and records as text; blank fields are null, deleted records are None.
+
+    Text is padded on its right and numbers on their left, so only that padding is removed."""
     n_records, header_len, record_len = struct.unpack("<IHH", blob[4:12])
     fields = []
     pos = 32
     while blob[pos] != 0x0D:
         name = blob[pos:pos + 11].split(b"\x00", 1)[0].decode("ascii")
         width = blob[pos + 16]
-        fields.append((name, width))
+        fields.append((name, width, blob[pos + 11:pos + 12] == b"C"))
         pos += 32
     records = []
     for i in range(n_records):
         start = header_len + i * record_len
         if blob[start:start + 1] == b"*":
+            records.append(None)
             continue
         offset = start + 1
         values = []
-        for _, width in fields:
+        for _, width, is_text in fields:
             text = blob[offset:offset + width].decode("utf-8").rstrip(" ")
-            values.append(text.lstrip(" ") if text.strip() else None)
+            values.append((text if is_text else text.lstrip(" ")) or None)
             offset += width
         records.append(values)
     return [f[0] for f in fields], records
@@ -96,6 +99,8 @@ def _decode_pairs(batches):
                 raise ValueError(f"{stem}: {len(geoms)} shapes but {len(records)} attribute records")
             idx = {f.lower(): i for i, f in enumerate(fields)}
             for rec, geom in zip(records, geoms):
+                if rec is None:
+                    continue  # deleted together with its shape
                 layer.append(stem)
                 fid = rec[idx["ogc_fid"]] if "ogc_fid" in idx else None
                 fids.append(int(fid) if fid is not None else None)
