@@ -127,16 +127,18 @@ def lines_of_deliveries(drops: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def classify_concordance_lines(lines: DataFrame) -> DataFrame:
-    """Distinct delivery lines with their first quarantine reason (or null)."""
+    """Distinct delivery lines with their first quarantine reason (or null). Lines without a
+    meshblock need no count, so they join by their line number, which spreads them."""
     group = ["delivery_file"] + (["seq"] if "seq" in lines.columns else [])
     counts = lines.where(F.col("meshblock").isNotNull()).groupBy(*group, "meshblock").agg(F.count(F.lit(1)).alias("_n"))
-    rows = lines.join(counts, [*group, "meshblock"], "left")
+    spread = F.coalesce(F.col("meshblock"), F.concat(F.lit("\u0000"), F.col("row_id").cast("string")))
+    rows = lines.withColumn("_key", spread).join(counts.withColumnRenamed("meshblock", "_key"), [*group, "_key"], "left")
     reason = (
         F.when(F.col("meshblock").isNull(), F.lit(NULL_KEY))
         .when(F.length("meshblock") > MAX_CODE_LENGTH, F.lit(LONG_CODE))
         .when(F.col("_n") > 1, F.lit(REPEATED_KEY))
     )
-    return rows.withColumn("reason", reason).drop("_n")
+    return rows.select(*lines.columns, reason.alias("reason"))
 
 
 def staged_concordance_rows(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:

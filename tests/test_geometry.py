@@ -93,7 +93,7 @@ def test_grid_pieces_conserve_area(spark, res):
 
 
 def test_native_and_vectorised_inverse_projection_agree(spark):
-    from refsync.functions.projection import tm_inverse
+    from tests.projection import tm_inverse
 
     from tests.conftest import data_dir
 
