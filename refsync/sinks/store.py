@@ -30,6 +30,7 @@ class LogEntry:
     location: str | None
     comment: str
     details: dict
+    committed_at: dt.datetime
 
 
 class TableStore:
@@ -79,7 +80,7 @@ class TableStore:
                     continue
                 row = json.loads(self._read_text(status.getPath().toString()))
                 entries.append(LogEntry(row["version"], row["location"], row.get("comment") or "",
-                                        json.loads(row.get("details") or "{}")))
+                                        json.loads(row.get("details") or "{}"), dt.datetime.fromisoformat(row["committed_at"])))
         entries.sort(key=lambda e: e.version)
         self._cache[name] = entries
         return entries
@@ -87,7 +88,7 @@ class TableStore:
     # -- the log -------------------------------------------------------------------------
     def log(self, name: str) -> DataFrame:
         """Every log row of a table, oldest first."""
-        rows = [(e.version, name, e.location, None, e.comment, json.dumps(e.details, default=str)) for e in self._entries(name)]
+        rows = [(e.version, name, e.location, e.committed_at, e.comment, json.dumps(e.details, default=str)) for e in self._entries(name)]
         return self.spark.createDataFrame(rows, LOG_SCHEMA)
 
     def latest(self, name: str) -> LogEntry | None:
@@ -97,9 +98,10 @@ class TableStore:
     def _append_log(self, name: str, location: str | None, comment: str, details: dict) -> int:
         previous = self.latest(name)
         version = (previous.version if previous else 0) + 1
+        now = dt.datetime.now(dt.timezone.utc)
         row = {
             "version": version, "table": name, "location": location,
-            "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), "comment": comment,
+            "committed_at": now.isoformat(), "comment": comment,
             "details": json.dumps(details, default=str),
         }
         final = f"{self._log_dir(name)}/{version:020d}.json"
@@ -113,7 +115,7 @@ class TableStore:
         _, final_path = self._fs(final)
         if fs.exists(final_path) or not fs.rename(temp_path, final_path):
             raise RuntimeError(f"version {version} of {name} was committed by another writer")
-        self._cache.setdefault(name, []).append(LogEntry(version, location, comment, details))
+        self._cache.setdefault(name, []).append(LogEntry(version, location, comment, details, now))
         return version
 
     # -- tables --------------------------------------------------------------------------

@@ -84,3 +84,18 @@ def test_store_keeps_previous_version_until_log_row(spark):
     assert [r["a"] for r in reopened.read("t").collect()] == [1]
     reopened.drop("t")
     assert not TableStore(spark, store.root).exists("t")
+
+
+def test_table_log_gives_every_commit_with_its_time(spark):
+    import tempfile
+
+    from refsync.sinks.store import TableStore
+
+    root = tempfile.mkdtemp(prefix="refsync-test-")
+    store = TableStore(spark, root)
+    store.write("t", spark.range(3), "first")
+    store.drop("t")
+    for log in (store.log("t"), TableStore(spark, root).log("t")):
+        rows = log.orderBy("version").collect()
+        assert [(r["version"], r["comment"], r["location"] is None) for r in rows] == [(1, "first", False), (2, "dropped", True)]
+        assert rows[0]["committed_at"] <= rows[1]["committed_at"]
