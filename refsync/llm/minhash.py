@@ -198,7 +198,15 @@ def near_duplicates(docs: DataFrame, key: Column, text: Column, similarity: Simi
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: Similarity = Similarity()) -> DataFrame:
-    """``docs`` without the near duplicates of a document of smaller key. Rows that repeat
-    a kept key and all its columns are reduced to one; all columns are returned unchanged."""
-    gone = near_duplicates(docs, F.col(key), F.col(text), similarity).where(~F.col("kept")).select(F.col("key").alias(free_name(docs, "_gone"))).distinct()
-    return docs.join(saved(gone, "near-gone"), F.col(key).eqNullSafe(F.col(gone.columns[0])), "left_anti").dropDuplicates([key])
+    """``docs`` without the near duplicates of a row of smaller key; all columns are returned
+    unchanged.
+
+    Rows are told apart by a number of their own, so different texts that share a key, or have
+    none, are judged each for itself. Of rows with one key the first stays, and a row with a
+    key before one without. Rows without words all stay.
+    """
+    name = free_name(docs, "_row")
+    rows = saved(docs.withColumn(name, F.monotonically_increasing_id()), "near-rows")
+    ranked = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col(name).alias("row"))
+    gone = near_duplicates(rows, ranked, F.col(text), similarity).where(~F.col("kept")).select(F.col("key.row").alias(name))
+    return rows.join(saved(gone, "near-gone"), name, "left_anti").select(*docs.columns)
