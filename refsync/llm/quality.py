@@ -5,13 +5,20 @@ rule can be trusted is estimated from the corpus itself by expectation maximisat
 counts of vote patterns; a document is kept when its posterior probability of being good is
 at least one half. No labels are needed. The vote patterns are at most three to the power of
 the number of rules, whatever the size of the corpus.
+
+One frequent trait must not define what is bad. Where many documents of a source and language
+have one and the same complaint and no other (tables, code, scripts without spaces), it is
+their style and does not count. And how often one rule complains alone says nothing about
+documents that only another rule complains of.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +46,10 @@ RULES = {
 PRIOR_HIT, HIT_WEIGHT = 0.999, 4.0
 PRIOR_CATCH, CATCH_WEIGHT = 0.2, 0.1
 
+# A lone complaint is style from this share of a source's documents in a language on. Small
+# groups lean on what is usual for the language, with the weight of so many documents.
+STYLE_SHARE, STYLE_WEIGHT = 0.2, 50
+
 
 def _repeated_words(words: Column) -> Column:
     """Words inside windows of eight words that occur at least twice in the text."""
@@ -126,60 +137,121 @@ class LabelModel:
         return 1 / (1 + F.exp(-reduce(lambda a, b: a + b, terms, log(self.good, 1 - self.good))))
 
 
-def fit_label_model(patterns: DataFrame, rounds: int = 25, tolerance: float = 1e-3) -> LabelModel:
-    """Expectation maximisation over vote patterns (a column per rule) and their count ``n``.
+def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 25, tolerance: float = 1e-3) -> LabelModel:
+    """Expectation maximisation over vote patterns (a row each, a column per rule, NaN for
+    abstentions) and their counts.
 
     A rule is never trusted against its own direction: its good vote does not count against
     a document. Without any documents the starting values are returned.
     """
-    model = LabelModel()
-    total = lambda weight, when: F.sum(F.when(when, weight).otherwise(0.0))
-    for _ in range(rounds):
-        good = F.col("n") * F.col("p")
-        bad = F.col("n") - good
-        sums = patterns.withColumn("p", model.posterior({k: F.col(k) for k in RULES})).agg(
-            F.sum("n").alias("n"), F.sum(good).alias("good"),
-            *[total(good, F.col(k) == 1).alias(f"{k}_hit") for k in RULES],
-            *[total(good, F.col(k).isNotNull()).alias(f"{k}_good") for k in RULES],
-            *[total(bad, F.col(k) == 0).alias(f"{k}_catch") for k in RULES],
-            *[total(bad, F.col(k).isNotNull()).alias(f"{k}_bad") for k in RULES],
-        ).first()
-        if not sums["n"]:
-            return model
-        share = lambda part, whole, prior, weight: (part + weight * sums["n"] * prior) / (whole + weight * sums["n"])
-        hits = {k: share(sums[f"{k}_hit"], sums[f"{k}_good"], PRIOR_HIT, HIT_WEIGHT) for k in RULES}
-        catches = {k: max(share(sums[f"{k}_catch"], sums[f"{k}_bad"], PRIOR_CATCH, CATCH_WEIGHT), 1 - hits[k]) for k in RULES}
-        new = LabelModel((sums["good"] + 1) / (sums["n"] + 2), hits, catches)
-        moved = max(abs(new.good - model.good), *(abs(new.hits[k] - model.hits[k]) + abs(new.catches[k] - model.catches[k]) for k in RULES))
-        model = new
+    total = counts.sum()
+    good, hits, catches = 0.9, np.full(len(RULES), PRIOR_HIT), np.full(len(RULES), PRIOR_CATCH)
+    share = lambda part, whole, prior, weight: (part + weight * total * prior) / (whole + weight * total)
+    for _ in range(rounds if total else 0):
+        terms = np.where(patterns == 1, np.log(hits / (1 - catches)), np.where(patterns == 0, np.log((1 - hits) / catches), 0.0))
+        fine = counts / (1 + np.exp(-terms.sum(axis=1) - np.log(good / (1 - good))))
+        bad, voted = counts - fine, ~np.isnan(patterns)
+        new_hits = share(fine @ (patterns == 1), fine @ voted, PRIOR_HIT, HIT_WEIGHT)
+        new_catches = np.maximum(share(bad @ (patterns == 0), bad @ voted, PRIOR_CATCH, CATCH_WEIGHT), 1 - new_hits)
+        new_good = (fine.sum() + 1) / (total + 2)
+        moved = max(abs(new_good - good), (abs(new_hits - hits) + abs(new_catches - catches)).max())
+        good, hits, catches = new_good, new_hits, new_catches
         if moved < tolerance:
             break
-    return model
+    return LabelModel(float(good), dict(zip(RULES, hits.tolist())), dict(zip(RULES, catches.tolist())))
+
+
+def _lone_complaint(vote: Column) -> Column:
+    """The rule that votes bad when no other does, else null."""
+    bad = F.array_compact(F.array(*[F.when(vote[k] == 0, F.lit(k)) for k in RULES]))
+    return F.when(F.size(bad) == 1, F.get(bad, F.lit(0)))
+
+
+def _styles(counts: DataFrame) -> DataFrame:
+    """``(_source, _lang, _styles)``: the lone complaints that are usual in a source and language.
+
+    ``counts`` has ``n`` documents per ``_source``, ``_lang`` and ``lone`` complaint. For a
+    whole language every source counts about alike, so one large source sets no standard.
+    """
+    groups = saved(counts.groupBy("_source", "_lang").agg(F.sum("n").alias("size"), *[F.sum(F.when(F.col("lone") == k, F.col("n")).otherwise(0)).alias(k) for k in RULES]), "lone-complaints")
+    evened = lambda c: F.sum(F.col(c) / (F.col("size") + STYLE_WEIGHT))
+    every = groups.agg(*[(evened(k) / evened("size")).alias(k) for k in RULES]).first()
+    usual = groups.groupBy(F.col("_lang").alias("_of")).agg(*[((evened(k) + F.lit(every[k] or 0.0)) / (evened("size") + 1)).alias(f"usual_{k}") for k in RULES])
+    common = [F.when(F.col(k) + STYLE_WEIGHT * F.col(f"usual_{k}") >= STYLE_SHARE * (F.col("size") + STYLE_WEIGHT), F.lit(k)) for k in RULES]
+    found = groups.join(usual, F.col("_lang").eqNullSafe(F.col("_of"))).select("_source", "_lang", F.array_compact(F.array(*common)).alias("_styles"))
+    return saved(found.where(F.size("_styles") > 0), "styles")
+
+
+def _origin(docs: DataFrame) -> list[Column]:
+    """Source and language of a row, null where ``docs`` has no such column."""
+    return [F.col(c).cast("string") if c in docs.columns else F.lit(None).cast("string") for c in ("source", "lang")]
+
+
+def _verdict(text: Column) -> Column:
+    """A struct of the votes on a text and ``failed``, with its properties computed once."""
+    return bind(text_properties(text), lambda p: F.struct(*[v.alias(k) for k, v in votes(p).items()], base_failed(p).alias("failed")))
+
+
+def _fitted(judged: DataFrame) -> tuple[DataFrame, Callable[[Column, Column], Column]]:
+    """The usual lone complaints by source and language, and the probability of being good as
+    a function of a row's votes and of the complaints usual where it comes from.
+
+    ``judged`` has ``_source``, ``_lang`` and ``votes`` with ``failed``; failed rows are left out.
+    """
+    counts = judged.groupBy("_source", "_lang", "votes").agg(F.count(F.lit(1)).alias("n"))
+    counts = saved(counts, "vote-patterns").where(~F.col("votes.failed")).withColumn("lone", _lone_complaint(F.col("votes")))
+    styles = _styles(counts)
+
+    def counted(vote: Column, style: Column) -> Column:
+        excused = F.coalesce(F.array_contains(style, _lone_complaint(vote)), F.lit(False))
+        return F.struct(*[F.when(~excused | (vote[k] == 1), vote[k]).alias(k) for k in RULES])
+
+    patterns = _with_styles(counts, styles, [F.col("_source"), F.col("_lang")], "style").select("n", counted(F.col("votes"), F.col("style")).alias("v"))
+    found = patterns.groupBy("v").agg(F.sum("n").alias("n")).collect()  # at most 3 ** len(RULES)
+    table = np.array([[np.nan if r["v"][k] is None else r["v"][k] for k in RULES] for r in found], float).reshape(-1, len(RULES))
+    n = np.array([r["n"] for r in found], float)
+    alone = (table == 0) & ((table == 0).sum(axis=1) == 1)[:, None]
+    others = ~alone.any(axis=1)
+    general = fit_label_model(table[others], n[others])
+    models = {k: fit_label_model(table[others | alone[:, i]], n[others | alone[:, i]]) for i, k in enumerate(RULES) if alone[:, i].any()}
+
+    def posterior(vote: Column) -> Column:
+        out, by_rule = general.posterior({k: vote[k] for k in RULES}), _lone_complaint(vote)
+        for k, model in models.items():
+            out = F.when(by_rule == k, model.posterior({r: vote[r] for r in RULES})).otherwise(out)
+        return out
+
+    return styles, lambda vote, style: bind(counted(vote, style), posterior)
 
 
-def _patterns(vote_rows: DataFrame) -> DataFrame:
-    return saved(vote_rows.groupBy(*RULES).agg(F.count(F.lit(1)).alias("n")).coalesce(1), "vote-patterns")
+def _with_styles(rows: DataFrame, styles: DataFrame, origin: list[Column], name: str) -> DataFrame:
+    """``rows`` with the complaints usual for their source and language as column ``name``."""
+    source, lang = free_name(rows, "_of_source"), free_name(rows, "_of_lang")
+    same = origin[0].eqNullSafe(F.col(source)) & origin[1].eqNullSafe(F.col(lang))
+    return rows.join(styles.toDF(source, lang, name), same, "left").drop(source, lang)
 
 
 def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: its key, counts, ``base_failed``, ``quality`` (posterior) and ``kept``.
 
     Null or empty texts have no words and fail. Repeated rows are scored alike and all
-    returned; other columns are ignored; an empty table gives an empty result.
+    returned; of the other columns only ``source`` and ``lang`` are used, where present; an
+    empty table gives an empty result.
     """
     p = F.col("p")
-    rows = docs.select(F.col(key), text_properties(F.col(text)).alias("p"))
+    source, lang = _origin(docs)
+    rows = docs.select(F.col(key), source.alias("_source"), lang.alias("_lang"), text_properties(F.col(text)).alias("p"))
     rows = saved(
         rows.select(
             key, p["words"]["n_words"].alias("n_words"), p["words"]["word_chars"].alias("word_chars"), p["n_symbols"].alias("n_symbols"),
-            p["lines"]["dup"].alias("n_dup_lines"), p["words"]["n_repeat_words"].alias("n_repeat_words"),
-            base_failed(p).alias("base_failed"), F.struct(*[v.alias(k) for k, v in votes(p).items()]).alias("votes"),
+            p["lines"]["dup"].alias("n_dup_lines"), p["words"]["n_repeat_words"].alias("n_repeat_words"), base_failed(p).alias("base_failed"),
+            F.struct(*[v.alias(k) for k, v in votes(p).items()], base_failed(p).alias("failed")).alias("votes"), "_source", "_lang",
         ),
         "quality",
     )
-    model = fit_label_model(_patterns(rows.where(~F.col("base_failed")).select("votes.*")))
-    rows = rows.withColumn("quality", model.posterior({k: F.col("votes")[k] for k in RULES}))
-    return rows.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)).drop("votes")
+    styles, posterior = _fitted(rows)
+    rows = _with_styles(rows, styles, [F.col("_source"), F.col("_lang")], "_style").withColumn("quality", posterior(F.col("votes"), F.col("_style")))
+    return rows.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)).drop("votes", "_source", "_lang", "_style")
 
 
 def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -187,9 +259,8 @@ def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
 
     The rules are fitted on all of ``docs`` first; all columns are returned unchanged.
     """
-    name = free_name(docs, "_properties")
-    rows = docs.withColumn(name, text_properties(F.col(text)))
-    rows = rows.where(~base_failed(F.col(name)))
-    model = fit_label_model(_patterns(rows.select(*[v.alias(k) for k, v in votes(F.col(name)).items()])))
-    good = model.posterior(votes(F.col(name))) >= 0.5
-    return rows.where(good).drop(name)
+    source, lang = _origin(docs)
+    styles, posterior = _fitted(docs.select(source.alias("_source"), lang.alias("_lang"), _verdict(F.col(text)).alias("votes")))
+    style = free_name(docs, "_style")
+    good = bind(_verdict(F.col(text)), lambda v: ~v["failed"] & (posterior(v, F.col(style)) >= 0.5))
+    return _with_styles(docs, styles, [source, lang], style).where(good).select(*docs.columns)
