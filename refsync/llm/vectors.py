@@ -180,29 +180,54 @@ class ShardIndex:
             beam *= 2
         return max(1, len(points))
 
-    def links(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query's and a member's position with cosine at the threshold or above."""
-        rows, beam, pairs = np.arange(len(queries)), self.beam, []
-        while len(rows):
+    def _near_leaders(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a query's position and a leader whose followers may be linked to it, a few
+        million at a time."""
+        waiting = [(np.arange(len(queries)), self.beam)]
+        while waiting:
+            rows, beam = waiting.pop()
+            most = max(1, 4_000_000 // beam)
+            if len(rows) > most:
+                waiting += [(rows[at: at + most], beam) for at in range(0, len(rows), most)]
+                continue
+            if not len(rows):
+                continue
             found, similar = self.graph.search(queries[rows].astype(np.float32), beam)
             # A beam full of near leaders may hide more: search again with twice the width.
             full = (similar[:, -1] >= self.least) & (beam < len(self.graph.points))
             r, c = np.nonzero((similar >= self.least) & ~full[:, None])
-            pairs.append((rows[r], found[r, c]))
-            rows, beam = rows[full], 2 * beam
-        q, leaders = (np.concatenate(x) for x in zip(*pairs)) if pairs else (np.empty(0, int), np.empty(0, int))
-        good_q, good_m, sizes = [], [], self.starts[leaders + 1] - self.starts[leaders]
-        ends, at = np.cumsum(sizes), 0
-        while at < len(q):
-            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + 200_000, side="right")))
-            n = sizes[at:to]
-            qs = np.repeat(q[at:to], n)
-            ms = self.members[np.repeat(self.starts[leaders[at:to]] - np.cumsum(n) + n, n) + np.arange(n.sum())]
-            good = np.einsum("nd,nd->n", queries[qs], self.vectors[ms]) >= self.settings.threshold
-            good_q.append(qs[good])
-            good_m.append(ms[good])
-            at = to
-        return (np.concatenate(good_q), np.concatenate(good_m)) if good_q else (np.empty(0, int), np.empty(0, int))
+            waiting.append((rows[full], 2 * beam))
+            yield rows[r], found[r, c]
+
+    def links(self, queries: np.ndarray, ids: np.ndarray, weights: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Linked points, the least point each reaches, and the weight of its links.
+
+        Queries that are not the shard's ``own`` count for the members too. Pairs are reduced
+        to counts and partial components chunk by chunk.
+        """
+        asked, answered = np.zeros(len(ids), np.int64), np.zeros(len(self.ids), np.int64)
+        nodes, roots = np.empty(0, np.int64), np.empty(0, np.int64)
+        for q, leaders in self._near_leaders(queries):
+            sizes = self.starts[leaders + 1] - self.starts[leaders]
+            ends, at = np.cumsum(sizes), 0
+            while at < len(q):
+                to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + 200_000, side="right")))
+                n = sizes[at:to]
+                qs = np.repeat(q[at:to], n)
+                ms = self.members[np.repeat(self.starts[leaders[at:to]] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+                good = (np.einsum("nd,nd->n", queries[qs], self.vectors[ms]) >= self.settings.threshold) & (ids[qs] != self.ids[ms])
+                qs, ms, at = qs[good], ms[good], to
+                if not len(qs):
+                    continue
+                np.add.at(asked, qs, self.weights[ms])
+                # Inside a shard both ends ask; between shards only one does.
+                once = ~own[qs]
+                np.add.at(answered, ms[once], weights[qs[once]])
+                nodes, roots = _partial_components(np.concatenate([nodes, ids[qs]]), np.concatenate([roots, self.ids[ms]]))
+        links = np.zeros(len(nodes), np.int64)
+        for names, counts in ((ids, asked), (self.ids, answered)):
+            np.add.at(links, np.searchsorted(nodes, names[counts > 0]), counts[counts > 0])
+        return nodes, roots, links
 
 
 def _partial_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -241,17 +266,9 @@ def _find_links(points: DataFrame, settings: GraphSettings) -> DataFrame:
                     every = pd.concat(waiting)
                     index, waiting = ShardIndex(every["point"].to_numpy(), every["weight"].to_numpy(), _unit(every["embedding"]), settings), []
                 ids, weights, own = part["point"].to_numpy(), part["weight"].to_numpy(), part["shard"].to_numpy() == shard
-                q, m = index.links(_unit(part["embedding"]))
-                other = ids[q] != index.ids[m]
-                q, m = q[other], m[other]
-                if not len(q):
+                nodes, roots, links = index.links(_unit(part["embedding"]), ids, weights, own)
+                if not len(nodes):
                     continue
-                nodes, roots = _partial_components(ids[q], index.ids[m])
-                links = np.zeros(len(nodes), np.int64)
-                np.add.at(links, np.searchsorted(nodes, ids[q]), index.weights[m])
-                # Inside a shard both ends ask; between shards only one does.
-                once = ~own[q]
-                np.add.at(links, np.searchsorted(nodes, index.ids[m[once]]), weights[q[once]])
                 yield pd.DataFrame({"node": nodes, "root": roots, "links": links})
 
     count = max(settings.shards, math.ceil(points.count() / settings.shard_rows))
