@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from refsync.llm.common import bind
+
 # Normalised sentences of licence notices and texts, with their identifiers.
 SENTENCES = {
     "released under the mit license": "mit-notice",
@@ -25,8 +27,24 @@ SENTENCES = {
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-names",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "this is free and unencumbered software released into the public domain": "unlicense-notice",
+    "this source code form is subject to the terms of the mozilla public license v": "mpl2-notice",
+    "licensed under cc by sa 4 0": "cc-by-sa-notice",
+    "licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa-notice",
 }
 
+# The usual header of the GNU licences; before the version stands a semicolon or a comma.
+GNU = [("GPL", "general", "2"), ("GPL", "general", "3"), ("LGPL", "lesser general", "2 1"), ("LGPL", "lesser general", "3"), ("AGPL", "affero general", "3")]
+for _name, _kind, _version in GNU:
+    _terms = f"you can redistribute it and or modify it under the terms of the gnu {_kind} public license as published by the free software foundation"
+    _later = f"either version {_version} of the license or at your option any later version"
+    SENTENCES |= {_terms: f"{_name}-terms", _later: f"later-than-{_version.replace(' ', '.')}", f"{_terms} {_later}": f"{_name}-{_version.replace(' ', '.')}-notice"}
+
+# What may stand before a notice in its sentence.
+LEAD_IN = r"^(this|the) (file|work|program|software|project|package|library|code|source code|document) is "
+
 # Licence and the sentences that state it, in order.
 RULES = [
     ("MIT", ["mit-notice"]),
@@ -35,8 +53,17 @@ RULES = [
     ("GPL-3.0", ["gpl3-notice"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
     ("CC-BY-4.0", ["cc-by-notice"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("ISC", ["isc-grant"]),
+    ("Unlicense", ["unlicense-notice"]),
+    ("MPL-2.0", ["mpl2-notice"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
 ]
+for _name, _, _version in GNU:
+    _number = _version.replace(" ", ".") if " " in _version else f"{_version}.0"
+    _short = _version.replace(" ", ".")
+    RULES += [(f"{_name}-{_number}-or-later", [f"{_name}-terms", f"later-than-{_short}"]), (f"{_name}-{_number}-or-later", [f"{_name}-{_short}-notice"])]
 
 
 def licence_sentences(text: Column) -> Column:
@@ -45,18 +72,26 @@ def licence_sentences(text: Column) -> Column:
     # A sentence ends at a full stop, question or exclamation mark before white space, at a
     # colon or semicolon, or at an empty line; a single line break may fall inside it.
     by_sentence = F.split(F.lower(text), r"[.?!](?=\s|$)|[:;]|\n\s*\n", -1)
-    by_line = F.split(F.lower(text), r"\n", -1)
     plain = lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " "))
-    ids = lambda parts: F.filter(F.transform(parts, lambda s: F.try_element_at(known, plain(s))), lambda x: x.isNotNull())
+    named = lambda s: F.coalesce(F.try_element_at(known, s), F.try_element_at(known, F.regexp_replace(s, LEAD_IN, "")))
+    whole = lambda s: bind(plain(s), named)
     # A notice on a line of its own counts even where the line before it has no end mark.
-    found = F.when(F.size(ids(by_sentence)) >= F.size(ids(by_line)), ids(by_sentence)).otherwise(ids(by_line))
-    return F.when(text.rlike("(?i)licen[sc]e|permission|redistribution"), found).otherwise(F.array().cast("array<string>"))
+    by_line = lambda s: F.array_compact(F.transform(F.split(s, r"\n", -1), whole))
+    found = F.flatten(F.transform(by_sentence, lambda s: bind(whole(s), lambda i: F.when(i.isNotNull(), F.array(i)).otherwise(by_line(s)))))
+    return F.when(text.rlike("(?i)licen[sc]e|permission|redistribution|public domain"), found).otherwise(F.array().cast("array<string>"))
 
 
 def match_rules(ids: Column) -> Column:
-    """Licences whose sentences follow one another in ``ids``, each once, in rule order."""
+    """Licences whose sentences follow one another in ``ids``, each once, in rule order. The
+    sentences of a longer rule do not count again for a rule that it begins with."""
     line = F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" "))
-    hits = [F.when(line.contains(f" {' '.join(rule)} "), F.lit(name)) for name, rule in RULES]
+    hits = []
+    for name, rule in RULES:
+        rest = line
+        for _, longer in RULES:
+            if len(longer) > len(rule) and longer[:len(rule)] == rule:
+                rest = F.replace(rest, F.lit(f" {' '.join(longer)} "), F.lit("  "))
+        hits.append(F.when(rest.contains(f" {' '.join(rule)} "), F.lit(name)))
     return F.array_distinct(F.filter(F.array(*hits), lambda x: x.isNotNull()))
 
 
