@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refsync.llm import chat, licenses, minhash, mixing, passages, quality, secrets, tokens, vectors, warc
+from refsync.llm import blocks, chat, codes, licenses, minhash, mixing, passages, quality, secrets, structure, tokens, vectors, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +90,26 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = passages.cut_repeated_passages(_table(spark, folder, "documents"))
     size = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", size.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the word sequences that occur again anywhere, as counts and digests."""
+    cut = blocks.cut_repeated_windows(_table(spark, folder, "documents"))
+    size = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_words", size.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight codes, with its error and that of all embeddings of its label."""
+    made, books = codes.compress_vectors(_table(spark, folder, "embeddings").select("vec_id", "label", "embedding"), "vec_id", "embedding")
+    by_label = made.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = F.sha2(F.lit(",".join(str(x) for x in books.ravel().tolist())), 256)
+    return made.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The faults of all ``conversations`` and their cheapest repair, its text as a digest."""
+    told = F.array_join(F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    return structure.repair_conversations(turns, conversations).select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", F.sha2(told, 256).alias("repaired_sha256"))
