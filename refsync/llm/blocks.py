@@ -24,7 +24,7 @@ from refsync.llm.common import saved
 
 WINDOW, BLOCK = 35, 18
 SECTION_BYTES, STRETCH = 4 << 20, 1 << 18
-BUCKET_WORDS = 1 << 20
+BUCKET_WORDS, BUCKET_WINDOWS = 1 << 20, 1 << 18
 # Texts without a hit stay out of the joins by a filter of this many places at most.
 PLACES = 1 << 19
 _BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -199,7 +199,7 @@ def cut_repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text
     windows = BLOCK * (hits.agg(F.sum(F.size("blocks"))).first()[0] or 0)
     around, _ = _joined(texts.select("k", "t", "text"), hits)
     repeats = (
-        _windows_around(around.where("blocks is not null").select("k", "t", "text", "blocks"), 1 + windows // BUCKET_WORDS)
+        _windows_around(around.where("blocks is not null").select("k", "t", "text", "blocks"), 1 + windows // BUCKET_WINDOWS)
         .groupBy("bucket").applyInArrow(_repeats, "k long, t long, start int")
     )
     repeats = saved(repeats.groupBy("k", "t").agg(F.collect_list("start").alias("starts")), "repeat-windows")
