@@ -35,6 +35,11 @@ def cast_fails(col: Column) -> Column:
     return col.isNotNull() & ~is_decimal_text(col)
 
 
+def integer_or_null(col: Column) -> Column:
+    """Digits, with spaces around them allowed, as a 32-bit number; null for other or larger text."""
+    return F.when(col.rlike(r"^\x20*[0-9]+\x20*\z"), F.trim(col).try_cast("int"))
+
+
 def sha256_hex(col: Column) -> Column:
     """Lower-case hex SHA-256 of the text's UTF-8 bytes."""
     return F.sha2(col, 256)

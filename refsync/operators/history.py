@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from refsync.operators.diff import ADDED, DELETED, UPDATED, diff_tables, merge_changes
+from refsync.operators.diff import ADDED, DELETED, UPDATED, merge_changes
 
 _FOREVER = (1 << 63) - 1
 
@@ -167,20 +167,72 @@ def integrity_violations(history: DataFrame, key: str = "meshblock") -> DataFram
     return empties.unionByName(nulls).unionByName(overlaps).select(key, "violation", "row_count")
 
 
-def revision_pairs_diff(history: DataFrame, r1: int, r2: int, keys: Sequence[str], columns: Sequence[str],
-                        code: str = "change") -> DataFrame:
-    keys = list(keys)
-    data_cols = [c for c in columns if c not in keys]
-    return diff_tables(as_of(history, r1, columns), as_of(history, r2, columns), keys, data_cols, code=code)
-
-
-__all__ = [
-    "as_of",
-    "commit_revision",
-    "current_rows",
-    "history_from_snapshots",
-    "integrity_violations",
-    "next_revision",
-    "revision_pairs_diff",
-    "snapshot_changes",
-]
+def _row_set(rows: Column, revision: Column, columns: Sequence[str]) -> Column:
+    """The distinct values of ``columns`` among ``rows`` in force at ``revision``, in order."""
+    live = F.filter(rows, lambda h: (h["rev_created"] <= revision) & (h["rev_expired"].isNull() | (h["rev_expired"] > revision)))
+    return F.array_sort(F.array_distinct(F.transform(live, lambda h: F.struct(*[h[c].alias(c) for c in columns]))))
+
+
+def changes_between(history: DataFrame, key: str, columns: Sequence[str], step: tuple[int, int] | None = None) -> DataFrame:
+    """How each key changed from one revision to a later one: ``key, revision, change, before,
+    after``, the last two being the sets of rows in force (all ``columns`` but the key).
+
+    ``step`` names the two revisions; by default every published revision after the first is
+    compared with the one before it, where a row of the key began or ended between them. A broken history may have several rows of a key in force at once; they are compared
+    together, so a key changes once at most. A key's rows are bounded by its revisions.
+    """
+    data = [c for c in columns if c != key]
+    row = F.struct(*data, "rev_created", "rev_expired")
+    if step is not None:
+        previous, revision = (F.lit(r).cast("long") for r in step)
+        keys = history.groupBy(key).agg(F.collect_set(row).alias("rows")).select(key, "rows", previous.alias("previous"), revision.alias("revision"))
+    else:
+        # One row per revision number that the history names: a small table, whatever its size.
+        marks = history.select(F.col("rev_created").alias("mark"), F.lit(True).alias("made")).union(
+            history.where("rev_expired is not null").select("rev_expired", F.lit(False))).groupBy("mark").agg(F.max("made").alias("made"))
+        made = F.when(F.col("made"), F.col("mark"))
+        order = Window.orderBy("mark")
+        marks = marks.select("mark", F.min(made).over(order.rowsBetween(0, Window.unboundedFollowing)).alias("revision"),
+                             F.max(made).over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("previous"))
+        met = history.withColumn("mark", F.explode(F.array_distinct(F.array("rev_created", "rev_expired")))).join(marks, "mark")
+        both = F.when(F.col("revision").isNotNull() & F.col("previous").isNotNull(), F.struct("previous", "revision"))
+        keys = met.groupBy(key).agg(F.collect_set(row).alias("rows"), F.collect_set(both).alias("steps"))
+        keys = keys.select(key, "rows", F.explode("steps").alias("_step")).select(key, "rows", "_step.*")
+    sets = keys.select(key, "revision", _row_set(F.col("rows"), F.col("previous"), data).alias("before"), _row_set(F.col("rows"), F.col("revision"), data).alias("after"))
+    change = F.when(F.col("before") == F.col("after"), None).when(F.size("before") == 0, ADDED).when(F.size("after") == 0, DELETED).otherwise(UPDATED)
+    return sets.withColumn("change", change).where("change is not null")
+
+
+def periods(history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The spans of revisions at which some row had the given values: ``columns, first_revision,
+    end_revision`` (null while they still hold). Spans that overlap or touch are one period;
+    nulls are equal; rows that were never in force say nothing."""
+    end = F.coalesce("rev_expired", F.lit(_FOREVER))
+    spans = history.select(*columns, "rev_created", end.alias("_end")).where("_end > rev_created")
+    order = Window.partitionBy(*columns).orderBy("rev_created", "_end")
+    before = F.max("_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = spans.withColumn("_begins", F.coalesce(F.col("rev_created") > before, F.lit(True)).cast("int"))
+    numbered = begins.withColumn("_period", F.sum("_begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    joined = numbered.groupBy(*columns, "_period").agg(F.min("rev_created").alias("first_revision"), F.max("_end").alias("_end"))
+    return joined.select(*columns, "first_revision", F.nullif("_end", F.lit(_FOREVER)).alias("end_revision"))
+
+
+def restore_revision(history: DataFrame, key: str, columns: Sequence[str], past: int, revision: int) -> DataFrame:
+    """The whole history after publishing the table as it stood at ``past`` as ``revision``.
+
+    Of several rows of a key in force at ``past`` the newest counts. Keys whose one current row
+    already has the wanted values are left alone; all revisions below the new one read as before.
+    """
+    data = F.struct(*[c for c in columns if c != key])
+    then = (F.col("rev_created") <= past) & (F.col("rev_expired").isNull() | (F.col("rev_expired") > past))
+    current = F.col("rev_expired").isNull()
+    per_key = history.groupBy(key).agg(
+        F.max_by(F.when(then, data), F.when(then, F.col("rev_created"))).alias("_wanted"),
+        F.count_if(current).alias("_current"), F.max(F.when(current, data)).alias("_now"))
+    settled = (F.col("_current") == 1) & F.col("_wanted").isNotNull() & F.col("_wanted").eqNullSafe(F.col("_now"))
+    open_keys = per_key.where(~settled).select(key, "_wanted", F.lit(True).alias("_open"))
+    end = F.when(F.col("_open") & current, F.lit(revision).cast("long")).otherwise(F.col("rev_expired"))
+    kept = history.join(open_keys.select(key, "_open"), key, "left").select(*columns, "rev_created", end.alias("rev_expired"))
+    new = open_keys.where("_wanted is not null").select(key, "_wanted.*").select(
+        *columns, F.lit(revision).cast("long").alias("rev_created"), F.lit(None).cast("long").alias("rev_expired"))
+    return kept.unionByName(new)

@@ -4,14 +4,18 @@ landed tables and returns a DataFrame; none of them writes anything."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refsync.functions import geometry as G
 from refsync.functions.text import cast_fails, decimal_or_null, strip_space
-from refsync.operators.diff import ADDED, DELETED, UPDATED, diff_tables
+from refsync.operators.diff import DELETED
 from refsync.operators.geometry import grid_layer
-from refsync.operators.history import as_of, integrity_violations
+from refsync.operators.history import as_of, changes_between, integrity_violations, periods
 from refsync.operators.mapping import ColumnMap, apply_mapping
 from refsync.plans import layers as L
 from refsync.schema import CONCORDANCE_COLUMNS
@@ -117,6 +121,40 @@ def validation_rules(spark: SparkSession, root: str) -> DataFrame:
     return rules.select("rule", "actual", F.lit(0).cast("long").alias("expected"), (F.col("actual") == 0).alias("passed"))
 
 
+@dataclass(frozen=True)
+class Rule:
+    """A query that gives one value, and the text that the value should have."""
+
+    group: str
+    query: str
+    expected: str
+
+
+def run_rules(spark: SparkSession, root: str, rules: Sequence[Rule]) -> DataFrame:
+    """Run validation queries over the delivered layers: ``rule_no, rule_group, actual, expected,
+    passed, failed_to_run``. A query that cannot run fails alone.
+
+    The queries see the views ``meshblock`` (mapped, without shapes), ``meshblock_concordance``
+    (distinct lines of the newest complete delivery) and ``territorial_authority`` (as delivered),
+    in a session of their own, so views of the caller are neither seen nor replaced.
+    """
+    own = spark.newSession()
+    t = Tables(own, root)
+    map_with_added_columns(own, root).createOrReplaceTempView("meshblock")
+    newest_delivery_lines(t).createOrReplaceTempView("meshblock_concordance")
+    t.ta_drop.createOrReplaceTempView("territorial_authority")
+    rows = []
+    for number, rule in enumerate(rules, start=1):
+        try:
+            found = own.sql(rule.query)
+            row, failed = found.select(F.col(f"`{found.columns[0]}`").cast("string")).first(), False
+        except PySparkException:
+            row, failed = None, True
+        actual = row[0] if row else None
+        rows.append((number, rule.group, actual, rule.expected, actual is not None and actual == rule.expected, failed))
+    return spark.createDataFrame(rows, "rule_no int, rule_group string, actual string, expected string, passed boolean, failed_to_run boolean")
+
+
 def cross_layer_ta_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Meshblocks whose authority code differs between the geometry and concordance deliveries."""
     t = Tables(spark, root)
@@ -264,7 +302,7 @@ def staged_vs_published_areas(spark: SparkSession, root: str) -> DataFrame:
     staged = L.stage_authority(t.ta_drop).rows
     ta_pieces = grid_layer(staged.select("ogc_fid", "shape"), "ogc_fid", "shape", GRID_RESOLUTION, MIN_PIECE_AREA)
     ta_area = ta_pieces.groupBy("ogc_fid").agg(F.sum("area").alias("_area"))
-    ta_codes = L.authority_rows(t.ta_drop).where(F.col("reason").isNull()).select("ogc_fid", "ta_code")
+    ta_codes = L.sound_rows(t.ta_drop, L.AUTHORITY).select("ogc_fid", "ta_code")
     staged_side = ta_codes.join(ta_area, "ogc_fid", "left").groupBy("ta_code").agg(
         F.count(F.lit(1)).alias("staged_features"), F.sum("_area").alias("staged_grid_area")
     ).alias("s")
@@ -297,79 +335,22 @@ def concordance_as_of_revision(spark: SparkSession, root: str, revision: int = 1
 
 
 def revision_diff(spark: SparkSession, root: str, r1: int = 1003, r2: int = 1006) -> DataFrame:
-    """Meshblocks whose published row differs between revisions ``r1`` and ``r2``."""
-    h = Tables(spark, root).concordance_history
-    data = [c for c in CONCORDANCE_COLUMNS if c != "meshblock"]
-    return diff_tables(as_of(h, r1, CONCORDANCE_COLUMNS), as_of(h, r2, CONCORDANCE_COLUMNS), ["meshblock"], data)
+    """Meshblocks whose published rows differ between revisions ``r1`` and ``r2``."""
+    return changes_between(Tables(spark, root).concordance_history, "meshblock", CONCORDANCE_COLUMNS, (r1, r2)).select("meshblock", "change")
 
 
 def revision_churn_by_ta(spark: SparkSession, root: str) -> DataFrame:
-    """Per revision and authority, meshblocks added, changed or removed against the
-    revision before (the revision diff of each pair of neighbouring revisions, counted).
-
-    A meshblock whose rows never overlap has one row in force at any revision, so each of
-    its rows enters at most two steps: the step to the revision that created it (its values
-    in force there), and the step to the first revision at or after its expiry (its values
-    in force before). Joining those two event sets on revision and meshblock gives 'a',
-    'd' and 'u' without materialising any revision's snapshot. Meshblocks with overlapping
-    rows (a broken history) are compared literally, revision by revision, which costs one
-    row per revision they span. The revision list has one entry per published revision, so
-    it is inlined as a sorted constant.
-    """
-    from pyspark.sql import Window
-
-    h = Tables(spark, root).concordance_history
-    revisions = sorted(r[0] for r in h.select("rev_created").distinct().collect())
-    if len(revisions) < 2:
-        return spark.createDataFrame([], "revision bigint, ta_code string, change string, n bigint")
-    data = [c for c in CONCORDANCE_COLUMNS if c != "meshblock"]
-    live = h.where(
-        F.col("meshblock").isNotNull()
-        & (F.col("rev_expired").isNull() | (F.col("rev_expired") > F.col("rev_created")))
-    )
-    end = F.coalesce(F.col("rev_expired"), F.lit((1 << 63) - 1))
-    w = Window.partitionBy("meshblock").orderBy("rev_created", end).rowsBetween(Window.unboundedPreceding, -1)
-    flagged = live.withColumn("_overlap", F.coalesce(F.max(end).over(w) > F.col("rev_created"), F.lit(False)))
-    broken = flagged.groupBy("meshblock").agg(F.bool_or("_overlap").alias("_broken"))
-    rows = live.join(broken, "meshblock")
-    clean = rows.where(~F.col("_broken"))
-    tangled = rows.where(F.col("_broken"))
-
-    rev_array = F.array(*[F.lit(r).cast("long") for r in revisions])
-    new = clean.where(F.col("rev_created") > revisions[0]).select(
-        F.col("rev_created").alias("revision"), "meshblock", *[F.col(c).alias(f"n_{c}") for c in data],
-        F.lit(True).alias("_new"),
-    )
-    step_of_expiry = F.filter(rev_array, lambda r: r >= F.col("rev_expired"))[0]
-    gone = clean.where(F.col("rev_expired").isNotNull() & (F.col("rev_expired") <= revisions[-1])).select(
-        step_of_expiry.alias("revision"), "meshblock", *[F.col(c).alias(f"o_{c}") for c in data],
-        F.lit(True).alias("_gone"),
-    )
+    """Per revision and authority, meshblocks added, changed or removed against the revision
+    before. In a broken history a meshblock counts under each authority it is then in."""
+    changes = changes_between(Tables(spark, root).concordance_history, "meshblock", CONCORDANCE_COLUMNS)
+    rows = F.when(F.col("change") == DELETED, F.col("before")).otherwise(F.col("after"))
+    codes = F.explode(F.array_distinct(F.transform(rows, lambda r: r["ta_code"])))
+    return changes.select("revision", codes.alias("ta_code"), "change").groupBy("revision", "ta_code", "change").agg(F.count(F.lit(1)).alias("n"))
 
-    # Literal comparison for tangled meshblocks: every row at every step where it is in force.
-    steps = F.array(*[F.struct(F.lit(r).cast("long").alias("r"), F.lit(p).cast("long").alias("p"))
-                      for p, r in zip(revisions[:-1], revisions[1:])])
-
-    def in_force(at):
-        return lambda s: (F.col("rev_created") <= s[at]) & (F.col("rev_expired").isNull() | (F.col("rev_expired") > s[at]))
-
-    at_r = tangled.select("*", F.explode(F.filter(steps, in_force("r"))).alias("_s")).select(
-        F.col("_s.r").alias("revision"), "meshblock", *[F.col(c).alias(f"n_{c}") for c in data], F.lit(True).alias("_new"))
-    at_p = tangled.select("*", F.explode(F.filter(steps, in_force("p"))).alias("_s")).select(
-        F.col("_s.r").alias("revision"), "meshblock", *[F.col(c).alias(f"o_{c}") for c in data], F.lit(True).alias("_gone"))
-
-    joined = new.unionByName(at_r).join(gone.unionByName(at_p), ["revision", "meshblock"], "full_outer")
-    same = F.lit(True)
-    for c in data:
-        same = same & F.col(f"n_{c}").eqNullSafe(F.col(f"o_{c}"))
-    change = (
-        F.when(F.col("_gone").isNull(), F.lit(ADDED))
-        .when(F.col("_new").isNull(), F.lit(DELETED))
-        .when(~same, F.lit(UPDATED))
-    )
-    ta = F.when(F.col("_new").isNull(), F.col("o_ta_code")).otherwise(F.col("n_ta_code"))
-    changes = joined.select("revision", ta.alias("ta_code"), change.alias("change")).where(F.col("change").isNotNull())
-    return changes.groupBy("revision", "ta_code", "change").agg(F.count(F.lit(1)).alias("n"))
+
+def authority_membership_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Which authority every meshblock belonged to, from which revision and until which."""
+    return periods(Tables(spark, root).concordance_history, ["meshblock", "ta_code"])
 
 
 def history_integrity_violations(spark: SparkSession, root: str) -> DataFrame:

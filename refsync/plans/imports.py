@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refsync.operators.diff import symmetric_difference, tables_differ
-from refsync.operators.history import as_of, commit_revision, history_from_snapshots, snapshot_changes
+from refsync.operators.history import as_of, commit_revision, history_from_snapshots, next_revision, restore_revision, snapshot_changes
 from refsync.plans import layers as L
 from refsync.plans import workflow as W
 from refsync.schema import CONCORDANCE_COLUMNS, MESHBLOCK_COLUMNS
@@ -16,19 +16,26 @@ from refsync.sources.deliveries import complete_deliveries
 from refsync.sources.tables import Tables
 
 
+def _load(ws: W.Workspace, spec: L.LayerSpec) -> DataFrame:
+    W.load(ws, spec)
+    return ws.staged(spec)
+
+
 def stage_meshblock_layer(spark: SparkSession, root: str) -> DataFrame:
     """Map, check and stage the meshblock delivery; bad rows go to the quarantine table."""
-    return W.load_meshblock(W.Workspace.open(spark, root))
+    return _load(W.Workspace.open(spark, root), L.MESHBLOCK)
 
 
 def stage_concordance_delivery(spark: SparkSession, root: str) -> DataFrame:
     """Stage the newest complete concordance delivery, quarantining lines that break the key."""
-    return W.load_concordance(W.Workspace.open(spark, root))
+    ws = W.Workspace.open(spark, root)
+    staged = _load(ws, L.CONCORDANCE)
+    return L.stage_lines(L.delivery_lines(ws.tables.concordance_drops, None)).rows if staged is None else staged
 
 
 def stage_ta_layer(spark: SparkSession, root: str) -> DataFrame:
     """Stage the authority delivery in degrees, shifted, and write its 0.05-degree grid."""
-    return W.load_authority(W.Workspace.open(spark, root))
+    return _load(W.Workspace.open(spark, root), L.AUTHORITY)
 
 
 def import_status_report(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +46,7 @@ def import_status_report(spark: SparkSession, root: str) -> DataFrame:
     parts = [
         L.layer_status("meshblock", t.mb_prod.select(*MESHBLOCK_COLUMNS), mb),
         L.layer_status("concordance", L.published_concordance(t.concordance_history), conc),
-        L.unpublished_layer_status("territorial_authority", L.authority_rows(t.ta_drop).where(F.col("reason").isNull())),
+        L.unpublished_layer_status("territorial_authority", L.sound_rows(t.ta_drop, L.AUTHORITY)),
     ]
     return L.with_overall_status(parts[0].unionByName(parts[1]).unionByName(parts[2]))
 
@@ -60,26 +67,25 @@ def review_concordance_changes(spark: SparkSession, root: str) -> DataFrame:
 def change_notice(spark: SparkSession, root: str) -> DataFrame:
     """Stage both layers and write the per-layer, per-change counts for reviewers."""
     ws = W.Workspace.open(spark, root)
-    W.load_meshblock(ws)
-    W.load_concordance(ws)
+    W.load(ws, L.MESHBLOCK)
+    W.load(ws, L.CONCORDANCE)
     return W.write_change_notice(ws)
 
 
 def transfer_meshblocks(spark: SparkSession, root: str) -> DataFrame:
     """Stage and publish the meshblock layer, applying only the changed rows."""
     ws = W.Workspace.open(spark, root)
-    W.load_meshblock(ws)
-    return W.transfer_meshblock(ws)
+    W.load(ws, L.MESHBLOCK)
+    return W.transfer(ws, L.MESHBLOCK).select(*MESHBLOCK_COLUMNS)
 
 
 def commit_concordance_revision(spark: SparkSession, root: str) -> DataFrame:
     """Stage the newest concordance delivery and commit it as the next revision. Without a
     complete delivery the history stays as it is."""
     ws = W.Workspace.open(spark, root)
-    W.load_concordance(ws)
-    if ws.staged("concordance") is None:
+    if W.load(ws, L.CONCORDANCE) == "no_delivery":
         return ws.store.read("concordance_history")
-    return W.commit_concordance(ws)
+    return W.transfer(ws, L.CONCORDANCE)
 
 
 def reject_import(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
@@ -88,9 +94,8 @@ def reject_import(spark: SparkSession, root: str, work_root: str | None = None)
     the layers are first staged in a new one, so the rejection has an import to drop."""
     ws = W.Workspace.open(spark, root, work_root)
     if work_root is None:
-        W.load_meshblock(ws)
-        W.load_concordance(ws)
-        W.load_authority(ws)
+        for spec in ws.layers:
+            W.load(ws, spec)
     return W.reject(ws)
 
 
@@ -102,12 +107,39 @@ def load_all_layers(spark: SparkSession, root: str) -> DataFrame:
 def transfer_all_layers(spark: SparkSession, root: str) -> DataFrame:
     """Stage, then publish every layer whose checks pass, one revision per layer; report each layer."""
     ws = W.Workspace.open(spark, root)
-    W.load_meshblock(ws)
-    W.load_concordance(ws)
-    W.load_authority(ws)
+    for spec in ws.layers:
+        W.load(ws, spec)
     return W.transfer_all(ws)
 
 
+def import_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """A whole import, load, transfer and reject, with the status and the allowed actions after each step."""
+    return W.run_steps(W.Workspace.open(spark, root), ["load", "transfer", "reject"])
+
+
+def unattended_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Two unattended runs, before and after the staged layers are published: what became of each
+    layer, its staged rows and its status. The second run finds nothing new."""
+    ws = W.Workspace.open(spark, root)
+    W.load_all(ws)
+    out = None
+    for run in (1, 2):
+        outcomes = spark.createDataFrame(W.reload_changed(ws), "layer string, outcome string")
+        report = outcomes.join(W.import_status(ws), "layer").select(F.lit(run).alias("run_no"), "layer", "outcome", "staged_rows", "status")
+        out = report if out is None else out.unionByName(report)
+        if run == 1:
+            W.transfer_all(ws)
+    return out
+
+
+def import_layer(spark: SparkSession, root: str, spec: L.LayerSpec) -> DataFrame:
+    """Load, check and publish one layer from its spec: the published rows, and what happened to
+    each (``change``: added, updated, or null)."""
+    ws = W.Workspace.open(spark, root, layers=[spec])
+    W.load(ws, spec)
+    return W.transfer(ws, spec)
+
+
 def detect_changed_layers(spark: SparkSession, root: str) -> DataFrame:
     """Per layer, whether staging differs from production at all (distinct rows, nulls equal)."""
     t = Tables(spark, root)
@@ -139,7 +171,7 @@ def staging_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def commit_meshblock_revision(spark: SparkSession, root: str) -> DataFrame:
     """Production as revision 1 and the staged layer as revision 2, written to a new location."""
     ws = W.Workspace.open(spark, root)
-    staged = W.load_meshblock(ws)
+    staged = _load(ws, L.MESHBLOCK)
     prod = ws.tables.mb_prod.select(*MESHBLOCK_COLUMNS)
     base = prod.select("*", F.lit(1).cast("long").alias("rev_created"), F.lit(None).cast("long").alias("rev_expired"))
     history = commit_revision(base, staged.select(*MESHBLOCK_COLUMNS), ["code"], MESHBLOCK_COLUMNS, 2)
@@ -155,6 +187,29 @@ def meshblock_history_as_of(spark: SparkSession, root: str, revision: int = 1) -
     return as_of(history, revision, MESHBLOCK_COLUMNS)
 
 
+def meshblock_revision_churn_by_ta(spark: SparkSession, root: str) -> DataFrame:
+    """Per authority, the meshblocks whose shape or land area changed from the first to the second
+    revision of the geometry history. A changed meshblock has a row that ended at the second
+    revision and one that began there; the rest of the history is not joined."""
+    history = commit_meshblock_revision(spark, root)
+    old = history.where("rev_expired = 2").select("code", F.col("shape").alias("_shape"), F.col("land_area_sqkm").alias("_area"))
+    both = history.where("rev_created = 2").join(old, "code")
+    shape, area = (~F.col(new).eqNullSafe(F.col(before)) for new, before in (("shape", "_shape"), ("land_area_sqkm", "_area")))
+    moved = both.select("ta_code", shape.alias("_s"), area.alias("_a")).where("_s or _a")
+    return moved.groupBy("ta_code").agg(F.count(F.lit(1)).alias("changed"), F.count_if("_s").alias("shape_changed"), F.count_if("_a").alias("area_changed"))
+
+
+def restore_concordance_revision(spark: SparkSession, root: str, revision: int = 1004) -> DataFrame:
+    """Publish the concordance as it stood at ``revision`` anew, in a history written to a new
+    place. The log row that puts it in force comes last and names the restored revision."""
+    ws = W.Workspace.open(spark, root)
+    name = L.CONCORDANCE.production
+    history = ws.store.read(name)
+    number = next_revision(history)
+    restored = restore_revision(history, L.CONCORDANCE.key, CONCORDANCE_COLUMNS, revision, number)
+    return ws.store.write(name, restored, f"revision {revision} restored", revision=number, restored=revision)
+
+
 def rebuild_history_from_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Publish every complete delivery in date order as revisions 1, 2, ..., computed in one
     pass and written to a new location, never over the published history."""
@@ -184,8 +239,8 @@ def grid_ta_layer(spark: SparkSession, root: str) -> DataFrame:
     """The staged authority shapes cut into pieces on the 0.05-degree grid, written next to
     the staged layer."""
     ws = W.Workspace.open(spark, root)
-    W.load_authority(ws)
-    return ws.store.read(L.STAGING["territorial_authority"] + W.GRID_SUFFIX)
+    W.load(ws, L.AUTHORITY)
+    return ws.store.read(L.AUTHORITY.staging + W.GRID_SUFFIX)
 
 
 def publish_to_targets(spark: SparkSession, root: str, copies: int = 2) -> DataFrame:

@@ -1,25 +1,29 @@
-"""Staging, review and publication of the boundary layers.
+"""Staging, review and status of the imported layers.
 
-Three layers are handled: the meshblock geometry layer (key ``code``), the meshblock
-concordance (key ``meshblock``, published as a revision history) and the territorial
-authority layer (key ``ogc_fid``, delivered in projected metres).
+A layer is described by a ``LayerSpec``: the delivered table, its column map and key, and the
+production table. The import of ``refsync.plans.workflow`` works from nothing else, so a further
+layer needs a spec and no code. ``LAYERS`` lists the three that every import handles: the
+meshblock geometry layer, the meshblock concordance (published as a revision history) and the
+territorial authorities (delivered in projected metres).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refsync.functions.geometry import shift_longitude
-from refsync.functions.text import cast_fails, decimal_or_null
+from refsync.functions.text import decimal_or_null
 from refsync.operators.diff import diff_tables
 from refsync.operators.geometry import NZTM, reproject
 from refsync.operators.history import current_rows
-from refsync.operators.mapping import ColumnMap
+from refsync.operators.mapping import ColumnMap, apply_mapping
 from refsync.schema import CONCORDANCE_COLUMNS, CONCORDANCE_LINE_COLUMNS, MESHBLOCK_COLUMNS, OUTPUT_SRID
 from refsync.sources.deliveries import complete_deliveries, newest_complete
+from refsync.sources.tables import Tables
 
 # Meshblock codes are at most seven characters.
 MAX_CODE_LENGTH = 7
@@ -27,14 +31,9 @@ MAX_CODE_LENGTH = 7
 # Quarantine reasons, in the order they are given when several apply.
 NULL_KEY, LONG_CODE, FAILED_CAST, REPEATED_KEY = "null_key", "long_code", "failed_cast", "repeated_key"
 
-# How each delivered layer becomes its staging table.
-MESHBLOCK_MAP = ColumnMap(
-    rename={"mb_code": "code", "geom": "shape"},
-    drop=("ogc_fid",),
-    casts={"land_area_sqkm": decimal_or_null},
-    key=("code",),
-)
-AUTHORITY_MAP = ColumnMap(rename={"geom": "shape"}, drop=("ta_code",), key=("ogc_fid",))
+# Staging table names: the prefix plus the delivered table's name.
+STAGING_PREFIX = "temp_"
+QUARANTINE_SUFFIX = "_quarantine"
 
 # A list of deliveries is broadcast to the line scan only up to this many entries; a longer
 # list is joined by shuffling like any other table.
@@ -54,34 +53,122 @@ class Staged:
     quarantine: DataFrame
 
 
+@dataclass(frozen=True)
+class LayerSpec:
+    """What the import needs to know about a layer.
+
+    ``columns`` turns the table ``delivered`` into the layer and names its key, one column. Casts
+    that give null where there was a value have failed. ``published`` are the columns that
+    production holds and that are compared; ``landed`` is the table production starts from, if
+    any. Rows set aside are known by ``row_id`` and ``code`` (the key unless named), both columns
+    of the delivery. ``finish`` works on the mapped rows before they are staged. A layer whose
+    deliveries are more than one table brings its own ``stage``, which gives the staged rows
+    and details for the log, or nothing when no delivery is complete. With ``revisions`` the
+    production table is a history; ``grid`` is the size of the cells that staged shapes are cut to.
+    """
+
+    name: str
+    delivered: str
+    production: str
+    columns: ColumnMap
+    published: Sequence[str]
+    landed: str | None = None
+    row_id: str = "ogc_fid"
+    code: str | None = None
+    max_key_length: int | None = None
+    finish: Callable[[DataFrame], DataFrame] | None = None
+    stage: Callable[[Tables], tuple[Staged, dict] | None] | None = None
+    revisions: bool = False
+    grid: float | None = None
+
+    @property
+    def staging(self) -> str:
+        return STAGING_PREFIX + self.delivered
+
+    @property
+    def key(self) -> str:
+        return self.columns.key[0]
+
+    def converted(self, delivered_name: str) -> Column:
+        """A delivered column after its cast, if it has one; a failed cast gives null."""
+        name = self.columns.rename.get(delivered_name, delivered_name)
+        value, cast = F.col(f"`{delivered_name}`"), self.columns.casts.get(name)
+        return value if cast is None else cast(value) if callable(cast) else value.try_cast(cast)
+
+
 # ----------------------------------------------------------------------------------------
-# Meshblock layer
+# Layers delivered as one table
 # ----------------------------------------------------------------------------------------
-def stage_meshblock(mb_drop: DataFrame) -> Staged:
-    """The delivered rows to stage, and those set aside with their first quarantine reason.
+def _judged(delivered: DataFrame, spec: LayerSpec) -> tuple[DataFrame, DataFrame]:
+    """Delivered rows that may be staged, with their key as ``_key``, and the keys that several
+    rows carry. Rows that fail on their own are left to :func:`_own_reason`."""
+    key = spec.converted(_delivered_key(spec))
+    repeated = delivered.where(key.isNotNull()).groupBy(key.alias("_key")).count().where("count > 1").select("_key")
+    return delivered.where(_own_reason(delivered, spec).isNull()).withColumn("_key", key), repeated
+
+
+def _delivered_key(spec: LayerSpec) -> str:
+    return next((old for old, new in spec.columns.rename.items() if new == spec.key), spec.key)
 
-    Repeated codes are counted without their shapes, so a shape moves only where a join needs
-    it. Rows that fail on their own, those without a code among them, take part in no join.
-    The repeated codes of a usual delivery are few; adaptive execution measures them and then
+
+def _own_reason(delivered: DataFrame, spec: LayerSpec) -> Column:
+    """Why a row cannot be staged whatever the others hold, or null."""
+    key = F.col(f"`{_delivered_key(spec)}`")
+    reason = F.when(key.isNull(), F.lit(NULL_KEY))
+    if spec.max_key_length:
+        reason = reason.when(F.length(key) > spec.max_key_length, F.lit(LONG_CODE))
+    for name in delivered.columns:
+        if spec.columns.rename.get(name, name) in spec.columns.casts:
+            reason = reason.when(F.col(f"`{name}`").isNotNull() & spec.converted(name).isNull(), F.lit(FAILED_CAST))
+    return reason
+
+
+def sound_rows(delivered: DataFrame, spec: LayerSpec) -> DataFrame:
+    """The delivered rows that staging keeps, as they were delivered."""
+    sound, repeated = _judged(delivered, spec)
+    return sound.join(repeated, "_key", "left_anti").select(*[F.col(f"`{c}`") for c in delivered.columns])
+
+
+def stage_layer(delivered: DataFrame, spec: LayerSpec) -> Staged:
+    """The rows to stage, and those set aside with their first quarantine reason.
+
+    Repeated keys are counted without the other columns, so a shape moves only where a join needs
+    it. Rows that fail on their own, those without a key among them, take part in no join.
+    The repeated keys of a usual delivery are few; adaptive execution measures them and then
     sends them to the rows, which stay where they are.
     """
-    code = F.col("mb_code")
-    own_reason = (
-        F.when(code.isNull(), F.lit(NULL_KEY))
-        .when(F.length(code) > MAX_CODE_LENGTH, F.lit(LONG_CODE))
-        .when(cast_fails(F.col("land_area_sqkm")), F.lit(FAILED_CAST))
-    )
-    repeated = mb_drop.where(code.isNotNull()).groupBy("mb_code").count().where("count > 1").select("mb_code")
-    sound = mb_drop.where(code.isNotNull() & own_reason.isNull())
-    rows = sound.join(repeated, "mb_code", "left_anti").select(
-        code.alias("code"), "ta_code", decimal_or_null(F.col("land_area_sqkm")).alias("land_area_sqkm"), F.col("geom").alias("shape")
-    )
+    rows = apply_mapping(sound_rows(delivered, spec), spec.columns, safe_casts=True)
+    reason, code = _own_reason(delivered, spec), spec.code or _delivered_key(spec)
+
+    def set_aside(failed: DataFrame, why: Column) -> DataFrame:
+        return failed.select(F.lit(spec.name).alias("layer"), F.col(spec.row_id).alias("row_id"), F.col(code).alias("code"), why.alias("reason"))
 
-    def set_aside(failed: DataFrame, reason) -> DataFrame:
-        return failed.select(F.lit("meshblock").alias("layer"), F.col("ogc_fid").alias("row_id"), code.alias("code"), reason.alias("reason"))
+    sound, repeated = _judged(delivered, spec)
+    failed = set_aside(delivered.where(reason.isNotNull()), reason)
+    again = set_aside(sound.join(repeated, "_key", "left_semi"), F.lit(REPEATED_KEY))
+    return Staged(spec.finish(rows) if spec.finish else rows, failed.unionByName(again))
 
-    failed = set_aside(mb_drop.where(own_reason.isNotNull()), own_reason)
-    return Staged(rows, failed.unionByName(set_aside(sound.join(repeated, "mb_code", "left_semi"), F.lit(REPEATED_KEY))))
+
+def in_degrees(rows: DataFrame) -> DataFrame:
+    """Projected shapes as longitude and latitude, whole across the antimeridian."""
+    degrees = reproject(rows, "shape", NZTM)
+    return degrees.withColumn("shape", shift_longitude(F.col("shape"))).withColumn("srid", F.lit(OUTPUT_SRID))
+
+
+MESHBLOCK = LayerSpec(
+    name="meshblock", delivered="mb_drop", production="meshblock", landed="mb_prod",
+    columns=ColumnMap(rename={"mb_code": "code", "geom": "shape"}, drop=("ogc_fid",), casts={"land_area_sqkm": decimal_or_null}, key=("code",)),
+    published=MESHBLOCK_COLUMNS, max_key_length=MAX_CODE_LENGTH,
+)
+AUTHORITY = LayerSpec(
+    name="territorial_authority", delivered="ta_drop", production="territorial_authority",
+    columns=ColumnMap(rename={"geom": "shape"}, drop=("ta_code",), key=("ogc_fid",)),
+    published=("ogc_fid", "ta_name", "shape", "srid"), code="ta_code", finish=in_degrees, grid=0.05,
+)
+
+
+def stage_meshblock(mb_drop: DataFrame) -> Staged:
+    return stage_layer(mb_drop, MESHBLOCK)
 
 
 def review_meshblock(mb_prod: DataFrame, staged: DataFrame) -> DataFrame:
@@ -124,8 +211,6 @@ def lines_of_deliveries(drops: DataFrame, chosen: DataFrame) -> DataFrame:
     return drops.join(F.broadcast(chosen) if small else chosen, "delivery_file")
 
 
-
-
 def classify_concordance_lines(lines: DataFrame) -> DataFrame:
     """Distinct delivery lines with their first quarantine reason (or null). Lines without a
     meshblock need no count, so they join by their line number, which spreads them."""
@@ -194,31 +279,29 @@ def review_concordance(history: DataFrame, staged: DataFrame) -> DataFrame:
     return diff_tables(published_concordance(history), staged.select(*CONCORDANCE_COLUMNS), ["meshblock"], code="change")
 
 
+def stage_newest_concordance(tables: Tables) -> tuple[Staged, dict] | None:
+    """The newest complete delivery, staged. Without one nothing is staged, which is not the same
+    as staging an empty layer: publishing that would delete every row."""
+    newest = newest_delivery(tables.drop_files)
+    if newest is None:
+        return None
+    staged = stage_lines(delivery_lines(tables.concordance_drops, newest))
+    return staged, {"delivery_file": newest["file_name"], "delivery_path": newest["path"], "delivery_date": str(newest["drop_date"])}
+
+
+CONCORDANCE = LayerSpec(
+    name="concordance", delivered="concordance", production="concordance_history", landed="concordance_history",
+    columns=ColumnMap(key=("meshblock",)), published=CONCORDANCE_COLUMNS, max_key_length=MAX_CODE_LENGTH,
+    stage=stage_newest_concordance, revisions=True,
+)
+LAYERS = (MESHBLOCK, CONCORDANCE, AUTHORITY)
+
+
 # ----------------------------------------------------------------------------------------
 # Territorial authority layer
 # ----------------------------------------------------------------------------------------
-def authority_rows(ta_drop: DataFrame) -> DataFrame:
-    """Delivered authority rows with their quarantine reason (null or repeated key)."""
-    counts = ta_drop.where(F.col("ogc_fid").isNotNull()).groupBy("ogc_fid").agg(F.count(F.lit(1)).alias("_n"))
-    return ta_drop.join(counts, "ogc_fid", "left").withColumn(
-        "reason", F.when(F.col("ogc_fid").isNull(), F.lit(NULL_KEY)).when(F.col("_n") > 1, F.lit(REPEATED_KEY))
-    )
-
-
 def stage_authority(ta_drop: DataFrame) -> Staged:
-    """Map, reproject to degrees and shift across the antimeridian; null or repeated keys
-    are set aside."""
-    rows = authority_rows(ta_drop)
-    good = rows.where(F.col("reason").isNull()).select("ogc_fid", "ta_name", "geom")
-    degrees = reproject(good, "geom", NZTM)
-    staged = degrees.select(
-        "ogc_fid", "ta_name", shift_longitude(F.col("geom")).alias("shape"), F.lit(OUTPUT_SRID).alias("srid")
-    )
-    quarantine = rows.where(F.col("reason").isNotNull()).select(
-        F.lit("territorial_authority").alias("layer"), F.col("ogc_fid").alias("row_id"),
-        F.col("ta_code").alias("code"), "reason",
-    )
-    return Staged(staged, quarantine)
+    return stage_layer(ta_drop, AUTHORITY)
 
 
 def reproject_authority(ta_drop: DataFrame) -> DataFrame:
@@ -280,23 +363,19 @@ def with_overall_status(statuses: DataFrame) -> DataFrame:
     return statuses.select("layer", "dest_rows", "staged_rows", "status", "status_rank", overall.alias("overall_status"))
 
 
-def empty_authority_production(staged: DataFrame) -> DataFrame:
-    """The authority layer has no production table; it counts as empty with the staged columns."""
-    return staged.where(F.lit(False))
-
-
-
-
+# What may be done at each overall status.
+ACTIONS = ("load", "transfer", "reject", "optional")
+ALLOWED = {"BLANK": ("load", "optional"), "LOADED": ACTIONS, "COMPLETE": ACTIONS}
 
 
-def staging_checks(staged: DataFrame, key: str, long_code: str | None = None) -> dict[str, int]:
+def staging_checks(staged: DataFrame, key: str, max_length: int | None = None) -> dict[str, int]:
     """Counts of null keys, repeated keys and over-long codes in staged rows (one aggregate)."""
     per_key = staged.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     aggs = [
         F.sum(F.when(F.col(key).isNull(), F.col("_n")).otherwise(0)).alias("null_key"),
         F.sum(F.when(F.col(key).isNotNull() & (F.col("_n") > 1), 1).otherwise(0)).alias("repeated_key"),
     ]
-    if long_code:
-        aggs.append(F.sum(F.when(F.length(key) > MAX_CODE_LENGTH, F.col("_n")).otherwise(0)).alias("long_code"))
+    if max_length:
+        aggs.append(F.sum(F.when(F.length(key) > max_length, F.col("_n")).otherwise(0)).alias("long_code"))
     row = per_key.agg(*aggs).first()
     return {k: int(row[k] or 0) for k in row.asDict()}

@@ -1,12 +1,17 @@
-WITH revs AS (SELECT rev_created AS r, lag(rev_created) OVER (ORDER BY rev_created) AS p FROM (SELECT DISTINCT rev_created FROM concordance_history)),
-steps AS (SELECT * FROM revs WHERE p IS NOT NULL),
-at_r AS (SELECT s.r, h.* FROM steps s JOIN concordance_history h ON h.rev_created <= s.r AND (h.rev_expired IS NULL OR h.rev_expired > s.r)),
-at_p AS (SELECT s.r, h.* FROM steps s JOIN concordance_history h ON h.rev_created <= s.p AND (h.rev_expired IS NULL OR h.rev_expired > s.p)),
-ch AS (
-    SELECT coalesce(a.r, b.r) AS revision, CASE WHEN b.meshblock IS NULL THEN a.ta_code WHEN a.meshblock IS NULL THEN b.ta_code ELSE a.ta_code END AS ta_code,
-           CASE WHEN b.meshblock IS NULL THEN 'a' WHEN a.meshblock IS NULL THEN 'd' ELSE 'u' END AS change
-    FROM at_r a FULL OUTER JOIN at_p b ON a.r = b.r AND a.meshblock = b.meshblock
-    WHERE a.meshblock IS NULL OR b.meshblock IS NULL OR a.ta_code IS DISTINCT FROM b.ta_code OR a.region_code IS DISTINCT FROM b.region_code
-       OR a.ward_code IS DISTINCT FROM b.ward_code OR a.urban_code IS DISTINCT FROM b.urban_code
+WITH revisions AS (SELECT DISTINCT rev_created AS r FROM concordance_history),
+steps AS (SELECT r, p FROM (SELECT r, lag(r) OVER (ORDER BY r) AS p FROM revisions) WHERE p IS NOT NULL),
+sides AS (
+    SELECT r, p, meshblock,
+           list_sort(list(DISTINCT (ta_code, region_code, ward_code, urban_code)) FILTER (rev_created <= p AND coalesce(rev_expired > p, true))) AS old,
+           list_sort(list(DISTINCT (ta_code, region_code, ward_code, urban_code)) FILTER (rev_created <= r AND coalesce(rev_expired > r, true))) AS new
+    FROM concordance_history, steps GROUP BY r, p, meshblock
+),
+changes AS (
+    SELECT r, p, meshblock, CASE WHEN old IS NULL THEN 'a' WHEN new IS NULL THEN 'd' ELSE 'u' END AS change
+    FROM sides WHERE old IS DISTINCT FROM new
 )
-SELECT revision, ta_code, change, count(*) AS n FROM ch GROUP BY ALL
+SELECT c.r AS revision, h.ta_code, c.change, count(DISTINCT c.meshblock) AS n
+FROM changes c JOIN concordance_history h ON h.meshblock = c.meshblock
+ AND h.rev_created <= CASE change WHEN 'd' THEN c.p ELSE c.r END
+ AND coalesce(h.rev_expired > CASE change WHEN 'd' THEN c.p ELSE c.r END, true)
+GROUP BY c.r, h.ta_code, c.change

@@ -1,6 +1,9 @@
-WITH a AS (SELECT * FROM concordance_history WHERE rev_created <= 1003 AND (rev_expired IS NULL OR rev_expired > 1003)),
-b AS (SELECT * FROM concordance_history WHERE rev_created <= 1006 AND (rev_expired IS NULL OR rev_expired > 1006))
-SELECT coalesce(b.meshblock, a.meshblock) AS meshblock, CASE WHEN a.meshblock IS NULL THEN 'a' WHEN b.meshblock IS NULL THEN 'd' ELSE 'u' END AS change
-FROM a FULL OUTER JOIN b ON a.meshblock = b.meshblock
-WHERE a.meshblock IS NULL OR b.meshblock IS NULL OR a.ta_code IS DISTINCT FROM b.ta_code OR a.region_code IS DISTINCT FROM b.region_code
-   OR a.ward_code IS DISTINCT FROM b.ward_code OR a.urban_code IS DISTINCT FROM b.urban_code
+WITH steps AS (SELECT 1003 AS p, 1006 AS r),
+sides AS (
+    SELECT meshblock,
+           list_sort(list(DISTINCT (ta_code, region_code, ward_code, urban_code)) FILTER (rev_created <= p AND coalesce(rev_expired > p, true))) AS old,
+           list_sort(list(DISTINCT (ta_code, region_code, ward_code, urban_code)) FILTER (rev_created <= r AND coalesce(rev_expired > r, true))) AS new
+    FROM concordance_history, steps GROUP BY meshblock
+)
+SELECT meshblock, CASE WHEN old IS NULL THEN 'a' WHEN new IS NULL THEN 'd' ELSE 'u' END AS change
+FROM sides WHERE old IS DISTINCT FROM new

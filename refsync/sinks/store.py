@@ -137,10 +137,15 @@ class TableStore:
             raise LookupError(f"table {name!r} does not exist")
         return self.spark.read.parquet(where)
 
-    def write(self, name: str, df: DataFrame, comment: str = "", **details) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return it read back."""
+    def save(self, name: str, df: DataFrame) -> str:
+        """Write ``df`` to a new folder of ``name``, to be committed or left alone."""
         where = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
         df.write.parquet(where)
+        return where
+
+    def write(self, name: str, df: DataFrame, comment: str = "", **details) -> DataFrame:
+        """Write ``df`` as the next version of ``name`` and return it read back."""
+        where = self.save(name, df)
         self._append_log(name, where, comment, details)
         return self.spark.read.parquet(where)
 

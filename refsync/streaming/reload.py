@@ -25,7 +25,7 @@ from refsync.sinks.store import TableStore
 from refsync.sources.deliveries import DELIVERY_PATTERN, MARKER_SUFFIX, delivery_date, file_name
 
 STATE = "reload_deliveries"
-STAGING = L.STAGING["concordance"]
+STAGING = L.CONCORDANCE.staging
 STATE_SCHEMA = (
     "path string, file_name string, drop_date date, zip_arrived timestamp, done_arrived timestamp, "
     "completed_at timestamp, outcome string, reason string, batch_id long"

@@ -40,6 +40,9 @@ JOBS = {
     "meshblock_bounds": checks.meshblock_bounds,
     "land_area_by_authority": checks.land_area_by_authority,
     "concordance_as_of_revision": checks.concordance_as_of_revision,
+    "authority_membership_periods": checks.authority_membership_periods,
+    "restore_concordance_revision": imports.restore_concordance_revision,
+    "meshblock_revision_churn_by_ta": imports.meshblock_revision_churn_by_ta,
     "revision_diff": checks.revision_diff,
     "revision_churn_by_ta": checks.revision_churn_by_ta,
     "history_integrity_violations": checks.history_integrity_violations,
