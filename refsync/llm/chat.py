@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refsync.llm.common import bind
+from refsync.llm.common import bind, cut_text, running
 
 OPEN, NEXT, CLOSE = "### ", "</part>", "</turn>\n"
 LEARNED = "assistant"
@@ -42,10 +42,7 @@ def _format(turns: Column) -> Column:
 
 
 def _loss_spans(pieces: Column) -> Column:
-    ends = F.aggregate(
-        pieces, F.array(F.lit(0).cast("long")),
-        lambda done, p: F.concat(done, F.array(F.element_at(done, -1) + F.length(p["mark"]) + F.length(p["text"]))),
-    )
+    ends = running(F.transform(pieces, lambda p: (F.length(p["mark"]) + F.length(p["text"])).cast("long")), lambda a, b: a + b)
     spans = bind(ends, lambda e: F.transform(pieces, lambda p, i: F.struct(
         (F.get(e, i + 1) - F.length(p["text"])).alias("start"), F.get(e, i + 1).alias("end"), p["learned"].alias("learned"))))
     learned = F.filter(spans, lambda s: s["learned"])
@@ -81,4 +78,4 @@ def read_turns(formatted: Column) -> Column:
 
 def read_loss_text(formatted: Column, spans: Column) -> Column:
     """All text under the mask, unescaped, in order."""
-    return F.array_join(F.transform(spans, lambda s: unescape(F.substring(formatted, (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int")))), "")
+    return F.array_join(F.transform(cut_text(formatted, spans), unescape), "")

@@ -47,6 +47,42 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+STRETCH = 256
+
+
+def _stretches(values: Column) -> Column:
+    """An array cut into arrays of up to 256 values."""
+    last = F.floor(F.greatest(F.size(values) - 1, F.lit(0)) / STRETCH).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(values, i * STRETCH + 1, STRETCH))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column], start: int = 0) -> Column:
+    """``start``, then the result of ``combine`` over the first, the first two, ... of an array of
+    longs. It grows arrays of stretches and inside stretches only, so the time stays close to
+    the length of the array."""
+    first = F.lit(start).cast("long")
+    grow = lambda part: F.aggregate(part, F.array(first), lambda done, x: F.concat(done, F.array(combine(F.element_at(done, -1), x))))
+
+    def put_together(inside: Column) -> Column:
+        before = grow(F.transform(inside, lambda part: F.element_at(part, -1)))
+        rows = lambda b: F.transform(inside, lambda part, i: F.transform(F.slice(part, 2, STRETCH), lambda x: combine(F.get(b, i), x)))
+        return F.concat(F.array(first), bind(before, lambda b: F.flatten(rows(b))))
+
+    return bind(F.transform(bind(values, _stretches), grow), put_together)
+
+
+def cut_text(text: Column, spans: Column) -> Column:
+    """The pieces of a text at ``spans`` (start and end in code points, in order and apart). A
+    piece is looked for in its own stretch of the text, not from the beginning."""
+    piece = lambda whole, a, b: F.substring(whole, (a + 1).cast("int"), (b - a).cast("int"))
+
+    def pieces(part: Column) -> Column:
+        base, end = F.get(part, F.lit(0))["start"], F.element_at(part, -1)["end"]
+        return bind(piece(text, base, end), lambda t: F.transform(part, lambda s: piece(t, s["start"] - base, s["end"] - base)))
+
+    return F.when(F.size(spans) == 0, F.array().cast("array<string>")).otherwise(F.flatten(F.transform(bind(spans, _stretches), pieces)))
+
+
 def bucket_count(rows: int) -> int:
     """Buckets for :func:`running_total`: about as many as rows in each, so that neither the
     sums inside buckets nor the sums over buckets grow faster than the root of the input."""

@@ -2,9 +2,10 @@
 
 Every document is the set of its word shingles. Its signature is cut into several keys, and
 the documents are sorted by each key in turn: similar documents share a long prefix in some
-order and stand side by side. A document is compared with its next neighbours in every
-order, so in a thinly settled region a short prefix suffices and in a crowded one only the
-longest prefixes meet. Candidates are confirmed on their full shingle sets.
+order and stand side by side. In a thinly settled region a document is compared with its next
+neighbours in every order, however short the prefix they share. Where more documents share a
+prefix than that reaches, and are not joined through each other, all of them are compared.
+Candidates are confirmed on their full shingle sets.
 
 Documents with equal sets are one class from the start; only classes are compared.
 """
@@ -27,6 +28,11 @@ from refsync.llm.components import components
 ORDERS, DEPTH = 12, 8
 HASHES = ORDERS * DEPTH
 NEIGHBOURS = 6
+# Documents that share this many hashes of an order are one region. Those of 0.85 similarity do so
+# in some order with a probability of 0.999.
+REGION_DEPTH = 5
+# A crowded region is compared in blocks of so many classes, two blocks at a time.
+BLOCK_CLASSES = 1000
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _random.integers(0, 1 << 63, HASHES, dtype=np.uint64)
@@ -159,6 +165,59 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return saved(full.mapInArrow(check, "a binary, b binary"), "near-links")
 
 
+def link_region(sets: list[np.ndarray], roots: list, percent: int) -> list[tuple[int, int]]:
+    """Links that join all connected members of a region, given the groups known before. Members
+    whose shingles are the most common come first: the middle of a group joins it at once."""
+    sizes = np.array([len(s) for s in sets])
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles, kind="stable")
+    owner = np.repeat(np.arange(len(sets)), sizes)[order]
+    _, first, place, spread = np.unique(shingles, return_index=True, return_inverse=True, return_counts=True)
+    first, ends = np.cumsum(spread) - spread, np.cumsum(sizes)
+    _, group = np.unique(np.array(roots, object), return_inverse=True)
+    common = np.add.reduceat(spread[place], ends - sizes) / sizes
+    links = []
+    for i in np.argsort(-common):
+        if (group == group[0]).all():
+            break
+        mine = place[ends[i] - sizes[i]: ends[i]]
+        count = spread[mine]
+        met = owner[np.repeat(first[mine] - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        both = np.bincount(met, minlength=len(sets))
+        near = np.flatnonzero((100 * both >= percent * (sizes[i] + sizes - both)) & (group != group[i]))
+        for j in near.tolist():
+            if group[j] != group[i]:
+                links.append((int(i), j))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def _crowded_links(docs: DataFrame, classes: DataFrame, joined: DataFrame, orders: range, similarity: Similarity) -> DataFrame | None:
+    """Links between classes of a crowded region that are not joined yet, or None without any."""
+    width = REGION_DEPTH * 4
+    keys = F.array(*[F.struct(F.lit(i).alias("order"), F.substring("signature", i * DEPTH * 4 + 1, width).alias("prefix")) for i in orders])
+    rooted = classes.join(joined.withColumnRenamed("node", "class"), "class", "left")
+    rows = rooted.select("class", F.coalesce("root", "class").alias("root"), F.explode(keys).alias("region"))
+    crowds = rows.groupBy("region").agg(F.count("class").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
+    crowds = saved(crowds.where((F.col("size") > NEIGHBOURS + 1) & (F.col("low") != F.col("high"))).select("region", "size"), "near-crowds")
+    if not crowds.head(1):
+        return None
+    members = saved(rows.join(crowds, "region"), "near-crowd-members")
+    wanted = classes.select("class", "key").join(members.select("class").distinct(), "class")
+    sets = _shingle_sets(docs, saved(wanted, "near-crowd-wanted"), similarity.words)
+    blocks = F.ceil(F.col("size") / BLOCK_CLASSES)
+    block = F.pmod(F.xxhash64("class"), blocks)
+    pairs = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    pairs = pairs.select("region", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "class", "root").join(sets, "class")
+
+    def compare(table: pa.Table) -> pa.Table:
+        names = table.column("class").to_pylist()
+        found = link_region([np.frombuffer(s.as_py(), np.uint64) for s in table.column("shingles")], table.column("root").to_pylist(), similarity.percent)
+        return pa.table({"a": pa.array([names[i] for i, _ in found], pa.binary()), "b": pa.array([names[j] for _, j in found], pa.binary())})
+
+    return saved(pairs.groupBy("region", "one", "two").applyInArrow(compare, "a binary, b binary"), "near-crowd-links")
+
+
 def near_duplicates(docs: DataFrame, key: Column, text: Column, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row of ``docs``: ``key``, ``n_shingles``, ``component_id`` (the smallest key reachable
     by links, its own included) and ``kept`` (it is that key).
@@ -171,7 +230,8 @@ def near_duplicates(docs: DataFrame, key: Column, text: Column, similarity: Simi
     prints = saved(_fingerprints(docs, words), "near-prints")
     classes = prints.where("class is not null").groupBy("class").agg(
         F.min("key").alias("key"), F.first("n").alias("n"), F.first("signature").alias("signature"), F.first("bits").alias("bits"))
-    found = _candidates(saved(classes, "near-classes"), percent)
+    classes = saved(classes, "near-classes")
+    found = _candidates(classes, percent)
     first_keys = prints.where("class is not null").groupBy("class").agg(F.min("key").alias("key"))
     ends = found.select(F.col("a").alias("class")).union(found.select("b")).distinct()
     sets = _shingle_sets(docs, saved(first_keys.join(ends, "class"), "near-wanted"), words)
@@ -186,7 +246,14 @@ def near_duplicates(docs: DataFrame, key: Column, text: Column, similarity: Simi
     root = lambda end: joined.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
     apart = found.join(chosen, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
     apart = saved(apart.where("root_a is null or root_b is null or root_a != root_b").select("a", "b"), "near-apart")
-    joined = components(links.union(_confirmed(apart, sets, percent)))
+    links = links.union(_confirmed(apart, sets, percent))
+    joined = components(links)
+    # Most crowds are one group after a few orders.
+    for orders in (range(3), range(3, ORDERS)):
+        more = _crowded_links(docs, classes, joined, orders, similarity)
+        if more is not None:
+            links = links.union(more)
+            joined = components(links)
 
     member = first_keys.join(joined.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     member = saved(member, "near-members")

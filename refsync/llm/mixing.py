@@ -145,7 +145,8 @@ def mixed_documents(docs: DataFrame, settings: MixSettings = MixSettings(), text
     least half of it is taken. All columns are returned unchanged.
     """
     shuffle, copies = free_name(docs, "_shuffle"), free_name(docs, "_copies")
-    keyed = docs.withColumn(shuffle, F.xxhash64(F.lit(settings.seed), *[F.col(f"`{c}`") for c in docs.columns]))
+    hashable = [F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind]
+    keyed = docs.withColumn(shuffle, F.xxhash64(F.lit(settings.seed), *hashable))
     sizes = keyed.select(F.col(shuffle).alias("id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"), F.col(shuffle).alias("shuffle"))
     # Equal rows share one key; each is taken about as often, so their mean serves them all.
     passes = _mix(sizes, settings).where("size > 0").groupBy(F.col("id").alias(shuffle)).agg(F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias(copies))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refsync.llm.common import bind, free_name, saved
+from refsync.llm.common import bind, cut_text, free_name, running, saved
 
 # kind, pattern, group that holds the secret, least length of that group.
 KNOWN = [
@@ -33,10 +33,7 @@ def _matches(text: Column, place: int) -> Column:
     def located(m: Column) -> Column:
         # Where each match ends: the gaps between matches and the matches themselves, added up.
         lengths = F.zip_with(m["gaps"], m["found"], lambda gap, found: F.length(gap) + F.length(found))
-        ends = F.aggregate(
-            F.slice(lengths, 1, F.size(m["found"])), F.array(F.lit(0).cast("long")),
-            lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)),
-        )
+        ends = running(F.slice(lengths, 1, F.size(m["found"])), lambda a, b: a + b)
         return bind(ends, lambda e: F.transform(m["found"], lambda found, i: F.struct(
             (F.get(e, i + 1) - F.length(found)).cast("long").alias("start"), F.lit(place).alias("place"), F.lit(kind).alias("kind"),
             F.get(e, i + 1).cast("long").alias("end"), F.get(m["values"], i).alias("value"),
@@ -96,16 +93,17 @@ def mask_secrets(docs: DataFrame, owner: Column, repository: Column, text: str =
     """``docs`` with every reported span of ``text`` replaced by a mask; other texts, nulls
     included, and all other columns stay as they are."""
     row, spans = free_name(docs, "_row"), free_name(docs, "_spans")
-    same = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
-    found = find_secrets(docs, owner, repository, same, F.col(text)).where(F.size("spans") > 0)
-    found = saved(found.groupBy(F.col("key").alias(row)).agg(F.first("spans").alias(spans)), "secret-spans")
-
-    def add(done: Column, s: Column) -> Column:
-        gap = F.substring(F.col(text), done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)).cast("int"))
-        new = F.concat(done["text"], F.when(s["start"] >= done["at"], F.concat(gap, F.lit(MASK))).otherwise(F.lit("")))
-        return F.struct(F.greatest(done["at"], s["end"].cast("int")).alias("at"), new.alias("text"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate(F.col(spans), start, add, lambda done: F.concat(done["text"], F.substring(F.col(text), done["at"] + 1, F.length(text))))
-    joined = docs.withColumn(row, same).join(found, row, "left")
+    rows = saved(docs.withColumn(row, F.monotonically_increasing_id()), "secret-rows")
+    found = find_secrets(rows, owner, repository, F.col(row), F.col(text)).where(F.size("spans") > 0)
+    found = saved(found.select(F.col("key").alias(row), F.col("spans").alias(spans)), "secret-spans")
+
+    def between(ends: Column) -> Column:
+        # What lies between the spans; spans that overlap are one.
+        gaps = F.transform(F.col(spans), lambda s, i: F.struct(F.get(ends, i).alias("start"), s["start"].alias("end")))
+        rest = F.struct(F.element_at(ends, -1).alias("start"), F.length(text).cast("long").alias("end"))
+        return F.concat(F.filter(gaps, lambda g: g["end"] >= g["start"]), F.array(rest))
+
+    ends = running(F.transform(F.col(spans), lambda s: s["end"]), F.greatest)
+    masked = F.array_join(cut_text(F.col(text), bind(ends, between)), MASK)
+    joined = rows.join(found, row, "left")
     return joined.withColumn(text, F.when(F.col(spans).isNull(), F.col(text)).otherwise(masked)).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-KEPT_PIECES, KEPT_LENGTH = 1_000_000, 64
+# A worker keeps encodings of short pieces in about so many bytes, and begins anew beyond.
+KEPT_BYTES, KEPT_LENGTH, ENTRY_BYTES = 48 << 20, 64, 140
 ROWS = 256
 
 
@@ -41,7 +42,7 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = np.array(self.vocabulary.merge(piece.encode()), np.int32).tobytes()
         if len(piece) <= KEPT_LENGTH:
-            if len(self) >= KEPT_PIECES:
+            if len(self) * ENTRY_BYTES >= KEPT_BYTES:
                 self.clear()
             self[piece] = ids
         return ids
@@ -152,9 +153,9 @@ def encode_texts(docs: DataFrame, spec: str, text: str = "text", ids: str = "ids
     """``docs`` with ``text`` replaced by its token ``ids``.
 
     Null and empty texts have no tokens; repeated rows are each encoded; the other columns
-    pass through. ``ids`` must not be the name of another column.
+    pass through, but one that is called ``ids`` already is replaced.
     """
-    names = [c for c in docs.columns if c.lower() != text.lower()]
+    names = [c for c in docs.columns if c.lower() not in (text.lower(), ids.lower())]
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
