@@ -192,10 +192,10 @@ def link_region(sets: list[np.ndarray], roots: list, percent: int) -> list[tuple
     return links
 
 
-def _crowded_links(docs: DataFrame, classes: DataFrame, joined: DataFrame, orders: range, similarity: Similarity) -> DataFrame | None:
+def _crowded_links(docs: DataFrame, classes: DataFrame, joined: DataFrame, similarity: Similarity) -> DataFrame | None:
     """Links between classes of a crowded region that are not joined yet, or None without any."""
     width = REGION_DEPTH * 4
-    keys = F.array(*[F.struct(F.lit(i).alias("order"), F.substring("signature", i * DEPTH * 4 + 1, width).alias("prefix")) for i in orders])
+    keys = F.array(*[F.struct(F.lit(i).alias("order"), F.substring("signature", i * DEPTH * 4 + 1, width).alias("prefix")) for i in range(ORDERS)])
     rooted = classes.join(joined.withColumnRenamed("node", "class"), "class", "left")
     rows = rooted.select("class", F.coalesce("root", "class").alias("root"), F.explode(keys).alias("region"))
     crowds = rows.groupBy("region").agg(F.count("class").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
@@ -243,19 +243,17 @@ def near_duplicates(docs: DataFrame, key: Column, text: Column, similarity: Simi
     chosen = saved(chosen.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "near-chosen")
     links = _confirmed(chosen, sets, percent)
     joined = components(links)
+    crowded = _crowded_links(docs, classes, joined, similarity)
     root = lambda end: joined.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
     apart = found.join(chosen, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
     apart = saved(apart.where("root_a is null or root_b is null or root_a != root_b").select("a", "b"), "near-apart")
-    links = links.union(_confirmed(apart, sets, percent))
-    joined = components(links)
-    # Most crowds are one group after a few orders.
-    for orders in (range(3), range(3, ORDERS)):
-        more = _crowded_links(docs, classes, joined, orders, similarity)
-        if more is not None:
-            links = links.union(more)
-            joined = components(links)
+    # The links found since then join groups, not documents: a much smaller graph.
+    late = _confirmed(apart, sets, percent) if crowded is None else _confirmed(apart, sets, percent).union(crowded)
+    late = late.join(root("a"), "a", "left").join(root("b"), "b", "left").select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))
+    groups = components(late).select(F.col("node").alias("root"), F.col("root").alias("group"))
 
     member = first_keys.join(joined.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    member = member.join(groups, "root", "left").withColumn("root", F.coalesce("group", "root"))
     member = saved(member, "near-members")
     least = member.groupBy("root").agg(F.min("key").alias("component_id"))
     named = saved(member.join(saved(least, "near-roots"), "root").select("class", "component_id"), "near-named")
