@@ -434,24 +434,34 @@ def app_payloads(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.col("_a").isNull(), F.lit("DELETE"))
         .when(differ, F.lit("PUT"))
     )
-    is_delete = method == "DELETE"
-
-    def pick(c: str, null_on_delete: bool = True) -> Column:
-        value = F.when(is_delete, F.col(f"_b_{c}")).otherwise(F.col(c))
-        return (F.when(~is_delete, value) if null_on_delete else value).alias(c)
-
+    # An account that was deleted and added again is still the one the API knows, so changes and
+    # deletions name it by the id and version it was fetched with.
     return joined.select(
         method.alias("method"),
         "user_name",
-        F.when(method == "POST", F.lit(None).cast("long")).otherwise(pick("user_id", False)).alias("user_id"),
-        pick("version", False),
-        pick("email"),
-        pick("requires_progress"),
-        pick("organisation"),
-        pick("role"),
+        F.when(method != "POST", F.col("_b_user_id")).alias("user_id"),
+        F.when(method == "POST", F.col("version")).otherwise(F.col("_b_version")).alias("version"),
+        *[F.when(method != "DELETE", F.col(c)).alias(c) for c in ("email", "requires_progress", "organisation", "role")],
     ).where(F.col("method").isNotNull())
 
 
+# Members of each request's body, in order, and the columns they come from.
+_VALUES = {"userName": "user_name", "email": "email", "requiresProgress": "requires_progress", "organisation": "organisation", "role": "role"}
+_KNOWN = {"version": "version", "userId": "user_id"}
+REQUEST_BODIES = {"POST": _VALUES, "DELETE": _KNOWN, "PUT": _KNOWN | _VALUES}
+
+
+def api_requests(payloads: DataFrame) -> DataFrame:
+    """Account changes as ``step, method, path, body, user_name``: the path is relative to the API's
+    account address, the body one JSON object, and ``step`` the order of sending."""
+    method, body, step = F.col("method"), F.lit(None).cast("string"), F.lit(None).cast("int")
+    for number, (name, members) in enumerate(REQUEST_BODIES.items(), start=1):
+        text = F.to_json(F.struct(*[F.col(c).alias(member) for member, c in members.items()]), {"ignoreNullFields": "false"})
+        body, step = F.when(method == name, text).otherwise(body), F.when(method == name, number).otherwise(step)
+    path = F.when(method == "POST", "").otherwise(F.concat(F.lit("/"), F.col("user_id").cast("string")))
+    return payloads.select(step.alias("step"), "method", path.alias("path"), body.alias("body"), "user_name")
+
+
 # ----------------------------------------------------------------------------------------
 # Cross-store views
 # ----------------------------------------------------------------------------------------

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refsync.operators import accounts as A
+from refsync.operators.diff import ADDED, DELETED, UPDATED, diff_tables
 from refsync.operators.ordering import number_rows
 from refsync.session import new_work_root
 from refsync.sinks import files
 from refsync.sinks.store import TableStore
+from refsync.sources.files import read_account_index, read_account_responses
 from refsync.sources.tables import Tables
 
 # The second sweep of the account API began on this day (UTC); rows fetched before it form
@@ -108,8 +110,9 @@ def orphan_memberships(spark: SparkSession, root: str) -> DataFrame:
     return A.orphan_memberships(t.db_users, t.db_members, t.db_roles)
 
 
-def db_after_edits(t: Tables) -> DataFrame:
-    sets = A.db_role_sets(t.db_users, t.db_members, t.db_roles)
+def db_after_edits(t: Tables, sets: DataFrame | None = None) -> DataFrame:
+    """Role sets after the database edits; ``sets`` are the present ones, if they are at hand."""
+    sets = A.db_role_sets(t.db_users, t.db_members, t.db_roles) if sets is None else sets
     starts = t.db_users.select(F.lit("db").alias("store"), F.col("usename").alias("user_name"))
     classified = A.classify_edits(_edits(t, "db"), starts)
     return A.apply_db_edits(t.db_users, sets, classified)
@@ -126,9 +129,9 @@ def db_grant_plan(spark: SparkSession, root: str) -> DataFrame:
     """Revoke and grant statements that move memberships to their requested state, also
     written as statement text, revokes before grants per user."""
     t = Tables(spark, root)
-    before = A.db_role_sets(t.db_users, t.db_members, t.db_roles)
-    plan = A.grant_plan(before, db_after_edits(t))
     store = TableStore(spark, new_work_root(spark, "grant-plan"))
+    before = store.write("role_sets", A.db_role_sets(t.db_users, t.db_members, t.db_roles), "present role sets")
+    plan = A.grant_plan(before, db_after_edits(t, before))
     written = store.write("grant_plan", plan, "grant plan")
     files.write_grant_statements(written, f"{store.root}/grant_statements")
     return written
@@ -183,23 +186,45 @@ def app_account_changes(spark: SparkSession, root: str, split: dt.datetime = SEC
     return A.app_changes(before, A.app_snapshot(responses))
 
 
+def _app_payloads(t: Tables, store: TableStore) -> DataFrame:
+    """The account changes that the application edits ask for, written to ``store``."""
+    before = store.write("app_accounts_before", A.normalize_app_accounts(A.app_snapshot(t.app_accounts))[0], "fetched accounts")
+    classified = A.classify_edits(_edits(t, "app"), before.select(F.lit("app").alias("store"), "user_name"))
+    return store.write("app_payloads", A.app_payloads(before, A.apply_app_edits(before, classified)), "account changes")
+
+
 def app_account_payloads(spark: SparkSession, root: str) -> DataFrame:
     """API requests from the fetched to the edited accounts, also written as JSON lines in
     the order creates, deletes, updates."""
-    t = Tables(spark, root)
-    before, _ = A.normalize_app_accounts(A.app_snapshot(t.app_accounts))
-    starts = before.select(F.lit("app").alias("store"), "user_name")
-    classified = A.classify_edits(_edits(t, "app"), starts)
-    after = A.apply_app_edits(before, classified)
-    payloads = A.app_payloads(before, after)
     store = TableStore(spark, new_work_root(spark, "app-payloads"))
-    written = store.write("app_payloads", payloads, "account API requests")
+    written = _app_payloads(Tables(spark, root), store)
     rank = F.when(F.col("method") == "POST", 1).when(F.col("method") == "DELETE", 2).otherwise(3)
     # An update sets every field, so a cleared one must be in its body.
     files.write_json_lines(written, f"{store.root}/requests", [rank, F.col("user_name")], with_nulls=F.col("method") == "PUT")
     return written
 
 
+def app_account_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The account changes as requests that the account API accepts, also written as JSON lines of
+    method, path and body in the order of sending."""
+    store = TableStore(spark, new_work_root(spark, "app-requests"))
+    requests = store.write("requests", A.api_requests(_app_payloads(Tables(spark, root), store)), "account API requests")
+    files.write_json_lines(requests, f"{store.root}/to_send", [F.col("step"), F.col("user_name")], fields=["method", "path", "body"])
+    return requests
+
+
+def indexed_accounts(spark: SparkSession, index_folder: str, response_folder: str) -> tuple[DataFrame, DataFrame]:
+    """The accounts that the API's index lists, each with its own response, exactly as answered, and
+    the listed links that answer nothing. Responses that the index does not list are ignored."""
+    listed = read_account_index(spark, index_folder)
+    answered = read_account_responses(spark, response_folder).where(F.col("properties").isNotNull()).dropDuplicates(["href"])
+    followed = listed.join(answered, "href", "left")
+    names = {"version": "version", "userId": "user_id", "userName": "user_name", "email": "email", "requiresProgress": "requires_progress", "organisation": "organisation", "role": "role"}
+    accounts = followed.where(F.col("properties").isNotNull()).select("href", *[F.col(f"properties.{member}").alias(c) for member, c in names.items()])
+    store = TableStore(spark, new_work_root(spark, "account-index"))
+    return accounts, store.write("dead_links", followed.where(F.col("properties").isNull()).select("href"), "listed accounts without a response")
+
+
 # ----------------------------------------------------------------------------------------
 # Across stores
 # ----------------------------------------------------------------------------------------
@@ -209,6 +234,23 @@ def identity_audit(spark: SparkSession, root: str) -> DataFrame:
     return A.identity_audit(t.login_users, t.db_users, A.app_snapshot(t.app_accounts))
 
 
+def account_edit_run(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all requested edits to the three account stores, write what each of them is to be sent,
+    and report every account that was added ('a'), changed ('u') or removed ('d')."""
+    start = A.login_accounts(Tables(spark, root).login_users).select("username", "password", "roles")
+    after = login_account_update(spark, root).withColumn("roles", A.login_roles(F.col("roles")))
+    login = diff_tables(start, after, ["username"]).select(F.lit("login").alias("store"), F.col("username").alias("user_name"), "change")
+
+    def changed(store: str, rows: DataFrame, added, removed) -> DataFrame:
+        # Several statements or requests for one name are one change of the account.
+        sides = rows.groupBy("user_name").agg(F.bool_and(added).alias("_a"), F.bool_and(removed).alias("_d"))
+        return sides.select(F.lit(store).alias("store"), "user_name", F.when(F.col("_a"), ADDED).when(F.col("_d"), DELETED).otherwise(UPDATED).alias("change"))
+
+    db = changed("db", db_grant_plan(spark, root), F.col("action") == "grant", F.col("action") == "revoke")
+    app = changed("app", app_account_payloads(spark, root), F.col("method") == "POST", F.col("method") == "DELETE")
+    return login.unionByName(db).unionByName(app)
+
+
 def latest_edit_per_account(spark: SparkSession, root: str) -> DataFrame:
     """The most recently requested edit per store and account name."""
     return A.latest_edit_per_account(Tables(spark, root).account_edits)
