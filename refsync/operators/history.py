@@ -115,6 +115,19 @@ def history_from_snapshots(snapshots: DataFrame, keys: Sequence[str], columns: S
     )
 
 
+def extend_history(history: DataFrame, snapshots: DataFrame, keys: Sequence[str], columns: Sequence[str], done: int, last: int, seq: str = "seq") -> DataFrame:
+    """``history``, which holds revisions 1 to ``done``, after committing the snapshots up to ``last``
+    in turn. ``snapshots`` holds those after ``done`` only; with ``done`` 0 the history is new."""
+    current = history.where("rev_expired is null")
+    base = current.select(*columns, F.lit(done).cast("int").alias(seq))
+    spans = history_from_snapshots(base.unionByName(snapshots.select(*columns, F.col(seq).cast("int").alias(seq))), keys, columns, seq, last)
+    # What held at the start keeps the revision that created it.
+    first = current.select(*keys, F.col("rev_created").alias("_first"))
+    created = F.when(F.col("rev_created") == done, F.col("_first")).otherwise(F.col("rev_created"))
+    grown = spans.join(first, list(keys), "left").select(*columns, created.alias("rev_created"), "rev_expired")
+    return history.where("rev_expired is not null").select(*columns, "rev_created", "rev_expired").unionByName(grown)
+
+
 def snapshot_changes(snapshots: DataFrame, keys: Sequence[str], columns: Sequence[str], seq: str = "seq",
                      last_seq: int | None = None, code: str = "change") -> DataFrame:
     """Per key, the change from each snapshot to the next: rows ``keys..., seq, change``

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refsync.operators.diff import symmetric_difference, tables_differ
-from refsync.operators.history import as_of, commit_revision, history_from_snapshots, next_revision, restore_revision, snapshot_changes
+from refsync.operators.history import as_of, commit_revision, extend_history, next_revision, restore_revision, snapshot_changes
 from refsync.plans import layers as L
 from refsync.plans import workflow as W
 from refsync.schema import CONCORDANCE_COLUMNS, MESHBLOCK_COLUMNS
@@ -144,6 +144,8 @@ def detect_changed_layers(spark: SparkSession, root: str) -> DataFrame:
     """Per layer, whether staging differs from production at all (distinct rows, nulls equal)."""
     t = Tables(spark, root)
     mb = tables_differ(t.mb_prod.select(*MESHBLOCK_COLUMNS), L.stage_meshblock(t.mb_drop).rows)
+    if L.newest_delivery(t.drop_files) is None:  # the concordance is not staged
+        return mb.select(F.lit("meshblock").alias("layer"), "changed")
     conc = tables_differ(
         L.published_concordance(t.concordance_history),
         L.stage_concordance(t.concordance_drops, t.drop_files).rows.select(*CONCORDANCE_COLUMNS),
@@ -157,7 +159,8 @@ def layer_symmetric_difference(spark: SparkSession, root: str) -> DataFrame:
     """Distinct concordance rows found only in production ('dest') or only in staging ('staged')."""
     t = Tables(spark, root)
     staged = L.stage_concordance(t.concordance_drops, t.drop_files).rows
-    return symmetric_difference(L.published_concordance(t.concordance_history), staged.select(*CONCORDANCE_COLUMNS))
+    found = symmetric_difference(L.published_concordance(t.concordance_history), staged.select(*CONCORDANCE_COLUMNS))
+    return found if L.newest_delivery(t.drop_files) else found.where(F.lit(False))
 
 
 def staging_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -210,15 +213,33 @@ def restore_concordance_revision(spark: SparkSession, root: str, revision: int =
     return ws.store.write(name, restored, f"revision {revision} restored", revision=number, restored=revision)
 
 
-def rebuild_history_from_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Publish every complete delivery in date order as revisions 1, 2, ..., computed in one
-    pass and written to a new location, never over the published history."""
-    t = Tables(spark, root)
-    count = complete_deliveries(t.drop_files).count()
-    snapshots = L.stage_all_deliveries(t.concordance_drops, t.drop_files)
-    history = history_from_snapshots(snapshots, ["meshblock"], CONCORDANCE_COLUMNS, "seq", count)
-    store = W.TableStore(spark, new_work_root(spark, "rebuild"))
-    return store.write("concordance_history_rebuilt", history, f"rebuilt from {count} deliveries", revisions=count)
+def rebuild_history_from_deliveries(spark: SparkSession, root: str, work_root: str | None = None, at_once: int = 24) -> DataFrame:
+    """Publish every complete delivery in date order as revisions 1, 2, ..., in a history of its
+    own, never over the published one.
+
+    ``at_once`` deliveries are worked out in one pass and committed together. A run that stopped
+    is continued after the last committed revision when it is given the same ``work_root``; if an
+    older delivery has landed since, so that the revisions' numbers no longer fit, it starts anew.
+    """
+    t, name = Tables(spark, root), "concordance_history_rebuilt"
+    store = W.TableStore(spark, work_root or new_work_root(spark, "rebuild"))
+    # One name per delivery, in order.
+    files = [r["path"] for r in complete_deliveries(t.drop_files).orderBy("seq").select("path").collect()]
+    latest = store.latest(name)
+    done = latest.details["revisions"] if latest else 0
+    if latest and latest.details["deliveries"] != files[:done]:
+        done = 0
+    columns = ", ".join(f"{c} string" for c in CONCORDANCE_COLUMNS)
+    history = store.read(name) if done else spark.createDataFrame([], f"{columns}, rev_created long, rev_expired long")
+    if not files:
+        return store.write(name, history, "no complete delivery", revisions=0, deliveries=[])
+    while done < len(files):
+        last = min(done + at_once, len(files))
+        snapshots = L.stage_all_deliveries(t.concordance_drops, t.drop_files, range(done + 1, last + 1))
+        grown = extend_history(history, snapshots, ["meshblock"], CONCORDANCE_COLUMNS, done, last)
+        history = store.write(name, grown, f"deliveries {done + 1} to {last}", revisions=last, deliveries=files[:last])
+        done = last
+    return history
 
 
 def delivery_drift(spark: SparkSession, root: str) -> DataFrame:

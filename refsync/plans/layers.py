@@ -261,12 +261,14 @@ def stage_concordance(drops: DataFrame, listing: DataFrame) -> Staged:
     return stage_lines(delivery_lines(drops, newest_delivery(listing)))
 
 
-def stage_all_deliveries(drops: DataFrame, listing: DataFrame) -> DataFrame:
-    """Every complete delivery staged by the same rules, tagged with its number ``seq`` in
-    date order."""
+def stage_all_deliveries(drops: DataFrame, listing: DataFrame, numbers: range | None = None) -> DataFrame:
+    """Every complete delivery, or those with the given ``numbers``, staged by the same rules and
+    tagged with its number ``seq`` in date order."""
     chosen = complete_deliveries(listing).select(
         F.col("file_name").alias("delivery_file"), F.col("drop_date").alias("delivery_date"), "seq"
     )
+    if numbers is not None:
+        chosen = chosen.where(F.col("seq").between(numbers.start, numbers.stop - 1))
     return staged_concordance_rows(lines_of_deliveries(drops, chosen), ["seq"])
 
 

@@ -1,13 +1,13 @@
 """The account edit feed: apply edits as they arrive and keep every store's account list
 current, placing late edits by their request time.
 
-Each micro-batch appends its edits to the received-edits folder (one sub-folder per batch,
-rewritten whole on a replay), then re-decides only the accounts the batch touches: all
-edits received so far for those names are classified again in request order, so an edit
-that arrives late is placed before later ones and their outcomes change accordingly.
+Accounts are kept in hash buckets of their key, and so are the edits received so far and the
+accounts each store began with. A micro-batch adds its edits (one sub-folder per batch, rewritten
+whole on a replay), then re-decides only the accounts it touches, and reads only their buckets:
+all edits of those names are classified again in request order, so an edit that arrives late
+is placed before later ones and their outcomes change accordingly.
 
-The account list is kept in hash buckets of the account key. A batch rewrites only the
-buckets its edits touch, into a new folder, and commits one log row that lists the folder
+A batch rewrites only the buckets of the account list that its edits touch, into a new folder, and commits one log row that lists the folder
 of every bucket (new ones for touched buckets, the previous ones for the rest), so readers
 switch to the new list at once and a replayed batch is recognised and skipped.
 """
@@ -35,6 +35,10 @@ def bucket_of(buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(*[F.col(k) for k in KEY]), F.lit(buckets)).cast("int")
 
 
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
+
 def _last_batch(store: TableStore) -> int:
     entry = store.latest(ACCOUNTS)
     return -1 if entry is None else int(entry.details.get("batch_id", -1))
@@ -49,6 +53,14 @@ def received_folder(store: TableStore) -> str:
     return f"{store.root}/received_edits"
 
 
+def starting_folder(store: TableStore) -> str:
+    return f"{store.root}/starting_accounts"
+
+
+def _write_by_bucket(rows: DataFrame, folder: str) -> None:
+    rows.withColumn("bucket", bucket_of()).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
+
+
 def _read_parts(spark: SparkSession, locations: list[str]) -> DataFrame:
     if not locations:
         return spark.createDataFrame([], SCHEMA)
@@ -61,7 +73,7 @@ def _write_buckets(spark: SparkSession, store: TableStore, rows: DataFrame, touc
     sub-folder per bucket, and commit the bucket list: touched buckets point at the new
     folder (or are gone when empty), the others keep their previous folder."""
     folder = f"{store.root}/{ACCOUNTS}/v-{uuid.uuid4().hex}"
-    rows.withColumn("bucket", bucket_of()).repartition("bucket").write.partitionBy("bucket").parquet(folder)
+    _write_by_bucket(rows, folder)
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -75,16 +87,21 @@ def _write_buckets(spark: SparkSession, store: TableStore, rows: DataFrame, touc
     store.commit(ACCOUNTS, folder, comment, batch_id=batch_id, parts={str(b): v for b, v in parts.items()})
 
 
-def process_batch(spark: SparkSession, store: TableStore, starting: DataFrame, batch: DataFrame, batch_id: int) -> None:
+def process_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch_id: int) -> None:
     if batch_id <= _last_batch(store):
         return
-    batch.write.mode("overwrite").parquet(f"{received_folder(store)}/batch={batch_id}")
-    received = spark.read.parquet(received_folder(store)).where(F.col("batch") <= batch_id).drop("batch")
     touched = batch.select(*KEY).distinct()
     # At most one row per bucket, so the set of touched buckets is bounded by BUCKETS.
     touched_buckets = {r[0] for r in touched.select(bucket_of()).distinct().collect()}
-    edits = received.join(touched, KEY, "left_semi")
-    starts = starting.join(touched, KEY, "left_semi")
+    if not touched_buckets:
+        return
+    _write_by_bucket(batch, f"{received_folder(store)}/batch={batch_id}")
+    # Filters on the folders' own columns: files of other buckets are not read.
+    of_these = F.col("bucket").isin(sorted(touched_buckets))
+    received = spark.read.schema(f"{_ddl(batch)}, batch long, bucket int").parquet(received_folder(store))
+    edits = received.where(of_these & (F.col("batch") <= batch_id)).drop("batch", "bucket").join(touched, KEY, "left_semi")
+    started = spark.read.schema(f"{SCHEMA}, bucket int").parquet(starting_folder(store))
+    starts = started.where(of_these).select(*KEY).join(touched, KEY, "left_semi")
     classified = A.classify_edits(edits, starts)
     last = classified.where(F.col("outcome") != A.IGNORED).groupBy(*KEY).agg(
         F.max_by("outcome", A.edit_order()).alias("_last")
@@ -105,9 +122,10 @@ def start_edit_feed(spark: SparkSession, edit_stream: DataFrame, starting: DataF
     (``store, user_name``) the stores hold before any edit."""
     if store.latest(ACCOUNTS) is None:
         first = starting.select(*KEY).where(F.col("user_name").isNotNull()).distinct()
+        _write_by_bucket(first, starting_folder(store))
         _write_buckets(spark, store, first, set(range(BUCKETS)), {}, "starting accounts", -1)
     writer = edit_stream.writeStream.foreachBatch(
-        lambda batch, batch_id: process_batch(spark, store, starting, batch, batch_id)
+        lambda batch, batch_id: process_batch(spark, store, batch, batch_id)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -6,6 +6,9 @@ import random
 import pytest
 
 from refsync.operators import history as H
+from refsync.plans import imports
+from refsync.sinks.store import TableStore
+from tests.conftest import data_dir
 
 COLUMNS = ["code", "ta", "ward"]
 DDL = "code string, ta string, ward string, rev_created long, rev_expired long"
@@ -67,3 +70,23 @@ def test_a_restored_revision_reads_as_the_old_one(spark, rows):
         assert sorted((r[:4] for r in held(new, revision)), key=str) == sorted((r[:4] for r in held(rows, revision)), key=str)
     again = H.restore_revision(spark.createDataFrame(new, DDL), "code", COLUMNS, number, number + 1)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(new, key=str)  # nothing left to restore
+
+
+def test_a_stopped_rebuild_continues_to_the_same_history(spark, tmp_path, monkeypatch):
+    folder = data_dir("sf0.001")
+    want = sorted((tuple(r) for r in imports.rebuild_history_from_deliveries(spark, folder).collect()), key=str)
+    write, written = TableStore.write, []
+
+    def stop_after_one(self, *args, **details):
+        if written:
+            raise KeyboardInterrupt
+        written.append(details["revisions"])
+        return write(self, *args, **details)
+
+    monkeypatch.setattr(TableStore, "write", stop_after_one)
+    with pytest.raises(KeyboardInterrupt):
+        imports.rebuild_history_from_deliveries(spark, folder, str(tmp_path), at_once=1)
+    monkeypatch.setattr(TableStore, "write", write)
+    again = imports.rebuild_history_from_deliveries(spark, folder, str(tmp_path), at_once=2)
+    assert written == [1] and sorted(map(tuple, again.collect()), key=str) == want
+    assert TableStore(spark, str(tmp_path)).log("concordance_history_rebuilt").count() > 2

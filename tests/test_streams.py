@@ -95,5 +95,5 @@ def test_edit_feed_places_late_edits_by_request_time(spark):
     feed.start_edit_feed(spark, stream, starting, store, os.path.join(work, "checkpoint")).awaitTermination()
     assert sorted(tuple(r) for r in feed.current_accounts(store).collect()) == [("db", "old")]
     version = store.latest(feed.ACCOUNTS).version
-    feed.process_batch(spark, store, starting, spark.createDataFrame(batches[2], EDITS), 2)
+    feed.process_batch(spark, store, spark.createDataFrame(batches[2], EDITS), 2)
     assert store.latest(feed.ACCOUNTS).version == version
