@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-# A worker keeps encodings of short pieces in about so many bytes, and begins anew beyond.
-KEPT_BYTES, KEPT_LENGTH, ENTRY_BYTES = 48 << 20, 64, 140
+# A worker keeps encodings of short pieces, those last used, in about so many bytes.
+KEPT_BYTES, KEPT_LENGTH, ENTRY_BYTES = 96 << 20, 64, 140
 ROWS = 256
 
 
@@ -34,15 +34,20 @@ def _byte_characters() -> list[str]:
 
 
 class _Pieces(dict):
-    """Packed token ids by piece, encoded on first use."""
+    """Packed token ids by piece, encoded on first use. When half of the space is full, pieces that
+    are not used again by the time the other half is full are forgotten."""
 
     def __init__(self, vocabulary: "Vocabulary"):
         self.vocabulary = vocabulary
+        self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.vocabulary.merge(piece.encode()), np.int32).tobytes()
+        ids = self.earlier.get(piece)
+        if ids is None:
+            ids = np.array(self.vocabulary.merge(piece.encode()), np.int32).tobytes()
         if len(piece) <= KEPT_LENGTH:
-            if len(self) * ENTRY_BYTES >= KEPT_BYTES:
+            if 2 * len(self) * ENTRY_BYTES >= KEPT_BYTES:
+                self.earlier = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
