@@ -15,7 +15,7 @@ from refsync.operators.ordering import number_rows
 from refsync.session import new_work_root
 from refsync.sinks import files
 from refsync.sinks.store import TableStore
-from refsync.sources.files import read_account_index, read_account_responses
+from refsync.sources.files import live_responses, read_account_index, read_account_responses
 from refsync.sources.tables import Tables
 
 # The second sweep of the account API began on this day (UTC); rows fetched before it form
@@ -217,12 +217,11 @@ def indexed_accounts(spark: SparkSession, index_folder: str, response_folder: st
     """The accounts that the API's index lists, each with its own response, exactly as answered, and
     the listed links that answer nothing. Responses that the index does not list are ignored."""
     listed = read_account_index(spark, index_folder)
-    answered = read_account_responses(spark, response_folder).where(F.col("properties").isNotNull()).dropDuplicates(["href"])
-    followed = listed.join(answered, "href", "left")
+    live = live_responses(listed, read_account_responses(spark, response_folder)).dropDuplicates(["href"])
     names = {"version": "version", "userId": "user_id", "userName": "user_name", "email": "email", "requiresProgress": "requires_progress", "organisation": "organisation", "role": "role"}
-    accounts = followed.where(F.col("properties").isNotNull()).select("href", *[F.col(f"properties.{member}").alias(c) for member, c in names.items()])
+    accounts = live.select("href", *[F.col(f"properties.{member}").alias(c) for member, c in names.items()])
     store = TableStore(spark, new_work_root(spark, "account-index"))
-    return accounts, store.write("dead_links", followed.where(F.col("properties").isNull()).select("href"), "listed accounts without a response")
+    return accounts, store.write("dead_links", listed.join(live, "href", "left_anti"), "listed accounts without a response")
 
 
 # ----------------------------------------------------------------------------------------
