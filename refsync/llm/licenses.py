@@ -28,11 +28,20 @@ SENTENCES = {
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
     "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-names",
+    "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-names",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
     "this is free and unencumbered software released into the public domain": "unlicense-notice",
     "this source code form is subject to the terms of the mozilla public license v": "mpl2-notice",
     "licensed under cc by sa 4 0": "cc-by-sa-notice",
     "licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa-notice",
+    "apache license version 2 0 january 2004": "apache-title",
+    "apache license version 2 0 january 2004 http": "apache-title",
+    "mozilla public license version 2 0": "mpl2-title",
+    "gnu general public license version 2 june 1991": "GPL-2-title",
+    "gnu general public license version 3 29 june 2007": "GPL-3-title",
+    "gnu lesser general public license version 2 1 february 1999": "LGPL-2.1-title",
+    "gnu lesser general public license version 3 29 june 2007": "LGPL-3-title",
+    "gnu affero general public license version 3 19 november 2007": "AGPL-3-title",
 }
 
 # The usual header of the GNU licences; before the version stands a semicolon or a comma.
@@ -42,8 +51,11 @@ for _name, _kind, _version in GNU:
     _later = f"either version {_version} of the license or at your option any later version"
     SENTENCES |= {_terms: f"{_name}-terms", _later: f"later-than-{_version.replace(' ', '.')}", f"{_terms} {_later}": f"{_name}-{_version.replace(' ', '.')}-notice"}
 
-# What may stand before a notice in its sentence.
-LEAD_IN = r"^(this|the) (file|work|program|software|project|package|library|code|source code|document) is "
+# What may stand before a notice in its sentence; the third BSD clause names any organisation.
+LEAD_IN = r"^(?:(?:this|the) (?:file|work|program|software|project|package|library|code|source code|document) is |neither the name of .*(?=nor the names of its contributors ))"
+
+# A machine-readable statement, up to the end of its line.
+TAG = r"(?i)SPDX-License-Identifier:[ \t]*([^\r\n]+)"
 
 # Licence and the sentences that state it, in order.
 RULES = [
@@ -59,11 +71,16 @@ RULES = [
     ("Unlicense", ["unlicense-notice"]),
     ("MPL-2.0", ["mpl2-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
+    ("Apache-2.0", ["apache-title"]),
+    ("MPL-2.0", ["mpl2-title"]),
 ]
 for _name, _, _version in GNU:
     _number = _version.replace(" ", ".") if " " in _version else f"{_version}.0"
     _short = _version.replace(" ", ".")
-    RULES += [(f"{_name}-{_number}-or-later", [f"{_name}-terms", f"later-than-{_short}"]), (f"{_name}-{_number}-or-later", [f"{_name}-{_short}-notice"])]
+    _headers = [[f"{_name}-terms", f"later-than-{_short}"], [f"{_name}-{_short}-notice"]]
+    RULES += [(f"{_name}-{_number}-or-later", header) for header in _headers]
+    # A whole licence text shows the header as a model for others; it is no notice there.
+    RULES += [(f"{_name}-{_number}", [f"{_name}-{_short}-title", *header]) for header in ([], *_headers)]
 
 
 def licence_sentences(text: Column) -> Column:
@@ -83,21 +100,29 @@ def licence_sentences(text: Column) -> Column:
 
 def match_rules(ids: Column) -> Column:
     """Licences whose sentences follow one another in ``ids``, each once, in rule order. The
-    sentences of a longer rule do not count again for a rule that it begins with."""
+    sentences of a longer rule do not count again for a rule that is part of it."""
     line = F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" "))
     hits = []
     for name, rule in RULES:
         rest = line
         for _, longer in RULES:
-            if len(longer) > len(rule) and longer[:len(rule)] == rule:
+            if len(longer) > len(rule) and any(longer[i:i + len(rule)] == rule for i in range(len(longer))):
                 rest = F.replace(rest, F.lit(f" {' '.join(longer)} "), F.lit("  "))
         hits.append(F.when(rest.contains(f" {' '.join(rule)} "), F.lit(name)))
     return F.array_distinct(F.filter(F.array(*hits), lambda x: x.isNotNull()))
 
 
+def tagged_licenses(text: Column) -> Column:
+    """Identifiers stated by licence tags, as written; exceptions after WITH are left out."""
+    first = lambda part: F.regexp_extract(part, r"^[( \t]*([A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?)", 1)
+    stated = F.transform(F.regexp_extract_all(text, F.lit(TAG), F.lit(1)), lambda e: F.transform(F.split(e, r"[ \t](?:AND|OR)[ \t]", -1), first))
+    return F.filter(F.flatten(stated), lambda x: x != "")
+
+
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row of ``docs``: its key, the licence ``sentences`` found and the ``licenses`` they
-    state. Null, empty and unlicensed texts get empty lists; repeated rows are each returned;
+    """Per row of ``docs``: its key, the licence ``sentences`` found and the ``licenses`` that
+    they and licence tags state, each once. Null, empty and unlicensed texts get empty lists; repeated rows are each returned;
     other columns are ignored."""
-    rows = docs.select(F.col(key), licence_sentences(F.coalesce(F.col(text), F.lit(""))).alias("sentences"))
-    return rows.withColumn("licenses", match_rules(F.col("sentences")))
+    whole = F.coalesce(F.col(text), F.lit(""))
+    rows = docs.select(F.col(key), licence_sentences(whole).alias("sentences"), tagged_licenses(whole).alias("_tagged"))
+    return rows.withColumn("licenses", F.array_distinct(F.concat(match_rules(F.col("sentences")), "_tagged"))).drop("_tagged")
