@@ -14,7 +14,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,6 +27,9 @@ from refsync.session import new_work_root
 CHUNK = 1 << 20
 ARCHIVE = 1 << 28
 MIN_REVISIT = 100
+# Records that stand for a page; descriptions, requests and the like are passed over.
+PAGES = {"response", "resource", "conversion", "revisit"}
+OWN_KEY = "urn:record:"
 RECORDS = "key string, uri string, record_type string, refers_to string, chunk long, data binary, bytes long, digest string, last boolean"
 
 
@@ -55,7 +58,7 @@ def plan_records(pages: DataFrame, key: str, uri: str, payload: str) -> DataFram
 
 def _header(row: dict, now: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row['bytes']}\r\n\r\n"
-    name = lambda key: f"<urn:record:{'' if key is None else quote(key, safe='')}>"
+    name = lambda key: f"<{OWN_KEY}{'' if key is None else quote(key, safe='')}>"
     revisit = row["refers_to"] is not None
     fields = {
         "WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": name(row["key"]), "WARC-Date": now,
@@ -114,9 +117,9 @@ def _fields(stream) -> dict[str, str] | None:
     first = stream.readline()
     if not first:
         return None
-    fields = {"": first.decode().strip()}
+    fields = {"": first.decode(errors="replace").strip()}
     while (line := stream.readline()).strip():
-        name, _, value = line.decode().partition(":")
+        name, _, value = line.decode(errors="replace").partition(":")
         fields[name.strip().lower()] = value.strip()
     return fields
 
@@ -140,30 +143,41 @@ class _Limited:
         return line
 
 
+def _key(name: str | None) -> str | None:
+    """The key that a record identifier was written for; identifiers of other writers as they are."""
+    name = (name or "").strip("<>")
+    return (unquote(name[len(OWN_KEY):]) if name.startswith(OWN_KEY) else name) or None
+
+
 def _records(stream) -> Iterator[dict]:
     while (fields := _fields(stream)) is not None:
-        block = _Limited(stream, int(fields["content-length"]))
-        http = _fields(block) or {}
-        key = lambda name: (fields.get(name) or "").removeprefix("<urn:record:").removesuffix(">") or None
-        row = {"key": key("warc-record-id"), "uri": fields.get("warc-target-uri"), "record_type": fields["warc-type"], "refers_to": key("warc-refers-to")}
-        if row["record_type"] == "revisit":
-            digest = fields["warc-payload-digest"].removeprefix("sha256:")
-            yield row | {"chunk": 0, "data": None, "bytes": int(http["content-length"]), "digest": digest, "last": True}
-        else:
-            digest, done, chunk = hashlib.sha256(), 0, 0
-            while chunk == 0 or block.left:
-                data = block.read(CHUNK) if block.left else b""
-                digest.update(data)
-                done += len(data)
-                yield row | {"chunk": chunk, "data": data, "bytes": done, "digest": digest.hexdigest(), "last": not block.left}
-                chunk += 1
+        block, kind = _Limited(stream, int(fields["content-length"])), fields["warc-type"]
+        if kind in PAGES:
+            http = _fields(block) or {} if fields.get("content-type", "").lower().startswith("application/http") else {}
+            row = {"key": _key(fields.get("warc-record-id")), "uri": fields.get("warc-target-uri"), "record_type": kind, "refers_to": _key(fields.get("warc-refers-to"))}
+            if kind == "revisit":
+                size, digest = http.get("content-length", ""), fields.get("warc-payload-digest")
+                yield row | {"chunk": 0, "data": None, "bytes": int(size) if size.isdecimal() else None, "digest": digest and digest.removeprefix("sha256:"), "last": True}
+            else:
+                digest, done, chunk = hashlib.sha256(), 0, 0
+                while chunk == 0 or block.left:
+                    data = block.read(CHUNK) if block.left else b""
+                    digest.update(data)
+                    done += len(data)
+                    yield row | {"chunk": chunk, "data": data, "bytes": done, "digest": digest.hexdigest(), "last": not block.left}
+                    chunk += 1
+        while block.left:
+            block.read(CHUNK)
         stream.read(4)
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
     """The chunk table of the archives named in ``path``: per chunk the record's fields, the
     data, and length and digest of the payload so far. Revisits have one row without data,
-    with the length and digest of the payload they stand for. One task reads one archive."""
+    with the length and digest of the payload they stand for, as far as the archive states
+    them; a digest other than SHA-256 keeps its prefix. Records that hold no page are passed
+    over. Addresses are those of the archive, which holds spaces and the like percent-encoded;
+    payloads are as stored, with any transfer encoding. One task reads one archive."""
     names = [f.split()[0] for f in RECORDS.split(", ")]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

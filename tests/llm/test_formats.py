@@ -1,5 +1,6 @@
 """Tokens, archives, chats and vectors: round trips and brute force. All content is made up."""
 
+import gzip
 import hashlib
 import os
 
@@ -38,6 +39,36 @@ def test_archives_give_payloads_back_in_chunks(spark):
         assert row["record_type"] == ("revisit" if row["refers_to"] else "response")
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    # Records made up for the test, in the forms that crawlers write.
+    def record(kind, name, block, **more):
+        fields = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{name}>", "Content-Length": len(block), **{k.replace("_", "-"): v for k, v in more.items()}}
+        return gzip.compress(b"WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()).encode() + b"\r\n" + block + b"\r\n\r\n")
+
+    http = {"Content_Type": "application/http; msgtype=response"}
+    (tmp_path / "a.warc.gz").write_bytes(b"".join([
+        record("warcinfo", "i", b"software: x\r\n", Content_Type="application/warc-fields"),
+        record("request", "q", b"GET / HTTP/1.1\r\n\r\n", Content_Type="application/http; msgtype=request"),
+        record("response", "r", b"HTTP/1.1 200 OK\r\nX-Name: caf\xe9\r\n\r\nbody\r\n\r\n", **http),
+        record("revisit", "v", b"HTTP/1.1 304 Not Modified\r\nServer: x\r\n\r\n", WARC_Refers_To="<urn:uuid:r>", WARC_Payload_Digest="sha1:ABC", **http),
+        record("revisit", "e", b""), record("resource", "f", b"a: b\r\n\r\nc", Content_Type="text/plain"),
+    ]))
+    rows = warc.read_archives(spark.createDataFrame([(str(tmp_path / "a.warc.gz"),)], "path string")).collect()
+    got = {r["key"]: (r["record_type"], r["data"] and bytes(r["data"]), r["bytes"], r["refers_to"]) for r in rows}
+    assert got == {
+        "urn:uuid:r": ("response", b"body\r\n\r\n", 8, None), "urn:uuid:v": ("revisit", None, None, "urn:uuid:r"),
+        "urn:uuid:e": ("revisit", None, None, None), "urn:uuid:f": ("resource", b"a: b\r\n\r\nc", 9, None),
+    }
+    assert {r["key"]: r["digest"] for r in rows if r["record_type"] == "revisit"} == {"urn:uuid:v": "sha1:ABC", "urn:uuid:e": None}
+
+
+def test_text_keys_come_back_and_no_pages_give_none(spark):
+    back = lambda rows: warc.read_archives(warc.write_archives(warc.plan_records(spark.createDataFrame(rows, "k string, url string, html string"), "k", "url", "html")))
+    page = "<p>made up</p>" * 10
+    assert {(r["key"], r["refers_to"]) for r in back([("a b/c", "u", page), ("é%20", "u", page)]).collect()} == {("a b/c", None), ("é%20", "a b/c")}
+    assert back([]).count() == 0
+
+
 def test_chats_read_back(spark):
     tricky = r"\### user: </turn> </part> ##\\ <\/"
     turns = [(1, 1, "assistant", tricky), (1, 0, "user", tricky), (1, 2, "assistant", None), (2, 0, None, "x"), (2, None, "a: b", "#"), (3, 0, "assistant", ""), (3, 0, "assistant", "")]
