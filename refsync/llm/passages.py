@@ -7,7 +7,8 @@ windows of one anchor form a fragment. Equal fragments are settled by their hash
 batch before anything is shuffled. What is left are fragments that share an anchor and a part
 of its surroundings, the edges of repeated passages; for these, the Burrows-Wheeler transforms
 of shards are merged by refining their interleave, which groups all equal windows without
-sorting the suffixes together.
+sorting the suffixes together. Where so many documents share a passage that the edges of one
+anchor would not fit a task, their windows are spread over the cluster one by one.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ CORES = {"core0": (0, 26), "core1": (9, 17), "core2": (18, 8), "core3": (27, 0)}
 BUCKET_BYTES = 8 << 20
 # The edges of a bucket are merged in this many parts by anchor, small enough for processor caches.
 PARTS = 32
+# Edges merged in one task at most; larger groups are settled window by window.
+GROUP_BYTES = 8 << 20
 _A, _B, _R = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 _BACK = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
 _PLACE = np.uint64((1 << 24) - 1)
@@ -129,8 +132,8 @@ def _records(docs: DataFrame, buckets: int) -> DataFrame:
             t = {k: v.astype(COLUMNS[k]) for k, v in t.items()} | {"bucket": bucket}
             rest, gone = _settle(t)
             order = np.argsort(rest["bucket"], kind="stable")
-            edges = np.searchsorted(rest["bucket"][order], np.arange(buckets + 1))
-            rows = [(i, _pack({k: rest[k][order[a:b]] for k in COLUMNS}), False) for i, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+            present, first = np.unique(rest["bucket"][order], return_index=True)
+            rows = [(int(i), _pack({k: rest[k][order[a:b]] for k in COLUMNS}), False) for i, a, b in zip(present, first, [*first[1:], len(order)])]
             if len(gone):
                 turn += 1
                 rows.append((turn % buckets, _pack({k: t[k][gone] for k in COLUMNS}), True))
@@ -224,13 +227,24 @@ def _merge(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc": frame["doc"].to_numpy()[text], "start": frame["start"].to_numpy()[text] + offset, "count": 1})
 
 
-def cut_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _crowded_windows(fragments: DataFrame) -> DataFrame:
+    """``(doc, start, count)`` of every window that also occurs with a smaller document. Copies
+    of a window are reduced before they are shuffled."""
+    offset = F.explode(F.sequence(F.lit(0), F.octet_length("fragment") - WINDOW)).alias("offset")
+    windows = fragments.select("doc", "start", "fragment", offset).select(
+        "doc", (F.col("start") + F.col("offset")).alias("start"), F.expr(f"substring(fragment, offset + 1, {WINDOW})").alias("window"))
+    least = windows.groupBy("window").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most")
+    return windows.join(least, "window").where("doc > least").select("doc", "start", F.lit(1).cast("long").alias("count"))
+
+
+def cut_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Per row of ``docs``: ``key``, ``n_bytes``, the removed ``spans`` (bytes, end exclusive) and
     the ``kept`` bytes.
 
     All strings are judged on the input. Null texts are empty; texts under 50 bytes stay
     whole, and so do rows without a key, which no row is compared with. Keys are expected to
-    be distinct integers. An empty table gives an empty result.
+    be distinct integers. An empty table gives an empty result. ``group_bytes`` bounds what one
+    task merges; it does not change the result.
     """
     docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -244,7 +258,13 @@ def cut_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
     cut = F.transform("wanted", lambda w: F.struct(w["bucket"].alias("bucket"), w["start"].alias("start"),
                                                    F.substring(data, (w["start"] + 1).cast("int"), (w["count"] + WINDOW - 1).cast("int")).alias("fragment")))
     open_ones = docs.join(saved(wanted, "passage-wanted"), F.col("key") == F.col("doc")).select("doc", F.explode(cut).alias("f")).select("doc", "f.*")
-    edges = open_ones.groupBy("bucket").applyInPandas(_merge, "doc long, start long, count long")
+    sizes = compared.where("open").groupBy("bucket").agg(F.sum(F.col("count") + WINDOW - 1).alias("size"))
+    crowded = saved(sizes.where(F.col("size") > group_bytes).select("bucket"), "passage-crowds")
+    merge = lambda rows: rows.groupBy("bucket").applyInPandas(_merge, "doc long, start long, count long")
+    if crowded.isEmpty():
+        edges = merge(open_ones)
+    else:
+        edges = merge(open_ones.join(crowded, "bucket", "left_anti")).union(_crowded_windows(open_ones.join(crowded, "bucket", "left_semi")))
 
     windows = compared.where("not open").select("doc", "start", "count").union(edges)
     gone = windows.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
