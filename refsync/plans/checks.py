@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refsync.functions import geometry as G
@@ -353,6 +353,21 @@ def authority_membership_periods(spark: SparkSession, root: str) -> DataFrame:
     return periods(Tables(spark, root).concordance_history, ["meshblock", "ta_code"])
 
 
+def authority_conversion_shares(spark: SparkSession, root: str, old: int = 1001, new: int = 1006) -> DataFrame:
+    """The shares by which figures for the authorities of revision ``old`` are converted to those of
+    revision ``new``: the land area of the meshblocks that each pair of them has in common, over that
+    of all meshblocks that the old authority shares with any. An area that is unknown counts as 0."""
+    t = Tables(spark, root)
+    then, now = (as_of(t.concordance_history, r, ["meshblock", "ta_code"]).distinct().withColumnRenamed("ta_code", f"{side}_ta_code")
+                 for r, side in ((old, "old"), (new, "new")))
+    known = F.when((F.col("land_area_sqkm") >= 0) & (F.col("land_area_sqkm") < float("inf")), F.col("land_area_sqkm"))
+    areas = t.mb_prod.groupBy(F.col("code").alias("meshblock")).agg(F.max(known).alias("_area"))
+    pairs = then.join(now, "meshblock").join(areas, "meshblock", "left").groupBy("old_ta_code", "new_ta_code").agg(
+        F.count(F.lit(1)).alias("meshblocks"), F.coalesce(F.sum("_area"), F.lit(0.0)).alias("area"))
+    total = F.sum("area").over(Window.partitionBy("old_ta_code"))
+    return pairs.withColumn("share", F.try_divide("area", total))
+
+
 def history_integrity_violations(spark: SparkSession, root: str) -> DataFrame:
     """Broken revision intervals in the published concordance history."""
     return integrity_violations(Tables(spark, root).concordance_history, "meshblock")

@@ -40,6 +40,7 @@ JOBS = {
     "meshblock_bounds": checks.meshblock_bounds,
     "land_area_by_authority": checks.land_area_by_authority,
     "concordance_as_of_revision": checks.concordance_as_of_revision,
+    "authority_conversion_shares": checks.authority_conversion_shares,
     "authority_membership_periods": checks.authority_membership_periods,
     "restore_concordance_revision": imports.restore_concordance_revision,
     "meshblock_revision_churn_by_ta": imports.meshblock_revision_churn_by_ta,

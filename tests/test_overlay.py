@@ -4,12 +4,14 @@ so every unit square lies wholly inside or outside, whatever the rings do."""
 import itertools
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from refsync.operators import overlay as O
+from refsync.operators.location import features_at
 from refsync.plans import boundaries
 from refsync.plans import layers as L
 from refsync.sources.tables import Tables
@@ -67,16 +69,73 @@ def test_the_same_ring_from_another_start_or_the_other_way_moves_nothing():
 def test_layers_meet_by_grid_cell(spark):
     pick = random.Random(6)
     ones, others = {i: feature(pick) for i in range(40)}, [(f"t{i % 5}", feature(pick)) for i in range(12)]
-    point = lambda shape: [[[(float(x), float(y)) for x, y in r] for r in p] for p in shape]
-    bad = [[[(0.0, 0.0), (9.0, 0.0), (math.nan, 9.0)]]]
-    left = spark.createDataFrame([(i, point(s)) for i, s in ones.items()] + [(-1, bad), (-2, None)], f"id int, shape {GEOM}")
-    right = spark.createDataFrame([(k, point(s)) for k, s in others] + [("t0", bad), ("t9", bad), ("t8", None)], f"name string, shape {GEOM}")
+    left = spark.createDataFrame([(i, points(s)) for i, s in ones.items()] + [(-1, BAD), (-2, None)], f"id int, shape {GEOM}")
+    right = spark.createDataFrame([(k, points(s)) for k, s in others] + [("t0", BAD), ("t9", BAD), ("t8", None)], f"name string, shape {GEOM}")
     got = {(r["id"], r["name"]): r["area"] for r in O.overlay_layers(left, right, ("id", "name"), 2.5).collect() if r["area"] > 1e-9}
     covered = {k: set().union(*(squares(s) for name, s in others if name == k)) for k in {k for k, _ in others}}
     want = {(i, k): len(squares(s) & c) for i, s in ones.items() for k, c in covered.items() if squares(s) & c}
     assert got == pytest.approx(want)
 
 
+def points(shape):
+    return [[[(float(x), float(y)) for x, y in r] for r in p] for p in shape]
+
+
+BAD = [[[(0.0, 0.0), (9.0, 0.0), (math.nan, 9.0)]]]
+
+
+def coverage_of(boundary, parts):
+    """Numbers of unit squares, in the order of the columns of ``coverage``."""
+    times = Counter(square for part in parts for square in part)
+    return [len(boundary), len(times), sum(n > 1 for n in times.values()), len(boundary - set(times)), len(set(times) - boundary)]
+
+
+def test_coverage_counts_unit_squares(spark):
+    pick = random.Random(7)
+    boundaries_ = [(f"t{i % 4}", feature(pick)) for i in range(6)]
+    parts = [(f"t{pick.randint(1, 5)}", feature(pick)) for _ in range(50)]
+    odd = [(None, points(feature(pick))), ("t1", None), ("t8", BAD)]
+    frame = lambda rows: spark.createDataFrame([(k, points(s)) for k, s in rows] + odd, f"ta string, shape {GEOM}")
+    got = {r["ta"]: list(r)[1:] for r in O.coverage(frame(boundaries_), frame(parts), "ta", 2.5).collect()}
+    keys = {k for k, _ in boundaries_ + parts}
+    want = {k: coverage_of(set().union(*(squares(s) for name, s in boundaries_ if name == k)), [squares(s) for name, s in parts if name == k]) for k in keys}
+    assert got.keys() == want.keys()
+    for k in keys:
+        assert got[k] == pytest.approx(want[k], abs=1e-9)
+
+
+def test_crowded_cells_are_measured_in_halves():
+    pick = random.Random(8)
+    boundary, parts = feature(pick), [feature(pick) for _ in range(40)]
+    small = [[[[(x, y), (x + 1, y), (x + 1, y + 1), (x, y + 1)]]] for x, y in itertools.product(range(SIDE), repeat=2)]
+    for some in (parts + small, small * 2, small[:1] * 100):
+        want = coverage_of(squares(boundary), [squares(s) for s in some])
+        assert O.covered_areas(arrays(boundary), [arrays(s) for s in some]) == pytest.approx(want, abs=1e-9)
+
+
+def test_points_find_the_features_that_hold_them(spark):
+    pick = random.Random(9)
+    layer = [(f"t{i % 5}", feature(pick)) for i in range(9)]
+    covered = {k: set().union(*(squares(s) for name, s in layer if name == k)) for k, _ in layer}
+    # Cells of side 0.5 and 2.5 put many of the points on the side or corner of a cell.
+    places = [(i, j) for i, j in itertools.product(range(-1, SIDE + 1), repeat=2)]
+    rows = [(i, j, i + 0.5, j + 0.5) for i, j in places] + [(99, 0, math.nan, 1.0), (99, 1, 1.0, math.inf), (99, 2, None, 1.0)]
+    at = spark.createDataFrame(rows, "i int, j int, x double, y double")
+    shapes = spark.createDataFrame([(k, points(s)) for k, s in layer] + [("t0", None), ("t9", BAD)], f"ta string, shape {GEOM}")
+    for resolution in (0.5, 2.5):
+        got = {(r["i"], r["j"]): r["found"] for r in features_at(at, shapes, "ta", "found", resolution).collect()}
+        assert got == {(i, j): sorted(k for k, c in covered.items() if (i, j) in c) for i, j, *_ in rows}
+    assert {tuple(r["found"]) for r in features_at(at, shapes.limit(0), "ta", "found", 1.0).collect()} == {()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_uncovered_and_outside_areas_balance(spark, scale):
+    found = boundaries.authority_coverage_check(spark, data_dir(scale)).collect()
+    assert len({r["ta_code"] for r in found}) == len(found) > 0
+    for r in found:
+        assert r["boundary_area"] - r["uncovered"] == pytest.approx(r["covered"] - r["outside"], abs=1e-11)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_boundary_reports_obey_their_laws(spark, scale):
     t, folder = Tables(spark, data_dir(scale)), data_dir(scale)
