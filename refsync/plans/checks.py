@@ -51,38 +51,22 @@ def newest_delivery_lines(t: Tables) -> DataFrame:
 def delivery_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per landed concordance file: line counts and counts of each kind of bad line."""
     drops = Tables(spark, root).concordance_drops
-    lines = drops.groupBy("delivery_file").agg(F.count(F.lit(1)).alias("lines"))
-    distinct = drops.distinct()
+    distinct = drops.groupBy(*drops.columns).agg(F.count(F.lit(1)).alias("_lines"))
     mb = F.col("meshblock")
-
-    def count_if(cond):
-        return F.count_if(F.coalesce(cond, F.lit(False))).cast("long")
-
-    per_file = distinct.groupBy("delivery_file").agg(
-        F.count(F.lit(1)).alias("distinct_lines"),
-        count_if(mb.isNull()).alias("null_meshblock"),
-        count_if(F.length(mb) > L.MAX_CODE_LENGTH).alias("long_meshblock"),
-        count_if(mb != strip_space(mb)).alias("padded_meshblock"),
-        count_if(F.length(mb) <= L.MAX_CODE_LENGTH - 1).alias("short_meshblock"),
-        count_if(F.col("ta_code").isNull()).alias("null_ta_code"),
-    )
-    conflicts = (
-        distinct.where(mb.isNotNull())
-        .groupBy("delivery_file", "meshblock")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .groupBy("delivery_file")
-        .agg(F.count(F.lit(1)).alias("conflicting_meshblocks"))
-    )
-    return (
-        lines.join(per_file, "delivery_file")
-        .join(conflicts, "delivery_file", "left")
-        .select(
-            "delivery_file", "lines", "distinct_lines", (F.col("lines") - F.col("distinct_lines")).alias("repeated_lines"),
-            "null_meshblock", "long_meshblock", "padded_meshblock", "short_meshblock", "null_ta_code",
-            F.coalesce("conflicting_meshblocks", F.lit(0)).cast("long").alias("conflicting_meshblocks"),
-        )
-    )
+    defects = {
+        "null_meshblock": mb.isNull(),
+        "long_meshblock": F.length(mb) > L.MAX_CODE_LENGTH,
+        "padded_meshblock": mb != strip_space(mb),
+        "short_meshblock": F.length(mb) <= L.MAX_CODE_LENGTH - 1,
+        "null_ta_code": F.col("ta_code").isNull(),
+    }
+    per_meshblock = distinct.groupBy("delivery_file", "meshblock").agg(
+        F.sum("_lines").alias("lines"), F.count(F.lit(1)).alias("distinct_lines"), *[F.count_if(found).alias(name) for name, found in defects.items()])
+    sums = {name: F.sum(name).alias(name) for name in ("lines", "distinct_lines", *defects)}
+    conflicts = F.count_if(mb.isNotNull() & (F.col("distinct_lines") > 1)).alias("conflicting_meshblocks")
+    per_file = per_meshblock.groupBy("delivery_file").agg(*sums.values(), conflicts)
+    return per_file.select("delivery_file", "lines", "distinct_lines", (F.col("lines") - F.col("distinct_lines")).alias("repeated_lines"),
+                           *defects, "conflicting_meshblocks")
 
 
 def authority_name_variants(spark: SparkSession, root: str) -> DataFrame:

@@ -31,7 +31,9 @@ def test_csv_sets_aside_lines_that_do_not_parse(spark):
     folder = tempfile.mkdtemp(prefix="refsync-test-")
     with open(os.path.join(folder, "d.csv"), "w", encoding="utf-8") as fh:
         fh.write(HEADER + '"0000001","001","A","01","00101","U1"\n"0000002","002","B","01","00101","U1","extra"\n')
-    rows, bad = land_concordance_csv(spark, folder, TableStore(spark, tempfile.mkdtemp(prefix="refsync-test-")))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="refsync-test-"))
+    rows, bad = land_concordance_csv(spark, folder, store)
+    assert [r["line"] for r in store.read("concordance_lines_corrupt").collect()] == ['"0000002","002","B","01","00101","U1","extra"']
     assert [r["meshblock"] for r in rows.collect()] == ["0000001"]
     assert [r["file_name"] for r in bad.collect()] == ["d"]
 
