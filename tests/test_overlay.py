@@ -55,6 +55,13 @@ def test_moved_areas_count_unit_squares():
         assert O.moved_areas([arrays(one), arrays(other)]) == pytest.approx([len(a), len(b), len(a - b), len(b - a)], abs=1e-9)
 
 
+def test_a_polygon_whose_first_ring_has_two_vertices_is_empty():
+    square = np.array([(0.0, 0.0), (4.0, 0.0), (4.0, 4.0), (0.0, 4.0)])
+    collapsed = [square[:2], square / 2]
+    assert O.moved_areas([[collapsed], []]) == (0, 0, 0, 0)
+    assert O.moved_areas([[[square], collapsed], [collapsed, [square / 2]]]) == pytest.approx((16, 4, 12, 0))
+
+
 def test_the_same_ring_from_another_start_or_the_other_way_moves_nothing():
     pick = random.Random(5)
     angles = sorted(pick.uniform(0, 2 * math.pi) for _ in range(200))
