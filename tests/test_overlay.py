@@ -120,6 +120,24 @@ def test_crowded_cells_are_measured_in_halves():
         assert O.covered_areas(arrays(boundary), [arrays(s) for s in some]) == pytest.approx(want, abs=1e-9)
 
 
+def test_no_place_is_measured_with_all_edges_of_many_parts(monkeypatch):
+    pick, met = random.Random(10), []
+    crossings = O.crossings
+    monkeypatch.setattr(O, "crossings", lambda edges: met.append(len(edges)) or crossings(edges))
+    boundary = feature(pick)
+    turned = [[[[(x + pick.uniform(1, 2) * math.cos(a), y + pick.uniform(1, 2) * math.sin(a)) for a in np.linspace(0, 6, 30)]]]
+              for x, y in ((pick.uniform(3, 9), pick.uniform(3, 9)) for _ in range(100))]
+    found = O.covered_areas(arrays(boundary), [arrays(s) for s in turned])
+    assert sum(met) > 0 and max(met) < 1000  # of 3,000 edges
+    assert found[0] == pytest.approx(len(squares(boundary))) and found[0] - found[3] == pytest.approx(found[1] - found[4])
+    few = [arrays(s) for s in turned[:6]]
+    area, inside = O.overlay([arrays(boundary), *few])
+    times = inside[:, 1:].sum(axis=1)
+    monkeypatch.setattr(O, "CROWDED", 8)
+    want = [area[chosen].sum() for chosen in (inside[:, 0], times > 0, times > 1, inside[:, 0] & (times == 0), ~inside[:, 0] & (times > 0))]
+    assert O.covered_areas(arrays(boundary), few) == pytest.approx(want, abs=1e-9)
+
+
 def test_points_find_the_features_that_hold_them(spark):
     pick = random.Random(9)
     layer = [(f"t{i % 5}", feature(pick)) for i in range(9)]
